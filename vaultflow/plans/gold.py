@@ -170,6 +170,33 @@ def publish_customer_summary(
     )
 
 
+def gold_customer_summary(
+    spark: SparkSession,
+    raw_root: str,
+    as_of: dt.date | str | None = None,
+    run_ts: dt.datetime | str | None = None,
+    match_case: bool = False,
+) -> DataFrame:
+    """Rebuild the summary's three silver inputs from ``raw_root``, then publish gold."""
+    from vaultflow.plans.silver import refresh_silver_table
+
+    day = resolve_as_of(as_of)
+    ts = resolve_run_ts(run_ts, day)
+    for table in ("customers", "accounts", "transactions"):
+        refresh_silver_table(spark, raw_root, table, as_of=day, run_ts=ts)
+    return publish_customer_summary(spark, run_ts=ts, as_of=day, match_case=match_case)
+
+
+def gold_customer_summary_as_written(
+    spark: SparkSession,
+    raw_root: str,
+    as_of: dt.date | str | None = None,
+    run_ts: dt.datetime | str | None = None,
+) -> DataFrame:
+    """The summary with case-sensitive type and status matching (credit, debit, active empty)."""
+    return gold_customer_summary(spark, raw_root, as_of, run_ts, match_case=True)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect): the summary computed join-first, as stated,
 # over the silver rows. The average is the exact mean rounded half up to six
