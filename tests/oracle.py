@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else "nan"
     if isinstance(v, dt.datetime):
@@ -45,6 +45,27 @@ def rows_of_sql(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _sort_key(row):
+    return tuple(
+        (0, round(v, 3)) if isinstance(v, float) else (1, "") if v is None else (2, str(v)) for v in row
+    )
+
+
+def _tolerant_equal(got: Counter, want: Counter) -> bool:
+    """Row multisets equal when floats may differ in their last digits."""
+    a = sorted(got.elements(), key=_sort_key)
+    b = sorted(want.elements(), key=_sort_key)
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b)
+    )
+
+
 def assert_same(df, con, sql: str, columns: list[str] | None = None) -> None:
     if columns is not None:
         assert df.columns == columns, (df.columns, columns)
@@ -52,6 +73,8 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None) -> None:
     want = rows_of_sql(con, sql)
     only_got = got - want
     only_want = want - got
+    if (only_got or only_want) and _tolerant_equal(got, want):
+        return
     assert not only_got and not only_want, (
         f"{sum(got.values())} rows vs {sum(want.values())} expected; "
         f"extra {list(only_got.items())[:3]}; missing {list(only_want.items())[:3]}"

@@ -211,3 +211,31 @@ def raw_to_gold_refresh(
     if missing:
         raise RuntimeError(f"silver rebuild failed for gold inputs: {missing}")
     return gold_plans.publish_customer_summary(spark, run_ts=ts, as_of=day)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), for a run against a Parquet export of the
+# source into a fresh raw root, as of today.
+
+INGEST_TABLE_SQL = """
+SELECT transaction_id, account_id, CAST(txn_date AS TIMESTAMP) AS txn_date, txn_type, amount, channel,
+       merchant_category, CAST(updated_at AS TIMESTAMP) AS updated_at
+FROM transactions
+"""
+
+INGEST_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_copied FROM {t}" for t in TABLES
+)
+
+INGEST_ALL_RESUME_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'batch-0001' AS batch_id, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+    for t in TABLES
+)
+
+REFRESH_SILVER_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM ({getattr(silver_plans, 'SILVER_' + t.upper() + '_SQL')})"
+    for t in TABLES
+)
+
+RAW_TO_GOLD_REFRESH_SQL = gold_plans.GOLD_CUSTOMER_SUMMARY_SQL

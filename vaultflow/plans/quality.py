@@ -279,3 +279,18 @@ def _duplicates_sql(table: str) -> str:
 
 DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(_duplicates_sql(t) for t in TABLES)
 
+
+
+def _rejection_sql(table: str) -> str:
+    key = KEYS[table]
+    silver_sql = getattr(silver_plans, "SILVER_" + table.upper() + "_SQL")
+    return (
+        f"SELECT '{table}' AS table_name, CAST(r.rows_in AS BIGINT) AS rows_in, "
+        f"CAST(r.keys AS BIGINT) AS distinct_keys, CAST(s.n AS BIGINT) AS rows_out, "
+        f"CAST(r.keys - s.n AS BIGINT) AS rows_rejected FROM "
+        f"(SELECT count(*) AS rows_in, count(DISTINCT {key}) + max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END) AS keys "
+        f"FROM {table}) r, (SELECT count(*) AS n FROM ({silver_sql})) s"
+    )
+
+
+DQ_REJECTION_REPORT_SQL = "\nUNION ALL\n".join(_rejection_sql(t) for t in TABLES)

@@ -240,14 +240,17 @@ SUPPORT_TICKETS_KEEP_OPEN = _spec(
     fill_unknown("status"),
 )
 
-NEWEST_FIRST = (F.col("updated_at").desc_nulls_last(),)
+
+def newest_first() -> tuple[Column, ...]:
+    """Survivor order that lets the newest version of a row win."""
+    return (F.col("updated_at").desc_nulls_last(),)
 
 
 def spec_for(table: str, keep_open: bool = False, newest_wins: bool = False) -> TableSpec:
     if table not in SPECS:
         raise KeyError(f"no silver specification for table {table!r}; known: {', '.join(TABLES)}")
     spec = SUPPORT_TICKETS_KEEP_OPEN if (keep_open and table == "support_tickets") else SPECS[table]
-    return spec.with_order(*NEWEST_FIRST) if newest_wins else spec
+    return spec.with_order(*newest_first()) if newest_wins else spec
 
 
 def clean_table(
