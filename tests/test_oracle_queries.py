@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from vaultflow.plans import entities, gold, layers, quality, reports, silver
+from vaultflow.plans import entities, gold, incremental, layers, quality, reports, silver
 
 PAIRS = {
     "silver_branches": (silver.silver_branches, silver.SILVER_BRANCHES_SQL),
@@ -47,6 +47,11 @@ PAIRS = {
         entities.CUSTOMER_ENTITY_RESOLUTION_SQL,
     ),
     "lower_strings": (entities.lower_strings, entities.LOWER_STRINGS_SQL),
+    "incremental_silver_transactions": (
+        incremental.incremental_silver_transactions,
+        incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL,
+    ),
+    "upsert_silver_customers": (incremental.upsert_silver_customers, incremental.UPSERT_SILVER_CUSTOMERS_SQL),
 }
 
 for _name in [
