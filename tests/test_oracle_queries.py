@@ -8,6 +8,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from vaultflow.plans import entities, gold, incremental, layers, quality, reports, silver
+from vaultflow.streaming import jobs as streams
 
 PAIRS = {
     "silver_branches": (silver.silver_branches, silver.SILVER_BRANCHES_SQL),
@@ -52,6 +53,10 @@ PAIRS = {
         incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL,
     ),
     "upsert_silver_customers": (incremental.upsert_silver_customers, incremental.UPSERT_SILVER_CUSTOMERS_SQL),
+    "stream_card_daily_spend": (streams.stream_card_daily_spend, streams.STREAM_CARD_DAILY_SPEND_SQL),
+    "stream_card_velocity_alerts": (streams.stream_card_velocity_alerts, streams.STREAM_CARD_VELOCITY_ALERTS_SQL),
+    "stream_account_net_flow": (streams.stream_account_net_flow, streams.STREAM_ACCOUNT_NET_FLOW_SQL),
+    "stream_ticket_latest_status": (streams.stream_ticket_latest_status, streams.STREAM_TICKET_LATEST_STATUS_SQL),
 }
 
 for _name in [

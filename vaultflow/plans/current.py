@@ -23,20 +23,24 @@ def read_current(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
     return current_rows(read_raw_table(spark, raw_root, table), table)
 
 
-def _current_sql(table: str) -> str:
+def _current_sql(table: str, newest: bool = True) -> str:
     key = KEYS[table]
     others = ", ".join(
         f"{f.name} ASC NULLS LAST" for f in RAW_SCHEMAS[table].fields if f.name != key
     )
+    direction = "DESC" if newest else "ASC"
     return (
         f"SELECT * FROM {table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER "
-        f"(PARTITION BY {key} ORDER BY updated_at DESC NULLS LAST, {others}) = 1"
+        f"(PARTITION BY {key} ORDER BY updated_at {direction} NULLS LAST, {others}) = 1"
     )
 
 
-# Reference SQL (DuckDB dialect) for the current rows of each raw table.
+# Reference SQL (DuckDB dialect) for the current (newest) rows of each raw table.
 CURRENT_ROWS_SQL: dict[str, str] = {t: _current_sql(t) for t in RAW_SCHEMAS}
 
+# Reference SQL (DuckDB dialect) for the first-arrived (oldest) rows of each raw table.
+FIRST_ROWS_SQL: dict[str, str] = {t: _current_sql(t, newest=False) for t in RAW_SCHEMAS}
+
 # DuckDB spelling of ``norm``: outer spaces, tabs and no-break spaces removed, upper-cased.
 NORM_SQL = "upper(trim({0}, ' ' || chr(9) || chr(160)))"
 
