@@ -135,6 +135,13 @@ def customer_transaction_summary(
     )
 
 
+def customer_transaction_summary_from_frames(
+    customers_df: DataFrame, accounts_df: DataFrame, transactions_df: DataFrame
+) -> DataFrame:
+    """The summary with the keyword inputs the generic gold job passes."""
+    return customer_transaction_summary(customers_df, accounts_df, transactions_df)
+
+
 def refresh_gold_table(
     spark: SparkSession,
     table: str,
