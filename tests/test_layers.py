@@ -75,3 +75,29 @@ def test_raw_layer_feeds_silver_with_all_snapshots(spark, sf001, tmp_path):
     twice = silver_branches(spark, root).count()
     once = silver_branches(spark, sf001).count()
     assert twice == once
+
+
+def test_jdbc_reads_split_on_the_key():
+    from vaultflow.sources.raw import JdbcSource
+
+    # made-up connection settings for the test; no database is contacted
+    src = JdbcSource(
+        url="jdbc:mysql://db.example:3306/bank",
+        user="reader",
+        partitioning={"transactions": ("transaction_id", 3000000000000, 3999999999999, 64)},
+    )
+    opts = src.options("transactions")
+    assert opts["partitionColumn"] == "transaction_id" and opts["numPartitions"] == "64"
+    assert "partitionColumn" not in src.options("branches")
+
+
+def test_ddl_creates_known_tables_only(spark):
+    from vaultflow.sources.catalog import create_gold_table, create_silver_table, describe_table
+
+    assert create_silver_table(spark, "no_such_table") is False
+    assert create_silver_table(spark, "transactions") is True
+    assert create_gold_table(spark, "customer_transaction_summary") is True
+    types = dict(describe_table(spark, "silver.transactions").collect())
+    assert types["txn_date"] == "timestamp" and types["amount"] == "decimal(18,2)"
+    gold_types = dict(describe_table(spark, "gold.customer_transaction_summary").collect())
+    assert gold_types["average_transaction_amount"] == "decimal(22,6)"

@@ -35,18 +35,23 @@ def quarantine_transactions_df(raw: DataFrame) -> DataFrame:
 
     Rules in order: 'null_key' (no transaction_id), 'superseded' (not the
     newest row of its id; of exact copies only one is chosen), 'bad_amount'
-    (amount NULL or negative).
+    (amount NULL or negative). Rows without an id skip the ranking window, so
+    they never gather into one window group.
     """
+    keyed = raw.where(F.col("transaction_id").isNotNull())
     others = [F.col(c).asc_nulls_last() for c in raw.columns if c != "transaction_id"]
     w = Window.partitionBy("transaction_id").orderBy(F.col("updated_at").desc_nulls_last(), *others)
-    ranked = raw.withColumn(RANK_COL, F.row_number().over(w))
     amount = F.col("amount")
-    rule = (
-        F.when(F.col("transaction_id").isNull(), "null_key")
-        .when(F.col(RANK_COL) > 1, "superseded")
-        .when(amount.isNull() | (amount < 0), "bad_amount")
+    ranked = (
+        keyed.withColumn(RANK_COL, F.row_number().over(w))
+        .withColumn(
+            "rule",
+            F.when(F.col(RANK_COL) > 1, "superseded").when(amount.isNull() | (amount < 0), "bad_amount"),
+        )
+        .drop(RANK_COL)
     )
-    return ranked.withColumn("rule", rule).drop(RANK_COL)
+    unkeyed = raw.where(F.col("transaction_id").isNull()).withColumn("rule", F.lit("null_key"))
+    return ranked.unionByName(unkeyed)
 
 
 def quarantine_transactions(

@@ -54,10 +54,10 @@ class ParquetSource:
 class JdbcSource:
     """A relational source read over JDBC, split into parallel range reads.
 
-    ``partition_column`` with bounds and ``num_partitions`` turns one table read
-    into that many concurrent queries over strides of the key; the bounds only
-    set the stride, so no row is lost outside them. Without them the read is a
-    single task, which only suits small tables.
+    ``partitioning`` maps a table to (column, lower, upper, n): the read becomes
+    n concurrent queries over strides of that key; the bounds only set the
+    stride, so no row is lost outside them. Without it the read is a single
+    task, which only suits small tables.
     """
 
     url: str
@@ -68,27 +68,26 @@ class JdbcSource:
     partitioning: dict = field(default_factory=dict)  # table -> (column, lower, upper, n)
     extra_options: dict = field(default_factory=dict)
 
-    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.read.format("jdbc").option("url", self.url).option("dbtable", table)
-        reader = reader.option("fetchsize", str(self.fetch_size))
+    def options(self, table: str) -> dict[str, str]:
+        """The JDBC reader options for one table."""
+        opts = {"url": self.url, "dbtable": table, "fetchsize": str(self.fetch_size)}
         if self.user is not None:
-            reader = reader.option("user", self.user)
+            opts["user"] = self.user
         if self.password is not None:
-            reader = reader.option("password", self.password)
+            opts["password"] = self.password
         if self.driver is not None:
-            reader = reader.option("driver", self.driver)
+            opts["driver"] = self.driver
         part = self.partitioning.get(table)
         if part:
             column, lower, upper, n = part
-            reader = (
-                reader.option("partitionColumn", column)
-                .option("lowerBound", str(lower))
-                .option("upperBound", str(upper))
-                .option("numPartitions", str(n))
+            opts.update(
+                partitionColumn=column, lowerBound=str(lower), upperBound=str(upper), numPartitions=str(n)
             )
-        for key, value in self.extra_options.items():
-            reader = reader.option(key, value)
-        return reader.load()
+        opts.update({k: str(v) for k, v in self.extra_options.items()})
+        return opts
+
+    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.format("jdbc").options(**self.options(table)).load()
 
 
 def scan_jdbc(spark: SparkSession, source: JdbcSource, table: str) -> DataFrame:
