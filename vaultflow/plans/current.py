@@ -20,6 +20,11 @@ def current_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
+    """Current rows of ``table``: from a published snapshot (``catalog:{database}``) or the raw layer."""
+    from vaultflow.plans.snapshot import is_snapshot, read_snapshot
+
+    if is_snapshot(raw_root):
+        return read_snapshot(spark, raw_root, table)
     return current_rows(read_raw_table(spark, raw_root, table), table)
 
 
