@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement matches it, on sf0.01 and on the odd-rows tables."""
+"""Every query with a specification SQL statement matches it, on sf0.01 and on the odd-rows tables."""
 
 from __future__ import annotations
 
@@ -109,6 +109,6 @@ def connections():
 
 @pytest.mark.parametrize("folder", _folders(), ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, connections, folder, name):
+def test_matches_specification_sql(spark, connections, folder, name):
     fn, sql = PAIRS[name]
     assert_same(fn(spark, folder), connections[folder], sql)

@@ -64,6 +64,6 @@ def test_ticket_status_ignores_arrival_order(spark, sf001, tmp_path):
     assert_same(latest, duck(sf001), jobs.STREAM_TICKET_LATEST_STATUS_SQL)
 
 
-def test_net_flow_matches_reference(spark, sf001, tmp_path):
+def test_net_flow_matches_specification(spark, sf001, tmp_path):
     flow = jobs.stream_account_net_flow(spark, sf001, state_dir=str(tmp_path / "state"))
     assert_same(flow, duck(sf001), jobs.STREAM_ACCOUNT_NET_FLOW_SQL)

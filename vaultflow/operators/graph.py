@@ -9,7 +9,7 @@ each round propagates the smallest label through the keys:
 
 Both steps are partial aggregations, so a key shared by a third of all
 entities costs one row per map task. Labels only decrease, and the loop ends
-when a round changes none; the driver sees one count per round, never the
+when a round changes none; the Spark driver sees one count per round, never the
 data. Every round's labels are checkpointed to the shared checkpoint folder,
 which cuts the lineage so a lost executor recomputes one round, not all.
 """

@@ -75,7 +75,7 @@ def sample_transactions_by_type(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect). The heavy-account search counts its
+# Specification SQL (DuckDB dialect). The heavy-account search counts its
 # candidates exactly, so its answer is the exact list at the 1% threshold.
 
 APPROX_HEAVY_ACCOUNTS_SQL = f"""

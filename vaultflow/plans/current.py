@@ -40,10 +40,10 @@ def _current_sql(table: str, newest: bool = True) -> str:
     )
 
 
-# Reference SQL (DuckDB dialect) for the current (newest) rows of each raw table.
+# Specification SQL (DuckDB dialect) for the current (newest) rows of each raw table.
 CURRENT_ROWS_SQL: dict[str, str] = {t: _current_sql(t) for t in RAW_SCHEMAS}
 
-# Reference SQL (DuckDB dialect) for the first-arrived (oldest) rows of each raw table.
+# Specification SQL (DuckDB dialect) for the first-arrived (oldest) rows of each raw table.
 FIRST_ROWS_SQL: dict[str, str] = {t: _current_sql(t, newest=False) for t in RAW_SCHEMAS}
 
 # DuckDB spelling of ``norm``: outer spaces, tabs and no-break spaces removed, upper-cased.

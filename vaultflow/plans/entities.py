@@ -90,7 +90,7 @@ def lower_strings(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Specification SQL (DuckDB dialect).
 
 _TRACKED = (
     "name, gender, date_of_birth, city, state, phone, email, occupation, "

@@ -184,13 +184,22 @@ def gold_customer_summary(
     run_ts: dt.datetime | str | None = None,
     match_case: bool = False,
 ) -> DataFrame:
-    """Rebuild the summary's three silver inputs from ``raw_root``, then publish gold."""
+    """Rebuild the summary's three silver inputs from ``raw_root`` concurrently, then publish gold.
+
+    Gold starts only once all three inputs are rebuilt; a failed input stops it.
+    """
+    from vaultflow.plans.parallel import run_per_table
     from vaultflow.plans.silver import refresh_silver_table
 
     day = resolve_as_of(as_of)
     ts = resolve_run_ts(run_ts, day)
-    for table in ("customers", "accounts", "transactions"):
-        refresh_silver_table(spark, raw_root, table, as_of=day, run_ts=ts)
+    inputs = ("customers", "accounts", "transactions")
+    done = run_per_table(
+        inputs, lambda t: refresh_silver_table(spark, raw_root, t, as_of=day, run_ts=ts) is not None, 3
+    )
+    failed = [t for t, ok in done if not ok]
+    if failed:
+        raise RuntimeError(f"silver rebuild failed for gold inputs: {failed}")
     return publish_customer_summary(spark, run_ts=ts, as_of=day, match_case=match_case)
 
 
@@ -205,7 +214,7 @@ def gold_customer_summary_as_written(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect): the summary computed join-first, as stated,
+# Specification SQL (DuckDB dialect): the summary computed join-first, as stated,
 # over the silver rows. The average is the exact mean rounded half up to six
 # places, computed in integer cents (amounts in silver are never negative).
 

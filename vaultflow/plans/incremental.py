@@ -175,7 +175,7 @@ def upsert_silver_customers(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect): one run over all rows, as of today.
+# Specification SQL (DuckDB dialect): one run over all rows, as of today.
 
 
 def _newest_sql(table: str) -> str:

@@ -12,13 +12,13 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vaultflow.plans import gold as gold_plans
 from vaultflow.plans import silver as silver_plans
+from vaultflow.plans.parallel import run_per_table
 from vaultflow.schemas import TABLES
 from vaultflow.session import resolve_as_of, resolve_run_ts, work_dir
 from vaultflow.sources.raw import (
@@ -97,15 +97,7 @@ def _copy_table(spark: SparkSession, source, table: str, root: str) -> int:
 def _run_per_table(
     spark: SparkSession, tables: tuple[str, ...], fn: Callable[[str], int], parallelism: int
 ) -> list[tuple[str, int | None]]:
-    def guarded(table: str):
-        try:
-            return table, fn(table)
-        except Exception:
-            log.exception("table %s failed", table)
-            return table, None
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(guarded, tables))
+    return run_per_table(tables, fn, parallelism)
 
 
 def ingest_all(
@@ -214,7 +206,7 @@ def raw_to_gold_refresh(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), for a run against a Parquet export of the
+# Specification SQL (DuckDB dialect), for a run against a Parquet export of the
 # source into a fresh raw root, as of today.
 
 INGEST_TABLE_SQL = """

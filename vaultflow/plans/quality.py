@@ -223,7 +223,7 @@ def dq_rejection_report(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Specification SQL (DuckDB dialect).
 
 QUARANTINE_TRANSACTIONS_SQL = """
 SELECT transaction_id, account_id, CAST(txn_date AS TIMESTAMP) AS txn_date, txn_type, amount, channel,

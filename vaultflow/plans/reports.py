@@ -833,7 +833,7 @@ def ticket_backlog_by_month(spark: SparkSession, raw_root: str, as_of=None) -> D
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each report returns over views
+# Specification SQL (DuckDB dialect) stating what each report returns over views
 # named like the raw tables; tests compare the reports with it. as_of is today.
 
 _CREDIT_SQL = "('DEPOSIT', 'INTEREST CREDIT', 'TRANSFER IN')"

@@ -315,7 +315,7 @@ silver_accounts_latest = _job("accounts", newest_wins=True)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each silver job returns, over
+# Specification SQL (DuckDB dialect) stating what each silver job returns, over
 # views named like the raw tables; tests compare the jobs with it. The run is
 # for today, so run_ts is today's midnight (UTC).
 

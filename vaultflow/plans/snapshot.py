@@ -79,7 +79,7 @@ def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.table(f"{root[len(CATALOG_PREFIX):]}.{table}")
 
 
-# Reference SQL (DuckDB dialect): current rows per table.
+# Specification SQL (DuckDB dialect): current rows per table.
 CURRENT_ROWS_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(DISTINCT {KEYS[t]}) AS BIGINT) AS row_count FROM {t}"
     for t in TABLES

@@ -275,7 +275,7 @@ def refresh_gold_table(spark: SparkSession, raw_root: str, as_of=None, run_ts=No
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Specification SQL (DuckDB dialect).
 
 _TS = "CAST(updated_at AS TIMESTAMP) AS updated_at"
 _RUN = "CAST(current_date AS TIMESTAMP) AS silver_ingestion_time"

@@ -9,11 +9,18 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins at runtime (broadcasts a
 # side only once its measured size is small, splits skewed partitions) and
-# coalesces small shuffle partitions; all time arithmetic is in UTC.
+# coalesces small shuffle partitions towards the advisory size; streaming state
+# (one row per id) lives in RocksDB on local disk with changelog checkpoints;
+# all time arithmetic is in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

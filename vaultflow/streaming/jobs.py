@@ -205,7 +205,7 @@ def stream_ticket_latest_status(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the final tables once every row has
+# Specification SQL (DuckDB dialect) for the final tables once every row has
 # arrived, as of today. The silver stream's audit column is the micro-batch
 # time, which SQL cannot state, so it has no entry here.
 
