@@ -67,3 +67,12 @@ def test_ticket_status_ignores_arrival_order(spark, sf001, tmp_path):
 def test_net_flow_matches_specification(spark, sf001, tmp_path):
     flow = jobs.stream_account_net_flow(spark, sf001, state_dir=str(tmp_path / "state"))
     assert_same(flow, duck(sf001), jobs.STREAM_ACCOUNT_NET_FLOW_SQL)
+
+
+def test_continuous_stream_then_drain_agree(spark, sf001, tmp_path):
+    state = str(tmp_path / "state")
+    query = jobs.start_stream(spark, sf001, "card_transactions", state)
+    query.processAllAvailable()
+    query.stop()
+    daily = jobs.stream_card_daily_spend(spark, sf001, state_dir=state)
+    assert_same(daily, duck(sf001), jobs.STREAM_CARD_DAILY_SPEND_SQL)

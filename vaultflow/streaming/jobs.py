@@ -51,6 +51,30 @@ def _maintain(
     return current_rows(spark, changelog, key, columns, schema)
 
 
+def start_stream(
+    spark: SparkSession,
+    raw_root: str,
+    table: str,
+    state_dir: str,
+    newest: bool = False,
+    max_files_per_trigger: int | None = None,
+):
+    """Start a continuously running per-id stream for ``table``; returns the StreamingQuery.
+
+    The tables above read the same ``state_dir`` (for example
+    ``stream_card_daily_spend(spark, raw_root, state_dir=...)`` with the query
+    stopped, or ``current_rows`` while it runs).
+    """
+    from vaultflow.schemas import KEYS
+
+    schema = RAW_SCHEMAS[table]
+    changelog, checkpoint = stream_folders(spark, "stream", state_dir)
+    stream = read_raw_stream(spark, raw_root, table, schema, max_files_per_trigger)
+    return run_first_arrival(
+        spark, stream, KEYS[table], changelog, checkpoint, newest=newest, available_now=False
+    )
+
+
 def first_card_purchases(spark, raw_root, state_dir=None, max_files_per_trigger=None) -> DataFrame:
     """The first-arrived version of every card purchase, with the batch time that wrote it."""
     return _maintain(
