@@ -129,26 +129,53 @@ def raw_profile(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def referential_orphans_df(frames: dict[str, DataFrame]) -> DataFrame:
-    """Per foreign key: child rows, NULL references, orphan rows and orphan values."""
-    parts = []
+    """Per foreign key: child rows, NULL references, orphan rows and orphan values.
+
+    Every child column is first reduced to (reference, rows) — one row per
+    distinct value, however hot — and all of them are matched against the
+    union of parent ids in a single join on (parent table, id).
+    """
+    by_child: dict[str, list[tuple[str, str]]] = {}
     for child, column, parent in FOREIGN_KEYS:
-        refs = frames[child].groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
-        parent_ids = frames[parent].select(F.col(KEYS[parent]).alias("ref")).where(F.col("ref").isNotNull()).distinct()
-        parent_ids = parent_ids.withColumn("found", F.lit(True))
-        marked = refs.join(parent_ids, "ref", "left")
-        is_orphan = F.col("ref").isNotNull() & F.col("found").isNull()
-        parts.append(
-            marked.agg(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
-                F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_refs"),
-                F.coalesce(F.sum(F.when(is_orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count_if(is_orphan).cast("bigint").alias("orphan_keys"),
+        by_child.setdefault(child, []).append((column, parent))
+    refs = _union_all(
+        [
+            frames[child]
+            .select(
+                F.explode(
+                    F.array(
+                        *[
+                            F.struct(
+                                F.lit(column).alias("child_column"),
+                                F.lit(parent).alias("parent_table"),
+                                F.col(column).cast("bigint").alias("ref"),
+                            )
+                            for column, parent in columns
+                        ]
+                    )
+                ).alias("fk")
             )
-        )
-    return _union_all(parts)
+            .groupBy("fk.child_column", "fk.parent_table", "fk.ref")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(child).alias("child_table"), "child_column", "parent_table", "ref", "n")
+            for child, columns in by_child.items()
+        ]
+    )
+    parents = sorted({parent for _, _, parent in FOREIGN_KEYS})
+    ids = _union_all(
+        [
+            frames[p].select(F.lit(p).alias("parent_table"), F.col(KEYS[p]).alias("ref")).where(F.col("ref").isNotNull())
+            for p in parents
+        ]
+    ).distinct().withColumn("found", F.lit(True))
+    marked = refs.join(ids, ["parent_table", "ref"], "left")
+    is_orphan = F.col("ref").isNotNull() & F.col("found").isNull()
+    return marked.groupBy("child_table", "child_column", "parent_table").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_refs"),
+        F.coalesce(F.sum(F.when(is_orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count_if(is_orphan).cast("bigint").alias("orphan_keys"),
+    )
 
 
 def referential_orphans(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -161,7 +188,14 @@ def duplicate_key_report_df(frames: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in frames.items():
         key = KEYS[table]
-        versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        # Clustering by the id once serves both groupings: versions within an
+        # id, then ids; ids are near-unique, so no partition is hot.
+        versions = (
+            df.where(F.col(key).isNotNull())
+            .repartition(key)
+            .groupBy(*df.columns)
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
         per_key = versions.groupBy(F.col(key).alias("key_value")).agg(
             F.sum("n").cast("bigint").alias("row_count"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),

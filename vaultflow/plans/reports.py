@@ -280,24 +280,36 @@ def transaction_amount_outliers(spark: SparkSession, raw_root: str) -> DataFrame
 
 
 def customer_cohort_activity_df(accounts: DataFrame, transactions: DataFrame, as_of: dt.date) -> DataFrame:
+    """Retention grid from distinct (customer, month) activity.
+
+    Activity is clustered by customer once: the distinct months and the
+    customer's first month (a window per customer, a few dozen rows) share
+    that partitioning. A cohort's size is its number of customers active in
+    month 0, which every member is by definition.
+    """
     account_months = (
         transactions.where(F.col("account_id").isNotNull() & (F.to_date("txn_date") <= F.lit(as_of)))
         .select("account_id", month_start("txn_date").alias("month"))
         .distinct()
     )
     owners = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
-    active = account_months.join(owners, "account_id").select("customer_id", "month").distinct()
-    cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    activity = (
-        active.join(cohort, "customer_id")
+    active = (
+        account_months.join(owners, "account_id")
+        .select("customer_id", "month")
+        .repartition("customer_id")
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    grid = (
+        active.withColumn("cohort_month", first)
         .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
         .groupBy("cohort_month", "months_since")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return activity.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "active_customers", "cohort_size"
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
     )
+    return grid.select("cohort_month", "months_since", "active_customers", size.alias("cohort_size"))
 
 
 def customer_cohort_activity(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
