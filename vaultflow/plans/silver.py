@@ -291,27 +291,47 @@ def refresh_silver_table(
     return write_silver_table(spark, cleaned, table, ts)
 
 
-def _job(table: str, **options) -> Callable[[SparkSession, str], DataFrame]:
+def _job(table: str, name: str, doc: str, **options) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, raw_root: str, as_of=None, run_ts=None) -> DataFrame:
         return refresh_silver_table(spark, raw_root, table, as_of=as_of, run_ts=run_ts, **options)
 
-    job.__name__ = f"silver_{table}"
-    job.__doc__ = f"Rebuild silver.{table} from the raw layer under ``raw_root``."
+    job.__name__ = job.__qualname__ = name
+    job.__doc__ = doc
     return job
 
 
-silver_branches = _job("branches")
-silver_employees = _job("employees")
-silver_customers = _job("customers")
-silver_accounts = _job("accounts")
-silver_transactions = _job("transactions")
-silver_cards = _job("cards")
-silver_card_transactions = _job("card_transactions")
-silver_loans = _job("loans")
-silver_loan_payments = _job("loan_payments")
-silver_support_tickets = _job("support_tickets")
-silver_support_tickets_keep_open = _job("support_tickets", keep_open=True)
-silver_accounts_latest = _job("accounts", newest_wins=True)
+silver_branches = _job("branches", "silver_branches", "Rebuild silver.branches: one row per branch id.")
+silver_employees = _job("employees", "silver_employees", "Rebuild silver.employees: one row per employee id.")
+silver_customers = _job("customers", "silver_customers", "Rebuild silver.customers: one row per customer id.")
+silver_accounts = _job("accounts", "silver_accounts", "Rebuild silver.accounts: one row per account id.")
+silver_transactions = _job(
+    "transactions", "silver_transactions", "Rebuild silver.transactions: one row per transaction id."
+)
+silver_cards = _job("cards", "silver_cards", "Rebuild silver.cards: one row per card id.")
+silver_card_transactions = _job(
+    "card_transactions", "silver_card_transactions", "Rebuild silver.card_transactions: one row per purchase id."
+)
+silver_loans = _job("loans", "silver_loans", "Rebuild silver.loans: one row per loan id.")
+silver_loan_payments = _job(
+    "loan_payments", "silver_loan_payments", "Rebuild silver.loan_payments: one row per payment id."
+)
+silver_support_tickets = _job(
+    "support_tickets",
+    "silver_support_tickets",
+    "Rebuild silver.support_tickets: resolved, rated tickets only, one row per ticket id.",
+)
+silver_support_tickets_keep_open = _job(
+    "support_tickets",
+    "silver_support_tickets_keep_open",
+    "Rebuild silver.support_tickets keeping unresolved tickets, rated or not.",
+    keep_open=True,
+)
+silver_accounts_latest = _job(
+    "accounts",
+    "silver_accounts_latest",
+    "Rebuild silver.accounts letting the newest version of each account win the de-duplication.",
+    newest_wins=True,
+)
 
 
 # ---------------------------------------------------------------------------
