@@ -16,6 +16,9 @@ def test_series_of_runs_equals_one_run(spark, sf001, tmp_path):
     assert_same(result, duck(sf001), incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL)
     runs = spark.read.parquet(state + "/runs").count()
     assert runs == 3  # the repeated cut reads nothing new and commits no run
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES silver.transactions").collect()}
+    assert props["vaultflow.merge.change_log"] == state
+    assert props["vaultflow.merge.watermark"] == incremental.current_watermark(spark, state).isoformat()
 
 
 def test_rerun_of_same_run_is_idempotent(spark, sf001, tmp_path):

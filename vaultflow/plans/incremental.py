@@ -121,7 +121,14 @@ def merge_increment(
             .partitionBy("run_id")
             .parquet(f"{state_root}/runs")
         )
-    return materialize(spark, table, state_root)
+    result = materialize(spark, table, state_root)
+    watermark = current_watermark(spark, state_root)
+    spark.sql(
+        f"ALTER TABLE silver.{table} SET TBLPROPERTIES ("
+        f"'vaultflow.merge.watermark' = '{watermark.isoformat() if watermark else ''}', "
+        f"'vaultflow.merge.change_log' = '{state_root}')"
+    )
+    return result
 
 
 def materialize(spark: SparkSession, table: str, state_root: str) -> DataFrame:

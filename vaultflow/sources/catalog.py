@@ -95,9 +95,17 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, schema: T.Str
 def write_silver_table(
     spark: SparkSession, df: DataFrame, table: str, run_ts: dt.datetime
 ) -> DataFrame:
-    """Append the audit column and replace ``silver.{table}``; returns the table."""
+    """Append the audit column and replace ``silver.{table}``; returns the table.
+
+    A whole rebuild also clears any incremental-merge watermark recorded on the
+    table, since the table no longer reflects that merge history.
+    """
     name = f"silver.{table}"
     overwrite_table(spark, add_audit_column(df, SILVER_AUDIT, run_ts), name, SILVER_SCHEMAS[table])
+    spark.sql(
+        f"ALTER TABLE {_quote(name)} UNSET TBLPROPERTIES IF EXISTS "
+        "('vaultflow.merge.watermark', 'vaultflow.merge.change_log')"
+    )
     return spark.table(name)
 
 
