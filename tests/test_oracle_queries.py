@@ -31,6 +31,7 @@ PAIRS = {
         gold.gold_customer_summary_as_written,
         gold.GOLD_CUSTOMER_SUMMARY_AS_WRITTEN_SQL,
     ),
+    "gold_branch_daily_summary": (gold.gold_branch_daily_summary, gold.GOLD_BRANCH_DAILY_SUMMARY_SQL),
     "ingest_table": (layers.ingest_table, layers.INGEST_TABLE_SQL),
     "ingest_all": (layers.ingest_all, layers.INGEST_ALL_SQL),
     "ingest_all_resume": (layers.ingest_all_resume, layers.INGEST_ALL_RESUME_SQL),

@@ -33,6 +33,7 @@ from vaultflow.functions.categories import (
 )
 from vaultflow.plans.silver import (
     SILVER_ACCOUNTS_SQL,
+    SILVER_BRANCHES_SQL,
     SILVER_CUSTOMERS_SQL,
     SILVER_TRANSACTIONS_SQL,
 )
@@ -213,6 +214,76 @@ def gold_customer_summary_as_written(
     return gold_customer_summary(spark, raw_root, as_of, run_ts, match_case=True)
 
 
+def branch_daily_summary(branches: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per silver branch and business day: postings, credits, debits, net flow and new accounts.
+
+    Postings are reduced per (account, day) before they meet accounts, so the
+    payroll account contributes one row per day; days with new accounts but
+    no postings (or the reverse) appear with zeros on the other side.
+    """
+    ttype = F.upper(F.col("txn_type"))
+    credit = F.coalesce(ttype.isin(*CREDIT_TYPES), F.lit(False))
+    debit = F.coalesce(ttype.isin(*DEBIT_TYPES), F.lit(False))
+    per_account_day = (
+        transactions.where(F.col("account_id").isNotNull() & F.col("txn_date").isNotNull())
+        .groupBy("account_id", F.to_date("txn_date").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(credit, F.col("amount"))).alias("cr"),
+            F.sum(F.when(debit, F.col("amount"))).alias("db"),
+        )
+    )
+    postings = (
+        per_account_day.join(accounts.select("account_id", "branch_id"), "account_id")
+        .groupBy("branch_id", "day")
+        .agg(F.sum("n").alias("n"), F.sum("cr").alias("cr"), F.sum("db").alias("db"))
+    )
+    opened = (
+        accounts.where(F.col("open_date").isNotNull())
+        .groupBy("branch_id", F.col("open_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("new_accounts"))
+    )
+    known = branches.select("branch_id")
+    both = postings.join(opened, ["branch_id", "day"], "full").join(known, "branch_id")
+    credit_amount = F.coalesce(F.col("cr").cast(MONEY_SUM), _money_zero())
+    debit_amount = F.coalesce(F.col("db").cast(MONEY_SUM), _money_zero())
+    return both.select(
+        "branch_id",
+        "day",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("txn_count"),
+        credit_amount.alias("credit_amount"),
+        debit_amount.alias("debit_amount"),
+        (credit_amount - debit_amount).cast(MONEY_SUM).alias("net_amount"),
+        F.coalesce(F.col("new_accounts"), F.lit(0)).cast("bigint").alias("new_accounts"),
+    )
+
+
+def gold_branch_daily_summary(
+    spark: SparkSession,
+    raw_root: str,
+    as_of: dt.date | str | None = None,
+    run_ts: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Rebuild silver branches, accounts and transactions, then publish gold.branch_daily_summary."""
+    from vaultflow.plans.parallel import run_per_table
+    from vaultflow.plans.silver import refresh_silver_table
+
+    day = resolve_as_of(as_of)
+    ts = resolve_run_ts(run_ts, day)
+    inputs = ("branches", "accounts", "transactions")
+    done = run_per_table(
+        inputs, lambda t: refresh_silver_table(spark, raw_root, t, as_of=day, run_ts=ts) is not None, 3
+    )
+    failed = [t for t, ok in done if not ok]
+    if failed:
+        raise RuntimeError(f"silver rebuild failed for gold inputs: {failed}")
+
+    def summary(branches_df, accounts_df, transactions_df):
+        return branch_daily_summary(branches_df, accounts_df, transactions_df)
+
+    return refresh_gold_table(spark, "branch_daily_summary", summary, inputs, run_ts=ts, as_of=day)
+
+
 # ---------------------------------------------------------------------------
 # Specification SQL (DuckDB dialect): the summary computed join-first, as stated,
 # over the silver rows. The average is the exact mean rounded half up to six
@@ -272,3 +343,28 @@ GOLD_CUSTOMER_SUMMARY_AS_WRITTEN_SQL = _summary_sql(
     "txn_type",
     "status",
 )
+
+GOLD_BRANCH_DAILY_SUMMARY_SQL = f"""
+WITH b AS ({SILVER_BRANCHES_SQL}),
+a AS ({SILVER_ACCOUNTS_SQL}),
+t AS ({SILVER_TRANSACTIONS_SQL}),
+p AS (
+  SELECT a.branch_id, CAST(t.txn_date AS DATE) AS day, count(*) AS n,
+         sum(t.amount) FILTER (WHERE upper(t.txn_type) IN ('DEPOSIT', 'INTEREST CREDIT', 'TRANSFER IN')) AS cr,
+         sum(t.amount) FILTER (WHERE upper(t.txn_type) IN ('WITHDRAWAL', 'FEE DEBIT', 'TRANSFER OUT')) AS db
+  FROM t JOIN a ON a.account_id = t.account_id WHERE t.txn_date IS NOT NULL GROUP BY 1, 2
+),
+o AS (SELECT branch_id, open_date AS day, count(*) AS k FROM a WHERE open_date IS NOT NULL GROUP BY 1, 2),
+j AS (
+  SELECT coalesce(p.branch_id, o.branch_id) AS branch_id, coalesce(p.day, o.day) AS day, p.n, p.cr, p.db, o.k
+  FROM p FULL JOIN o ON o.branch_id = p.branch_id AND o.day = p.day
+)
+SELECT j.branch_id, j.day,
+       CAST(coalesce(j.n, 0) AS BIGINT) AS txn_count,
+       CAST(coalesce(j.cr, 0) AS DECIMAL(28,2)) AS credit_amount,
+       CAST(coalesce(j.db, 0) AS DECIMAL(28,2)) AS debit_amount,
+       CAST(coalesce(j.cr, 0) - coalesce(j.db, 0) AS DECIMAL(28,2)) AS net_amount,
+       CAST(coalesce(j.k, 0) AS BIGINT) AS new_accounts,
+       CAST(current_date AS TIMESTAMP) AS gold_ingestion_time
+FROM j JOIN b ON b.branch_id = j.branch_id
+"""

@@ -105,8 +105,20 @@ GOLD_CUSTOMER_SUMMARY = _struct(
     (GOLD_AUDIT, TS),
 )
 
+GOLD_BRANCH_DAILY_SUMMARY = _struct(
+    ("branch_id", LONG),
+    ("day", DATE),
+    ("txn_count", LONG),
+    ("credit_amount", MONEY_SUM),
+    ("debit_amount", MONEY_SUM),
+    ("net_amount", MONEY_SUM),
+    ("new_accounts", LONG),
+    (GOLD_AUDIT, TS),
+)
+
 GOLD_SCHEMAS: dict[str, T.StructType] = {
     "customer_transaction_summary": GOLD_CUSTOMER_SUMMARY,
+    "branch_daily_summary": GOLD_BRANCH_DAILY_SUMMARY,
 }
 
 # Foreign keys: (child table, child column, parent table). Never enforced by
