@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vaultflow.functions.categories import CREDIT_TYPES, DEBIT_TYPES, signed_amount
 from vaultflow.functions.dates import month_start
 from vaultflow.functions.text import norm
+from vaultflow.operators.joins import hot_keys, salted_join
 from vaultflow.plans.current import norm_sql, read_current, with_current
 from vaultflow.schemas import MONEY, MONEY_SUM
 from vaultflow.session import resolve_as_of
@@ -254,21 +255,25 @@ def channel_mix_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
     return channel_mix_by_month_df(t)
 
 
-def transaction_amount_outliers_df(transactions: DataFrame, min_rows: int = 10) -> DataFrame:
+def transaction_amount_outliers_df(
+    transactions: DataFrame, min_rows: int = 10, hot_fraction: float = 0.001, salts: int = 64
+) -> DataFrame:
+    """Postings above their account's mean plus three population standard deviations.
+
+    Statistics are a partial aggregation per account. Joining them back is at
+    posting grain, so accounts holding at least ``hot_fraction`` of all postings
+    (at most 1/hot_fraction of them) are spread over ``salts`` tasks.
+    """
     base = transactions.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull())
-    stats = (
-        base.groupBy("account_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(F.col("amount").cast("double")).alias("account_mean"),
-            F.stddev_pop(F.col("amount").cast("double")).alias("account_stddev"),
-        )
-        .where(F.col("n") >= min_rows)
-        .drop("n")
+    stats = base.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("amount").cast("double")).alias("account_mean"),
+        F.stddev_pop(F.col("amount").cast("double")).alias("account_stddev"),
     )
-    # Sort-merge join on account_id; AQE splits the payroll account's partition
-    # (skew join) or broadcasts the per-account statistics once measured small.
-    return base.join(stats, "account_id").where(
+    hot = hot_keys(stats, "account_id", "n", hot_fraction)
+    wide = stats.where(F.col("n") >= min_rows).drop("n")
+    joined = salted_join(base, wide, "account_id", hot, spread_by="transaction_id", salts=salts)
+    return joined.where(
         F.col("amount").cast("double") > F.col("account_mean") + 3 * F.col("account_stddev")
     ).select("transaction_id", "account_id", "amount", "account_mean", "account_stddev")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vaultflow.functions.categories import direction
 from vaultflow.operators import rules as R
 from vaultflow.operators.dedup import dedup_by_key as _dedup
+from vaultflow.operators.joins import hot_keys, salted_join
 from vaultflow.plans import gold as gold_plans
 from vaultflow.plans.silver import (
     SILVER_ACCOUNTS_SQL,
@@ -172,12 +173,25 @@ def join_customer_accounts(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def join_account_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Customer, account and transaction rows at transaction grain, with renamed columns."""
+    """Customer, account and transaction rows at transaction grain, with renamed columns.
+
+    Customers and accounts are kept when they have no transaction. The join
+    is at transaction grain on account_id, so the busiest accounts are
+    salted; accounts without postings come from an anti-join against the
+    distinct posting accounts (one row per account, however busy).
+    """
     ca = join_customer_accounts(spark, raw_root)
     t = _silver(spark, raw_root, "transactions").select(
         "account_id", "transaction_id", "txn_date", "txn_type", "amount"
     )
-    return ca.join(t, "account_id", "left").select(
+    counts = t.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    hot = hot_keys(counts, "account_id", "n", 0.001)
+    matched = salted_join(t, ca.where(F.col("account_id").isNotNull()), "account_id", hot, "transaction_id")
+    idle = ca.join(counts.select("account_id"), "account_id", "left_anti")
+    for c, dtype in (("transaction_id", "bigint"), ("txn_date", "timestamp"), ("txn_type", "string"),
+                     ("amount", "decimal(18,2)")):
+        idle = idle.withColumn(c, F.lit(None).cast(dtype))
+    return matched.unionByName(idle).select(
         "customer_id",
         F.col("name").alias("customer_name"),
         "account_id",
