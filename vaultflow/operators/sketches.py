@@ -61,10 +61,17 @@ def heavy_hitters(df: DataFrame, column: str, threshold: float, candidate_fracti
     ).distinct()
     n_candidates = candidates.count()
     if n_candidates <= MAX_BROADCAST_CANDIDATES:
-        candidates = F.broadcast(candidates)
-    counted = values.join(candidates, column, "left_semi").groupBy(column).agg(
-        F.count(F.lit(1)).alias("approx_count")
-    )
+        counted = values.join(F.broadcast(candidates), column, "left_semi").groupBy(column).agg(
+            F.count(F.lit(1)).alias("approx_count")
+        )
+    else:
+        # Too many candidates to broadcast: count first (partial aggregation
+        # collapses the hot values map-side), then keep the candidates.
+        counted = (
+            values.groupBy(column)
+            .agg(F.count(F.lit(1)).alias("approx_count"))
+            .join(candidates, column, "left_semi")
+        )
     return counted.where(F.col("approx_count") >= F.lit(threshold * total)).select(
         column,
         F.col("approx_count").cast("bigint").alias("approx_count"),
@@ -82,9 +89,18 @@ def uniform_hash(id_col: Column | str, seed: int) -> Column:
 def stratified_sample(
     df: DataFrame, id_col: str, stratum: Column, per_stratum: int, seed: int
 ) -> DataFrame:
-    """Keep each row with probability min(1, per_stratum / size of its stratum)."""
-    tagged = df.withColumn("stratum", stratum)
-    sizes = tagged.groupBy("stratum").agg(F.count(F.lit(1)).alias("__size"))
-    joined = tagged.join(sizes, tagged["stratum"].eqNullSafe(sizes["stratum"])).drop(sizes["stratum"])
+    """Keep each row with probability min(1, per_stratum / size of its stratum).
+
+    Strata are few and large, so the stratum sizes meet the rows through a
+    salted join: every stratum holding 0.1% or more of the rows is spread
+    over many tasks. The join key marks NULL apart from every string value.
+    """
+    from vaultflow.operators.joins import hot_keys, salted_join
+
+    key = F.when(stratum.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), stratum))
+    tagged = df.withColumn("stratum", stratum).withColumn("__stratum_key", key)
+    sizes = tagged.groupBy("__stratum_key").agg(F.count(F.lit(1)).alias("__size"))
+    hot = hot_keys(sizes, "__stratum_key", "__size", 0.001)
+    joined = salted_join(tagged, sizes, "__stratum_key", hot, spread_by=id_col)
     rate = F.least(F.lit(1.0), F.lit(float(per_stratum)) / F.col("__size"))
-    return joined.where(uniform_hash(id_col, seed) < rate).drop("__size")
+    return joined.where(uniform_hash(id_col, seed) < rate).drop("__size", "__stratum_key")
