@@ -8,7 +8,8 @@ each round propagates the smallest label through the keys:
     entity label = min(its own, its keys' labels) -- groupBy entity
 
 Both steps are partial aggregations, so a key shared by a third of all
-entities costs one row per map task. Labels only decrease, and the loop ends
+entities costs one row per map task; handing key labels back to members is
+a salted join, so such a key is also spread over many tasks there. Labels only decrease, and the loop ends
 when a round changes none; the Spark driver sees one count per round, never the
 data. Every round's labels are checkpointed to the shared checkpoint folder,
 which cuts the lineage so a lost executor recomputes one round, not all.
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultflow.operators.joins import hot_keys, salted_join
 from vaultflow.session import checkpoint_root
 
 
@@ -38,11 +40,19 @@ def connected_components(
     checkpoint_root(spark)
     members = links.select(F.col(entity).alias("e"), F.col(key).alias("k")).distinct()
     members = members.checkpoint(eager=True)
+    # Keys shared by 0.1% or more of the memberships (at most a thousand) are
+    # spread over many tasks when key labels flow back to their members.
+    sizes = members.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    hot = hot_keys(sizes, "k", "n", 0.001).checkpoint(eager=True)
     labels = entities.select(F.col(entity).alias("e"), F.col(entity).alias("label")).distinct()
     labels = labels.checkpoint(eager=True)
     for _ in range(max_rounds):
         key_label = members.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl"))
-        via_keys = members.join(key_label, "k").groupBy("e").agg(F.min("kl").alias("nl"))
+        via_keys = (
+            salted_join(members, key_label, "k", hot, spread_by="e")
+            .groupBy("e")
+            .agg(F.min("kl").alias("nl"))
+        )
         updated = (
             labels.join(via_keys, "e", "left")
             .select("e", "label", F.least("label", F.coalesce("nl", "label")).alias("new"))
