@@ -6,15 +6,18 @@ spreads each *hot* key of the large side over ``salts`` sub-keys (a hash of
 another column of the row picks the sub-key) and replicates the matching
 rows of the small side once per sub-key; other keys join as usual.
 
-Hot keys come from exact per-key counts: those holding at least
-``fraction`` of all rows. There can be at most ``1 / fraction`` of them, so
-the hot-key list has a proven size bound and is broadcast.
+Hot keys are those holding at least ``fraction`` of all rows; there can be
+at most ``1 / fraction`` of them, so the hot-key list has a proven size bound
+and is broadcast. Which keys are salted only affects speed, never the
+result, so ``sampled_hot_keys`` finds them from a sample of one column of the
+raw input, without shuffling the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SALT = "__vf_salt"
 SALTS = "__vf_salts"
@@ -26,6 +29,28 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, fraction: float) -> Da
     return counts.where(F.col(count_col) >= F.lit(fraction * total)).select(key)
 
 
+def sampled_hot_keys(
+    df: DataFrame,
+    key: Column | str,
+    fraction: float,
+    sample_fraction: float = 0.02,
+    seed: int = 17,
+    name: str = "key",
+) -> DataFrame:
+    """Keys holding about ``fraction`` or more of the rows of ``df``, as a small local table.
+
+    Counts one column over a row sample; at most ``1 / fraction`` keys come
+    back, so they are collected and returned as a literal relation.
+    """
+    spark = df.sparkSession
+    col = F.col(key) if isinstance(key, str) else key
+    sample = df.select(col.alias(name)).sample(False, sample_fraction, seed)
+    counts = sample.groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    rows = hot_keys(counts, name, "n", fraction).collect()
+    dtype = sample.schema[name].dataType
+    return spark.createDataFrame([(r[name],) for r in rows], T.StructType([T.StructField(name, dtype)]))
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,

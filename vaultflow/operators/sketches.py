@@ -87,20 +87,26 @@ def uniform_hash(id_col: Column | str, seed: int) -> Column:
 
 
 def stratified_sample(
-    df: DataFrame, id_col: str, stratum: Column, per_stratum: int, seed: int
+    df: DataFrame,
+    id_col: str,
+    stratum: Column,
+    per_stratum: int,
+    seed: int,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Keep each row with probability min(1, per_stratum / size of its stratum).
 
     Strata are few and large, so the stratum sizes meet the rows through a
     salted join: every stratum holding 0.1% or more of the rows is spread
-    over many tasks. The join key marks NULL apart from every string value.
+    over many tasks (found from a sample of ``hot_source``, by default ``df``).
+    The join key marks NULL apart from every string value.
     """
-    from vaultflow.operators.joins import hot_keys, salted_join
+    from vaultflow.operators.joins import salted_join, sampled_hot_keys
 
     key = F.when(stratum.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), stratum))
     tagged = df.withColumn("stratum", stratum).withColumn("__stratum_key", key)
     sizes = tagged.groupBy("__stratum_key").agg(F.count(F.lit(1)).alias("__size"))
-    hot = hot_keys(sizes, "__stratum_key", "__size", 0.001)
+    hot = sampled_hot_keys(hot_source if hot_source is not None else df, key, 0.001, name="__stratum_key")
     joined = salted_join(tagged, sizes, "__stratum_key", hot, spread_by=id_col)
     rate = F.least(F.lit(1.0), F.lit(float(per_stratum)) / F.col("__size"))
     return joined.where(uniform_hash(id_col, seed) < rate).drop("__size", "__stratum_key")

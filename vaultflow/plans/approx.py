@@ -70,8 +70,11 @@ def sample_transactions_by_type(
     spark: SparkSession, raw_root: str, seed: int = 42, per_stratum: int = 1000
 ) -> DataFrame:
     """A stratified sample of current transactions, about ``per_stratum`` per posting type."""
+    from vaultflow.sources.raw import read_raw_table
+
     txns = read_current(spark, raw_root, "transactions")
-    return stratified_sample(txns, "transaction_id", norm("txn_type"), per_stratum, seed)
+    raw = txns if raw_root.startswith("catalog:") else read_raw_table(spark, raw_root, "transactions")
+    return stratified_sample(txns, "transaction_id", norm("txn_type"), per_stratum, seed, hot_source=raw)
 
 
 # ---------------------------------------------------------------------------

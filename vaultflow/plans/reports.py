@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vaultflow.functions.categories import CREDIT_TYPES, DEBIT_TYPES, signed_amount
 from vaultflow.functions.dates import month_start
 from vaultflow.functions.text import norm
-from vaultflow.operators.joins import hot_keys, salted_join
+from vaultflow.operators.joins import hot_keys, salted_join, sampled_hot_keys
 from vaultflow.plans.current import norm_sql, read_current, with_current
 from vaultflow.schemas import MONEY, MONEY_SUM
 from vaultflow.session import resolve_as_of
@@ -54,6 +54,14 @@ def _cur(spark, root, *tables):
     return [read_current(spark, root, t) for t in tables]
 
 
+def _raw_or_snapshot(spark, root, table):
+    """The stored rows of a table (raw layer or snapshot), for cheap key statistics."""
+    from vaultflow.plans.snapshot import is_snapshot, read_snapshot
+    from vaultflow.sources.raw import read_raw_table
+
+    return read_snapshot(spark, root, table) if is_snapshot(root) else read_raw_table(spark, root, table)
+
+
 # ----------------------------------------------------------- customer activity
 
 
@@ -256,7 +264,11 @@ def channel_mix_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def transaction_amount_outliers_df(
-    transactions: DataFrame, min_rows: int = 10, hot_fraction: float = 0.001, salts: int = 64
+    transactions: DataFrame,
+    min_rows: int = 10,
+    hot_fraction: float = 0.001,
+    salts: int = 64,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Postings above their account's mean plus three population standard deviations.
 
@@ -270,7 +282,8 @@ def transaction_amount_outliers_df(
         F.avg(F.col("amount").cast("double")).alias("account_mean"),
         F.stddev_pop(F.col("amount").cast("double")).alias("account_stddev"),
     )
-    hot = hot_keys(stats, "account_id", "n", hot_fraction)
+    if hot is None:
+        hot = hot_keys(stats, "account_id", "n", hot_fraction)
     wide = stats.where(F.col("n") >= min_rows).drop("n")
     joined = salted_join(base, wide, "account_id", hot, spread_by="transaction_id", salts=salts)
     return joined.where(
@@ -281,7 +294,8 @@ def transaction_amount_outliers_df(
 def transaction_amount_outliers(spark: SparkSession, raw_root: str) -> DataFrame:
     """Transactions far above (mean + 3 standard deviations) their own account's amounts."""
     (t,) = _cur(spark, raw_root, "transactions")
-    return transaction_amount_outliers_df(t)
+    hot = sampled_hot_keys(_raw_or_snapshot(spark, raw_root, "transactions"), "account_id", 0.001, name="account_id")
+    return transaction_amount_outliers_df(t, hot=hot)
 
 
 def customer_cohort_activity_df(accounts: DataFrame, transactions: DataFrame, as_of: dt.date) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultflow.functions.categories import direction
 from vaultflow.operators import rules as R
 from vaultflow.operators.dedup import dedup_by_key as _dedup
-from vaultflow.operators.joins import hot_keys, salted_join
+from vaultflow.operators.joins import salted_join, sampled_hot_keys
 from vaultflow.plans import gold as gold_plans
 from vaultflow.plans.silver import (
     SILVER_ACCOUNTS_SQL,
@@ -184,10 +184,10 @@ def join_account_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
     t = _silver(spark, raw_root, "transactions").select(
         "account_id", "transaction_id", "txn_date", "txn_type", "amount"
     )
-    counts = t.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
-    hot = hot_keys(counts, "account_id", "n", 0.001)
+    hot = sampled_hot_keys(_raw(spark, raw_root, "transactions"), "account_id", 0.001, name="account_id")
     matched = salted_join(t, ca.where(F.col("account_id").isNotNull()), "account_id", hot, "transaction_id")
-    idle = ca.join(counts.select("account_id"), "account_id", "left_anti")
+    posting_accounts = t.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)))
+    idle = ca.join(posting_accounts.select("account_id"), "account_id", "left_anti")
     for c, dtype in (("transaction_id", "bigint"), ("txn_date", "timestamp"), ("txn_type", "string"),
                      ("amount", "decimal(18,2)")):
         idle = idle.withColumn(c, F.lit(None).cast(dtype))
