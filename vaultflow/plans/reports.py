@@ -8,8 +8,8 @@ Each report is a pure function of DataFrames plus a job ``(spark, raw_root,
   map-side; the payroll account that carries a tenth of all postings and the
   corporate card that carries a sixteenth then join as a handful of rows.
 * **No global windows over large data.** Windows are partitioned by a key
-  whose groups are small (days of one account, months, the top 100), and
-  running totals split a busy account by day first.
+  whose groups are small (hours of one account, months, the top 100), and
+  running totals split a busy account by hour first.
 """
 
 from __future__ import annotations
@@ -94,12 +94,14 @@ def customer_monthly_activity(spark: SparkSession, raw_root: str) -> DataFrame:
     return customer_monthly_activity_df(t, a)
 
 
-def account_running_balance_df(transactions: DataFrame) -> DataFrame:
+def account_running_balance_df(transactions: DataFrame, bucket: str = "hour") -> DataFrame:
     """Running net flow per account, ordered by (txn_date, transaction_id).
 
-    Split by day so no window group is a whole account: the sum of all earlier
-    days comes from a per-day total (at most a few thousand rows per account),
-    and only the postings of one account-day are ordered together.
+    Split by time bucket (an hour by default) so no window group is a whole
+    account: the sum of all earlier buckets comes from per-bucket totals (a
+    few tens of thousands of rows even for the payroll account), and only
+    the postings of one account-bucket are ordered together. Buckets follow
+    txn_date, the first ordering column, so bucket order is posting order.
     """
     base = transactions.where(
         F.col("account_id").isNotNull() & F.col("txn_date").isNotNull() & F.col("amount").isNotNull()
@@ -108,25 +110,25 @@ def account_running_balance_df(transactions: DataFrame) -> DataFrame:
         "account_id",
         "txn_date",
         signed_amount("txn_type", "amount").cast(MONEY).alias("signed_amount"),
-        F.to_date("txn_date").alias("day"),
+        F.date_trunc(bucket, "txn_date").alias("bucket"),
     )
-    daily = base.groupBy("account_id", "day").agg(F.sum("signed_amount").alias("day_total"))
-    before = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    prior = daily.select(
-        "account_id", "day", F.coalesce(F.sum("day_total").over(before), _zero()).alias("before")
+    totals = base.groupBy("account_id", "bucket").agg(F.sum("signed_amount").alias("bucket_total"))
+    before = Window.partitionBy("account_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(
+        "account_id", "bucket", F.coalesce(F.sum("bucket_total").over(before), _zero()).alias("before")
     )
-    in_day = (
-        Window.partitionBy("account_id", "day")
+    within = (
+        Window.partitionBy("account_id", "bucket")
         .orderBy("txn_date", "transaction_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = base.withColumn("in_day", F.sum("signed_amount").over(in_day))
-    return running.join(prior, ["account_id", "day"]).select(
+    running = base.withColumn("in_bucket", F.sum("signed_amount").over(within))
+    return running.join(prior, ["account_id", "bucket"]).select(
         "transaction_id",
         "account_id",
         "txn_date",
         "signed_amount",
-        (F.col("before") + F.col("in_day")).cast(SUM28).alias("running_net"),
+        (F.col("before") + F.col("in_bucket")).cast(SUM28).alias("running_net"),
     )
 
 
