@@ -89,6 +89,10 @@ def test_jdbc_reads_split_on_the_key():
     opts = src.options("transactions")
     assert opts["partitionColumn"] == "transaction_id" and opts["numPartitions"] == "64"
     assert "partitionColumn" not in src.options("branches")
+    auto = JdbcSource(url="jdbc:mysql://db.example:3306/bank", partitioning={"loans": ("loan_id", None, None, 8)})
+    assert "partitionColumn" not in auto.options("loans")
+    assert auto.options("loans", bounds=(6, 9))["upperBound"] == "9"
+    assert auto.bounds_query("loans", "loan_id") == "SELECT MIN(loan_id) AS lo, MAX(loan_id) AS hi FROM loans"
 
 
 def test_ddl_creates_known_tables_only(spark):

@@ -56,8 +56,9 @@ class JdbcSource:
 
     ``partitioning`` maps a table to (column, lower, upper, n): the read becomes
     n concurrent queries over strides of that key; the bounds only set the
-    stride, so no row is lost outside them. Without it the read is a single
-    task, which only suits small tables.
+    stride, so no row is lost outside them. Bounds given as None are taken
+    from one MIN/MAX query that the database answers. Without an entry the
+    read is a single task, which only suits small tables.
     """
 
     url: str
@@ -68,26 +69,45 @@ class JdbcSource:
     partitioning: dict = field(default_factory=dict)  # table -> (column, lower, upper, n)
     extra_options: dict = field(default_factory=dict)
 
-    def options(self, table: str) -> dict[str, str]:
-        """The JDBC reader options for one table."""
-        opts = {"url": self.url, "dbtable": table, "fetchsize": str(self.fetch_size)}
-        if self.user is not None:
-            opts["user"] = self.user
-        if self.password is not None:
-            opts["password"] = self.password
-        if self.driver is not None:
-            opts["driver"] = self.driver
+    def connection(self) -> dict[str, str]:
+        """URL and credentials, shared by every query."""
+        opts = {"url": self.url}
+        for name in ("user", "password", "driver"):
+            if getattr(self, name) is not None:
+                opts[name] = getattr(self, name)
+        return opts
+
+    def options(self, table: str, bounds: tuple | None = None) -> dict[str, str]:
+        """The JDBC reader options for one table (``bounds`` overrides the configured ones)."""
+        opts = {**self.connection(), "dbtable": table, "fetchsize": str(self.fetch_size)}
         part = self.partitioning.get(table)
         if part:
             column, lower, upper, n = part
-            opts.update(
-                partitionColumn=column, lowerBound=str(lower), upperBound=str(upper), numPartitions=str(n)
-            )
+            if bounds is not None:
+                lower, upper = bounds
+            if lower is not None and upper is not None:
+                opts.update(
+                    partitionColumn=column, lowerBound=str(lower), upperBound=str(upper), numPartitions=str(n)
+                )
         opts.update({k: str(v) for k, v in self.extra_options.items()})
         return opts
 
+    def bounds_query(self, table: str, column: str) -> str:
+        return f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.format("jdbc").options(**self.options(table)).load()
+        part = self.partitioning.get(table)
+        bounds = None
+        if part and (part[1] is None or part[2] is None):
+            row = (
+                spark.read.format("jdbc")
+                .options(**self.connection(), query=self.bounds_query(table, part[0]))
+                .load()
+                .first()
+            )
+            if row is not None and row["lo"] is not None:
+                bounds = (row["lo"], row["hi"])
+        return spark.read.format("jdbc").options(**self.options(table, bounds)).load()
 
 
 def scan_jdbc(spark: SparkSession, source: JdbcSource, table: str) -> DataFrame:
