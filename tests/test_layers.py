@@ -105,3 +105,25 @@ def test_ddl_creates_known_tables_only(spark):
     assert types["txn_date"] == "timestamp" and types["amount"] == "decimal(18,2)"
     gold_types = dict(describe_table(spark, "gold.customer_transaction_summary").collect())
     assert gold_types["average_transaction_amount"] == "decimal(22,6)"
+
+
+def test_newest_batch_wins_in_silver(spark, tmp_path):
+    import datetime as dt
+
+    from vaultflow.plans.silver import silver_branches
+    from vaultflow.schemas import RAW_SCHEMAS
+
+    root = str(tmp_path / "lake")
+    # made-up branch rows: batch 2024-02-01 renames the branch
+    schema = RAW_SCHEMAS["branches"]
+    old = spark.createDataFrame(
+        [(1001, "Alpha Branch", "Pune", "MH", dt.date(2000, 1, 1), "bank0001001", dt.datetime(2024, 1, 1))], schema
+    )
+    new = spark.createDataFrame(
+        [(1001, "Zeta Branch", "Pune", "MH", dt.date(2000, 1, 1), "bank0001001", dt.datetime(2024, 1, 1))], schema
+    )
+    write_parquet_batch(old, root, "branches", "2024-01-01")
+    write_parquet_batch(new, root, "branches", "2024-02-01")
+    out = silver_branches(spark, root, as_of="2024-03-01").collect()
+    assert [r.branch_name for r in out] == ["Zeta Branch"]
+    assert "batch_id" not in silver_branches(spark, root, as_of="2024-03-01").columns

@@ -41,6 +41,9 @@ class RunContext:
 
 Step = Callable[[DataFrame, RunContext], DataFrame]
 
+# Partition column of a raw layer written per ingest batch.
+BATCH_COLUMN = "batch_id"
+
 GENDER_CODES = {"male": "M", "female": "F"}
 
 
@@ -124,7 +127,14 @@ class TableSpec:
         if self._drops_null_keys():
             for k in self.key:
                 df = df.where(F.col(k).isNotNull())
-        df = keep_one_per_key(df, self.key, self.order_by)
+        order = self.order_by
+        if BATCH_COLUMN in df.columns:
+            # A raw layer kept per ingest batch: the newest batch wins, then the
+            # specification's own order. Batch ids compare as text.
+            order = (F.col(BATCH_COLUMN).desc_nulls_last(), *order)
+        df = keep_one_per_key(df, self.key, order)
+        if BATCH_COLUMN in df.columns:
+            df = df.drop(BATCH_COLUMN)
         for step in self.steps:
             df = step(df, ctx)
         return df
