@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultflow.operators.joins import hot_keys, salted_join
+from vaultflow.operators.joins import SALT, hot_keys, replicate_small_side, salt_large_side
 from vaultflow.session import checkpoint_root
 
 
@@ -44,12 +44,13 @@ def connected_components(
     # spread over many tasks when key labels flow back to their members.
     sizes = members.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     hot = hot_keys(sizes, "k", "n", 0.001).checkpoint(eager=True)
+    salted_members = salt_large_side(members, "k", hot, spread_by="e").checkpoint(eager=True)
     labels = entities.select(F.col(entity).alias("e"), F.col(entity).alias("label")).distinct()
     labels = labels.checkpoint(eager=True)
     for _ in range(max_rounds):
         key_label = members.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl"))
         via_keys = (
-            salted_join(members, key_label, "k", hot, spread_by="e")
+            salted_members.join(replicate_small_side(key_label, "k", hot), ["k", SALT])
             .groupBy("e")
             .agg(F.min("kl").alias("nl"))
         )

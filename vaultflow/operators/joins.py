@@ -51,6 +51,25 @@ def sampled_hot_keys(
     return spark.createDataFrame([(r[name],) for r in rows], T.StructType([T.StructField(name, dtype)]))
 
 
+def salt_large_side(big: DataFrame, key: str, hot: DataFrame, spread_by: str, salts: int = 64) -> DataFrame:
+    """Add the salt column to the large side: 0 for ordinary keys, hash(spread_by) mod salts for hot ones."""
+    flagged = F.broadcast(hot.select(key).distinct().withColumn(SALTS, F.lit(salts)))
+    return big.join(flagged, key, "left").withColumn(
+        SALT,
+        F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(F.col(spread_by)), F.col(SALTS))),
+    ).drop(SALTS)
+
+
+def replicate_small_side(small: DataFrame, key: str, hot: DataFrame, salts: int = 64) -> DataFrame:
+    """Add the salt column to the small side: one copy per salt for hot keys, salt 0 otherwise."""
+    flagged = F.broadcast(hot.select(key).distinct().withColumn(SALTS, F.lit(salts)))
+    return (
+        small.join(flagged, key, "left")
+        .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)))
+        .drop(SALTS)
+    )
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -65,19 +84,6 @@ def salted_join(
     ``spread_by`` is a column of ``big`` whose hash picks a row's sub-key
     (use a near-unique id). ``how`` is 'inner' or 'left' (rows of ``big`` kept).
     """
-    flagged = F.broadcast(hot.select(key).distinct().withColumn(SALTS, F.lit(salts)))
-    big_salted = big.join(flagged, key, "left").withColumn(
-        SALT,
-        F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.col(spread_by)), F.col(SALTS))
-        ),
-    ).drop(SALTS)
-    small_salted = (
-        small.join(flagged, key, "left")
-        .withColumn(
-            SALT,
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)),
-        )
-        .drop(SALTS)
-    )
+    big_salted = salt_large_side(big, key, hot, spread_by, salts)
+    small_salted = replicate_small_side(small, key, hot, salts)
     return big_salted.join(small_salted, [key, SALT], how).drop(SALT)
