@@ -19,6 +19,7 @@ def test_series_of_runs_equals_one_run(spark, sf001, tmp_path):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES silver.transactions").collect()}
     assert props["vaultflow.merge.change_log"] == state
     assert props["vaultflow.merge.watermark"] == incremental.current_watermark(spark, state).isoformat()
+    assert props["vaultflow.merge.run"] == incremental._last_run(spark, state)
 
 
 def test_rerun_of_same_run_is_idempotent(spark, sf001, tmp_path):
@@ -29,3 +30,27 @@ def test_rerun_of_same_run_is_idempotent(spark, sf001, tmp_path):
     assert_same(
         spark.table("silver.customers"), duck(sf001), incremental.UPSERT_SILVER_CUSTOMERS_SQL
     )
+
+
+def test_whole_rebuild_in_between_is_recovered(spark, sf001, tmp_path):
+    from vaultflow.plans.silver import silver_transactions
+
+    state = str(tmp_path / "state")
+    incremental.incremental_silver_transactions(spark, sf001, state_root=state, until=dt.datetime(2021, 1, 1))
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES silver.transactions").collect()}
+    assert props["vaultflow.merge.run"] == "initial"
+    silver_transactions(spark, sf001)  # a whole rebuild replaces the merged table
+    result = incremental.incremental_silver_transactions(spark, sf001, state_root=state)
+    assert_same(result, duck(sf001), incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL)
+
+
+def test_later_runs_update_only_their_ids(spark, sf001, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    incremental.incremental_silver_transactions(spark, sf001, state_root=state, until=dt.datetime(2022, 1, 1))
+
+    def no_rebuild(*args, **kwargs):
+        raise AssertionError("the table should be updated from this run's changes only")
+
+    monkeypatch.setattr(incremental, "materialize", no_rebuild)
+    result = incremental.incremental_silver_transactions(spark, sf001, state_root=state)
+    assert_same(result, duck(sf001), incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL)

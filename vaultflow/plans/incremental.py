@@ -13,8 +13,11 @@ The watermark W (greatest ``updated_at`` merged) is the largest watermark in
 ``runs``. A run reads raw rows with ``updated_at > W`` (pushed down to the
 Parquet scan), names itself after W, and overwrites only its own partitions,
 so a run restarted after a stop rewrites exactly what it wrote before: nothing
-is lost or repeated. The table is then rebuilt from the log (the newest change
-per id wins), which makes any series of runs equal to one run over all rows.
+is lost or repeated. Normally the table is then updated with this run's ids
+only (no shuffle of the table when the ids are few enough to broadcast); the
+table carries the id of the run it reflects, and whenever that does not match
+the log the table is rebuilt from the whole log (newest change per id wins).
+Either way any series of runs equals one run over all rows.
 """
 
 from __future__ import annotations
@@ -73,8 +76,16 @@ def merge_increment(
 
     ``until`` caps the rows a run takes (``updated_at <= until``), which lets a
     backlog be merged in several runs.
+
+    A run (1) writes its changes to the log, (2) updates the table, (3) marks
+    the table with the run id and (4) commits the run's watermark. When the
+    table's mark names the last committed run, step 2 only touches this run's
+    ids: the table minus those ids plus their new rows. Otherwise (first run,
+    a stop between steps 2 and 4, a whole rebuild in between, a new session
+    without a persistent catalog) the table is rebuilt from the whole log.
     """
     key = KEYS[table]
+    name = f"silver.{table}"
     day = resolve_as_of(as_of)
     ts = resolve_run_ts(run_ts, day)
     checkpoint_root(spark)
@@ -85,6 +96,7 @@ def merge_increment(
     if until is not None:
         delta = delta.where(F.col("updated_at") <= F.lit(_utc(until)))
     run_id = INITIAL_RUN if w is None else w.strftime("%Y%m%dT%H%M%S%f")
+    up_to_date = _table_mark(spark, name, state_root) == (_last_run(spark, state_root) or "")
 
     newest = latest_rows(delta, key).checkpoint(eager=True)
     high = newest.agg(F.max("updated_at").alias("h")).first()["h"]
@@ -114,6 +126,11 @@ def merge_increment(
             .partitionBy("run_id")
             .parquet(f"{state_root}/changes")
         )
+        if up_to_date and spark.catalog.tableExists(name) and w is not None:
+            _apply_run(spark, table, state_root, run_id)
+        else:
+            materialize(spark, table, state_root)
+        _mark_table(spark, name, state_root, run_id)
         (
             spark.createDataFrame([(run_id, high, _utc(ts))], "run_id string, watermark timestamp, run_ts timestamp")
             .write.mode("overwrite")
@@ -121,24 +138,47 @@ def merge_increment(
             .partitionBy("run_id")
             .parquet(f"{state_root}/runs")
         )
-    result = materialize(spark, table, state_root)
+    elif not up_to_date or not spark.catalog.tableExists(name):
+        materialize(spark, table, state_root)
+        _mark_table(spark, name, state_root, _last_run(spark, state_root))
     watermark = current_watermark(spark, state_root)
     spark.sql(
-        f"ALTER TABLE silver.{table} SET TBLPROPERTIES ("
-        f"'vaultflow.merge.watermark' = '{watermark.isoformat() if watermark else ''}', "
-        f"'vaultflow.merge.change_log' = '{state_root}')"
+        f"ALTER TABLE {name} SET TBLPROPERTIES ("
+        f"'vaultflow.merge.watermark' = '{watermark.isoformat() if watermark else ''}')"
     )
-    return result
+    return spark.table(name)
+
+
+# Ids of one run up to this many are broadcast to the table update; above it
+# the anti-join shuffles both sides.
+MAX_BROADCAST_IDS = 5_000_000
+
+
+def _apply_run(spark: SparkSession, table: str, state_root: str, run_id: str) -> None:
+    """Table minus the run's ids, plus the run's surviving rows, staged then swapped in."""
+    key = KEYS[table]
+    schema = SILVER_SCHEMAS[table]
+    name = f"silver.{table}"
+    run = spark.read.parquet(f"{state_root}/changes").where(F.col("run_id") == run_id)
+    ids = run.select(key).distinct()
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    kept = spark.table(name).join(ids, key, "left_anti")
+    updated = kept.unionByName(run.where(~F.col("deleted")).select([f.name for f in schema.fields]))
+    staging = f"{state_root}/staging-{run_id}"
+    updated.write.mode("overwrite").parquet(staging)
+    overwrite_table(spark, spark.read.parquet(staging), name, schema)
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(fs_path, True)
 
 
 def materialize(spark: SparkSession, table: str, state_root: str) -> DataFrame:
-    """Rebuild ``silver.{table}`` from the change log: newest change per id, deletions dropped."""
+    """Rebuild ``silver.{table}`` from the whole change log: newest change per id, deletions dropped."""
     key = KEYS[table]
     schema = SILVER_SCHEMAS[table]
     changes_path = f"{state_root}/changes"
     if not path_exists(spark, changes_path):
-        empty = spark.createDataFrame([], schema)
-        overwrite_table(spark, empty, f"silver.{table}", schema)
+        overwrite_table(spark, spark.createDataFrame([], schema), f"silver.{table}", schema)
         return spark.table(f"silver.{table}")
     changes = spark.read.parquet(changes_path)
     latest = keep_one_per_key(
@@ -148,6 +188,31 @@ def materialize(spark: SparkSession, table: str, state_root: str) -> DataFrame:
     return spark.table(f"silver.{table}")
 
 
+def _last_run(spark: SparkSession, state_root: str) -> str | None:
+    runs = f"{state_root}/runs"
+    if not path_exists(spark, runs):
+        return None
+    row = spark.read.parquet(runs).orderBy(F.col("watermark").desc()).select("run_id").first()
+    return row["run_id"] if row else None
+
+
+def _table_mark(spark: SparkSession, name: str, state_root: str) -> str | None:
+    """The run the table reflects, when the table was last written by this change log."""
+    if not spark.catalog.tableExists(name):
+        return "absent"
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    if props.get("vaultflow.merge.change_log") != state_root:
+        return "unknown"
+    return props.get("vaultflow.merge.run", "unknown")
+
+
+def _mark_table(spark: SparkSession, name: str, state_root: str, run_id: str | None) -> None:
+    spark.sql(
+        f"ALTER TABLE {name} SET TBLPROPERTIES ("
+        f"'vaultflow.merge.change_log' = '{state_root}', 'vaultflow.merge.run' = '{run_id or ''}')"
+    )
+
+
 def incremental_silver_transactions(
     spark: SparkSession,
     raw_root: str,

@@ -104,7 +104,7 @@ def write_silver_table(
     overwrite_table(spark, add_audit_column(df, SILVER_AUDIT, run_ts), name, SILVER_SCHEMAS[table])
     spark.sql(
         f"ALTER TABLE {_quote(name)} UNSET TBLPROPERTIES IF EXISTS "
-        "('vaultflow.merge.watermark', 'vaultflow.merge.change_log')"
+        "('vaultflow.merge.watermark', 'vaultflow.merge.change_log', 'vaultflow.merge.run')"
     )
     return spark.table(name)
 
