@@ -25,12 +25,16 @@ CATALOG_PREFIX = "catalog:"
 BUCKET_BYTES = 256 * 1024 * 1024
 
 
-def _bucket_count(spark: SparkSession, df: DataFrame, buckets: int | None) -> int:
+# Fewest buckets per table, so small tables still write in parallel.
+MIN_BUCKETS = 8
+
+
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """Buckets of about BUCKET_BYTES each, from the planner's size estimate of the input."""
     if buckets:
         return buckets
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    default = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(default, min(100_000, math.ceil(int(str(size)) / BUCKET_BYTES)))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(MIN_BUCKETS, min(100_000, math.ceil(size / BUCKET_BYTES)))
 
 
 def publish_current_snapshot(
@@ -50,7 +54,7 @@ def publish_current_snapshot(
     for table in tables:
         key = KEYS[table]
         current = latest_rows(read_raw_table(spark, raw_root, table), key)
-        n = _bucket_count(spark, current, buckets)
+        n = _bucket_count(current, buckets)
         (
             current.write.mode("overwrite")
             .format("parquet")
