@@ -19,7 +19,7 @@ def test_series_of_runs_equals_one_run(spark, sf001, tmp_path):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES silver.transactions").collect()}
     assert props["vaultflow.merge.change_log"] == state
     assert props["vaultflow.merge.watermark"] == incremental.current_watermark(spark, state).isoformat()
-    assert props["vaultflow.merge.run"] == incremental._last_run(spark, state)
+    assert props["vaultflow.merge.run"] == incremental.last_run(spark, state)
 
 
 def test_rerun_of_same_run_is_idempotent(spark, sf001, tmp_path):
@@ -54,3 +54,23 @@ def test_later_runs_update_only_their_ids(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "materialize", no_rebuild)
     result = incremental.incremental_silver_transactions(spark, sf001, state_root=state)
     assert_same(result, duck(sf001), incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL)
+
+
+def test_history_series_equals_one_build(spark, sf001, tmp_path):
+    from vaultflow.operators import history
+    from vaultflow.plans import entities
+    from vaultflow.sources.raw import read_raw_table
+
+    state = str(tmp_path / "history")
+    raw = read_raw_table(spark, sf001, "customers")
+    cuts = ["2020-01-01", "2022-06-01", "2022-06-01", "2099-01-01"]
+    for cut in cuts:
+        limited = str(tmp_path / f"raw-{cut}")
+        raw.where(raw.updated_at <= cut).write.mode("overwrite").parquet(f"{limited}/customers.parquet")
+        result = entities.customers_scd2(spark, limited, state_root=state)
+        # the mark names the last run, so the next run only recomputes touched customers
+        name = "silver.customers_history"
+        assert incremental.table_mark(spark, name, state) == incremental.last_run(spark, state)
+    assert_same(result, duck(sf001), entities.CUSTOMERS_SCD2_SQL)
+    full = history.customers_scd2_df(raw)
+    assert result.exceptAll(full).count() == 0 and full.exceptAll(result).count() == 0

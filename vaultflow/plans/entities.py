@@ -38,15 +38,54 @@ CUSTOMERS_SCD2_SCHEMA = T.StructType(
 )
 
 
-def customers_scd2(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Rebuild ``silver.customers_history``: every customer's attribute versions.
-
-    The history is derived from every raw snapshot, so a rebuild only ever
-    adds versions and closes the interval of the version that was current.
+def customers_scd2(spark: SparkSession, raw_root: str, state_root: str | None = None) -> DataFrame:
+    """Maintain ``silver.customers_history``: every customer's attribute versions.
+
+    A run takes raw customer rows newer than its watermark, recomputes the
+    versions of just the customers they touch (from all of those customers'
+    raw rows, so late or out-of-order rows land in the right place), and
+    swaps those customers' versions into the table: the history only gains
+    versions and closes the interval of the version that was current. The
+    first run, or a table that does not carry this history's last run mark,
+    is built from every raw row. Without ``state_root`` each call starts a
+    fresh history state under the shared checkpoint folder.
     """
-    history = customers_scd2_df(read_raw_table(spark, raw_root, "customers"))
-    overwrite_table(spark, history, "silver.customers_history", CUSTOMERS_SCD2_SCHEMA)
-    return spark.table("silver.customers_history")
+    from vaultflow.plans import incremental as inc
+    from vaultflow.session import checkpoint_root, work_dir
+
+    checkpoint_root(spark)
+    root = state_root or work_dir(spark, "customers-history")
+    name = "silver.customers_history"
+    raw = read_raw_table(spark, raw_root, "customers").where(F.col("customer_id").isNotNull())
+    w = inc.current_watermark(spark, root)
+    up_to_date = inc.table_mark(spark, name, root) == (inc.last_run(spark, root) or "")
+    delta = raw if w is None else raw.where(F.col("updated_at") > F.lit(w))
+    touched = delta.select("customer_id").distinct().checkpoint(eager=True)
+    high = delta.agg(F.max("updated_at").alias("h")).first()["h"]
+    run_id = inc.INITIAL_RUN if w is None else w.strftime("%Y%m%dT%H%M%S%f")
+    if high is None and up_to_date and spark.catalog.tableExists(name):
+        return spark.table(name)
+    if w is not None and up_to_date and spark.catalog.tableExists(name):
+        ids = F.broadcast(touched) if touched.count() <= inc.MAX_BROADCAST_IDS else touched
+        versions = customers_scd2_df(raw.join(ids, "customer_id", "left_semi"))
+        kept = spark.table(name).join(ids, "customer_id", "left_anti")
+        staging = f"{root}/staging-{run_id}"
+        kept.unionByName(versions.select(kept.columns)).write.mode("overwrite").parquet(staging)
+        overwrite_table(spark, spark.read.parquet(staging), name, CUSTOMERS_SCD2_SCHEMA)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    else:
+        overwrite_table(spark, customers_scd2_df(raw), name, CUSTOMERS_SCD2_SCHEMA)
+    if high is not None:
+        inc.mark_table(spark, name, root, run_id)
+        (
+            spark.createDataFrame([(run_id, high)], "run_id string, watermark timestamp")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
+            .parquet(f"{root}/runs")
+        )
+    return spark.table(name)
 
 
 def account_status_history(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -96,7 +96,7 @@ def merge_increment(
     if until is not None:
         delta = delta.where(F.col("updated_at") <= F.lit(_utc(until)))
     run_id = INITIAL_RUN if w is None else w.strftime("%Y%m%dT%H%M%S%f")
-    up_to_date = _table_mark(spark, name, state_root) == (_last_run(spark, state_root) or "")
+    up_to_date = table_mark(spark, name, state_root) == (last_run(spark, state_root) or "")
 
     newest = latest_rows(delta, key).checkpoint(eager=True)
     high = newest.agg(F.max("updated_at").alias("h")).first()["h"]
@@ -130,7 +130,7 @@ def merge_increment(
             _apply_run(spark, table, state_root, run_id)
         else:
             materialize(spark, table, state_root)
-        _mark_table(spark, name, state_root, run_id)
+        mark_table(spark, name, state_root, run_id)
         (
             spark.createDataFrame([(run_id, high, _utc(ts))], "run_id string, watermark timestamp, run_ts timestamp")
             .write.mode("overwrite")
@@ -140,7 +140,7 @@ def merge_increment(
         )
     elif not up_to_date or not spark.catalog.tableExists(name):
         materialize(spark, table, state_root)
-        _mark_table(spark, name, state_root, _last_run(spark, state_root))
+        mark_table(spark, name, state_root, last_run(spark, state_root))
     watermark = current_watermark(spark, state_root)
     spark.sql(
         f"ALTER TABLE {name} SET TBLPROPERTIES ("
@@ -188,7 +188,7 @@ def materialize(spark: SparkSession, table: str, state_root: str) -> DataFrame:
     return spark.table(f"silver.{table}")
 
 
-def _last_run(spark: SparkSession, state_root: str) -> str | None:
+def last_run(spark: SparkSession, state_root: str) -> str | None:
     runs = f"{state_root}/runs"
     if not path_exists(spark, runs):
         return None
@@ -196,7 +196,7 @@ def _last_run(spark: SparkSession, state_root: str) -> str | None:
     return row["run_id"] if row else None
 
 
-def _table_mark(spark: SparkSession, name: str, state_root: str) -> str | None:
+def table_mark(spark: SparkSession, name: str, state_root: str) -> str | None:
     """The run the table reflects, when the table was last written by this change log."""
     if not spark.catalog.tableExists(name):
         return "absent"
@@ -206,7 +206,7 @@ def _table_mark(spark: SparkSession, name: str, state_root: str) -> str | None:
     return props.get("vaultflow.merge.run", "unknown")
 
 
-def _mark_table(spark: SparkSession, name: str, state_root: str, run_id: str | None) -> None:
+def mark_table(spark: SparkSession, name: str, state_root: str, run_id: str | None) -> None:
     spark.sql(
         f"ALTER TABLE {name} SET TBLPROPERTIES ("
         f"'vaultflow.merge.change_log' = '{state_root}', 'vaultflow.merge.run' = '{run_id or ''}')"
