@@ -1,10 +1,13 @@
 """Streaming jobs over the raw change feed.
 
-Each job drains the feed (``availableNow``), or keeps running with
-``available_now=False``, and returns the table it maintains. Its state
-(checkpoint and changelog) lives under ``state_dir``; restarting with the same
-folder resumes where the last committed micro-batch ended. Without
-``state_dir`` a fresh folder under the shared checkpoint root is used.
+Each job drains the feed (``availableNow``), publishes the table it maintains
+into the catalog (``silver.card_transactions_stream``,
+``silver.card_daily_spend``, ``silver.card_velocity_alerts``,
+``silver.account_net_flow``, ``silver.support_tickets_current``) and returns
+it; ``start_stream`` keeps a feed running instead. State (checkpoint and
+changelog) lives under ``state_dir``; restarting with the same folder resumes
+where the last committed micro-batch ended. Without ``state_dir`` a fresh
+folder under the shared checkpoint root is used.
 
 Derived tables (daily spend, velocity windows, account totals) are
 aggregations over the exact per-id rows, reduced per (card, day) or per
@@ -24,6 +27,7 @@ from vaultflow.functions.text import norm
 from vaultflow.plans.current import CURRENT_ROWS_SQL, FIRST_ROWS_SQL
 from vaultflow.schemas import MONEY_SUM, RAW_SCHEMAS, SILVER_AUDIT
 from vaultflow.session import resolve_as_of
+from vaultflow.sources.catalog import overwrite_table
 from vaultflow.streaming.first_arrival import (
     current_rows,
     ordering_struct,
@@ -33,6 +37,13 @@ from vaultflow.streaming.first_arrival import (
 )
 
 
+def _publish(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Replace ``silver.{table}`` with the stream's current table and return it."""
+    name = f"silver.{table}"
+    overwrite_table(spark, df, name, df.schema)
+    return spark.table(name)
+
+
 def _maintain(
     spark: SparkSession,
     raw_root: str,
@@ -110,7 +121,7 @@ def stream_card_transactions_to_silver(
         & (F.col("amount") >= 0)
         & (F.col("txn_date") <= F.lit(day))
     )
-    return kept.select(
+    cleaned = kept.select(
         "card_txn_id",
         "card_id",
         "txn_date",
@@ -120,6 +131,7 @@ def stream_card_transactions_to_silver(
         "updated_at",
         F.col("written_at").alias(SILVER_AUDIT),
     )
+    return _publish(spark, cleaned, "card_transactions_stream")
 
 
 def stream_card_daily_spend(
@@ -131,11 +143,12 @@ def stream_card_daily_spend(
 ) -> DataFrame:
     """Per card and day: purchase count and spend over first-arrived purchases."""
     first = first_card_purchases(spark, raw_root, state_dir, max_files_per_trigger)
-    return (
+    daily = (
         _counted(first, resolve_as_of(as_of))
         .groupBy("card_id", F.col("txn_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
     )
+    return _publish(spark, daily, "card_daily_spend")
 
 
 def stream_card_velocity_alerts(
@@ -167,7 +180,7 @@ def stream_card_velocity_alerts(
     windows = starts.groupBy("card_id", "window_start").agg(
         F.sum("n").cast("bigint").alias("txn_count"), F.sum("s").cast(MONEY_SUM).alias("total_amount")
     )
-    return windows.where(F.col("txn_count") >= min_purchases)
+    return _publish(spark, windows.where(F.col("txn_count") >= min_purchases), "card_velocity_alerts")
 
 
 def stream_account_net_flow(
@@ -195,7 +208,7 @@ def stream_account_net_flow(
             F.max("txn_date").alias("last_txn_date"),
         )
     )
-    return totals.select(
+    flow = totals.select(
         "account_id",
         "txn_count",
         "credit_total",
@@ -203,6 +216,7 @@ def stream_account_net_flow(
         (F.col("credit_total") - F.col("debit_total")).alias("net"),
         "last_txn_date",
     )
+    return _publish(spark, flow, "account_net_flow")
 
 
 def stream_ticket_latest_status(
@@ -216,7 +230,7 @@ def stream_ticket_latest_status(
         spark, raw_root, "support_tickets", "ticket_id", "stream-tickets",
         state_dir, newest=True, max_files_per_trigger=max_files_per_trigger,
     )
-    return latest.select(
+    current = latest.select(
         "ticket_id",
         "customer_id",
         "issue_type",
@@ -226,6 +240,7 @@ def stream_ticket_latest_status(
         "satisfaction_score",
         "updated_at",
     )
+    return _publish(spark, current, "support_tickets_current")
 
 
 # ---------------------------------------------------------------------------
