@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tests.oracle import assert_same, duck
 from vaultflow.plans import incremental
 
@@ -74,3 +76,20 @@ def test_history_series_equals_one_build(spark, sf001, tmp_path):
     assert_same(result, duck(sf001), entities.CUSTOMERS_SCD2_SQL)
     full = history.customers_scd2_df(raw)
     assert result.exceptAll(full).count() == 0 and full.exceptAll(result).count() == 0
+
+
+def test_stop_before_commit_then_rerun(spark, sf001, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    incremental.incremental_silver_transactions(spark, sf001, state_root=state, until=dt.datetime(2021, 6, 1))
+    real_mark = incremental.mark_table
+
+    def stop_after_marking(*args, **kwargs):
+        real_mark(*args, **kwargs)
+        raise RuntimeError("stopped before the run was committed")
+
+    monkeypatch.setattr(incremental, "mark_table", stop_after_marking)
+    with pytest.raises(RuntimeError):
+        incremental.incremental_silver_transactions(spark, sf001, state_root=state)
+    monkeypatch.setattr(incremental, "mark_table", real_mark)
+    result = incremental.incremental_silver_transactions(spark, sf001, state_root=state)
+    assert_same(result, duck(sf001), incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL)
