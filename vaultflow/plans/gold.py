@@ -1,4 +1,4 @@
-"""Gold: the per-customer transaction summary.
+"""Gold: the per-customer transaction summary and the per-branch daily summary.
 
 One row per silver customer with transaction count, volume, average, extremes,
 credit and debit figures, first and last posting and the number of active
