@@ -90,6 +90,7 @@ for _name in [
     "transaction_amount_outliers",
     "rolling_30d_card_spend",
     "branch_txn_volume_rollup",
+    "missed_instalments",
 ]:
     PAIRS[_name] = (getattr(reports, _name), getattr(reports, _name.upper() + "_SQL"))
 

@@ -532,6 +532,49 @@ def loan_amortization_schedule(spark: SparkSession, raw_root: str) -> DataFrame:
     return loan_amortization_schedule_df(*_cur(spark, raw_root, "loans"))
 
 
+def missed_instalments_df(loans: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Instalments due by ``as_of`` that fewer payments than their number had covered by the due date.
+
+    Instalment k of a loan is due k months after its start (as in the
+    amortization schedule). It is missed when the loan has fewer than k
+    recorded payments dated on or before that due date. Due dates and
+    payments are merged into one ordered event list per loan, and a running
+    count of payments gives each due date its count: an as-of comparison
+    with one window per loan, which never holds more than the loan's term
+    plus its payments.
+    """
+    eligible = loans.where(
+        (F.col("loan_amount") > 0)
+        & (F.col("term_months") > 0)
+        & F.col("interest_rate").isNotNull()
+        & (F.col("interest_rate") >= 0)
+        & F.col("start_date").isNotNull()
+    )
+    dues = (
+        eligible.select("loan_id", "start_date", F.explode(F.sequence(F.lit(1), F.col("term_months"))).alias("k"))
+        .withColumn("day", F.add_months("start_date", F.col("k")))
+        .where(F.col("day") <= F.lit(as_of))
+        .select("loan_id", "day", F.lit(1).alias("kind"), "k")
+    )
+    paid = payments.where(F.col("loan_id").isNotNull() & F.col("payment_date").isNotNull()).select(
+        "loan_id", F.col("payment_date").alias("day"), F.lit(0).alias("kind"), F.lit(None).cast("int").alias("k")
+    )
+    w = Window.partitionBy("loan_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = dues.unionByName(paid).withColumn("paid_by_due", F.sum(1 - F.col("kind")).over(w))
+    return counted.where((F.col("kind") == 1) & (F.col("paid_by_due") < F.col("k"))).select(
+        "loan_id",
+        F.col("k").cast("int").alias("instalment_no"),
+        F.col("day").alias("due_date"),
+        F.col("paid_by_due").cast("bigint").alias("paid_by_due"),
+        (F.col("k") - F.col("paid_by_due")).cast("bigint").alias("shortfall"),
+    )
+
+
+def missed_instalments(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
+    """Scheduled loan instalments due by as_of that the recorded payments had not covered."""
+    return missed_instalments_df(*_cur(spark, raw_root, "loans", "loan_payments"), resolve_as_of(as_of))
+
+
 def loan_payment_component_mismatch_df(payments: DataFrame) -> DataFrame:
     parts = F.col("principal_component") + F.col("interest_component")
     return payments.where(
@@ -1221,3 +1264,22 @@ SELECT m.month_end,
              AND (t.date_resolved IS NULL OR t.date_resolved > m.month_end)) AS BIGINT) AS open_tickets
 FROM m
 """
+
+MISSED_INSTALMENTS_SQL = with_current("loans", "loan_payments") + """
+, l AS (
+  SELECT * FROM loans_c WHERE loan_amount > 0 AND term_months > 0 AND interest_rate >= 0
+    AND start_date IS NOT NULL
+),
+s AS (
+  SELECT l.loan_id, CAST(k.k AS INTEGER) AS k, CAST(l.start_date + to_months(k.k) AS DATE) AS due
+  FROM l, range(1, l.term_months + 1) AS k(k)
+),
+p AS (SELECT loan_id, payment_date FROM loan_payments_c WHERE loan_id IS NOT NULL AND payment_date IS NOT NULL)
+SELECT s.loan_id, s.k AS instalment_no, s.due AS due_date,
+       CAST(count(p.payment_date) AS BIGINT) AS paid_by_due,
+       CAST(s.k - count(p.payment_date) AS BIGINT) AS shortfall
+FROM s LEFT JOIN p ON p.loan_id = s.loan_id AND p.payment_date <= s.due
+WHERE s.due <= current_date
+GROUP BY s.loan_id, s.k, s.due
+HAVING count(p.payment_date) < s.k
+"""
