@@ -63,6 +63,15 @@ def test_reports_on_skewed_input(spark, skewed, name):
     assert_same(getattr(reports, name)(spark, skewed), duck(skewed), getattr(reports, name.upper() + "_SQL"))
 
 
+def test_steps_and_samples_on_skewed_input(spark, skewed):
+    from vaultflow.plans import steps
+
+    con = duck(skewed)
+    assert_same(steps.join_account_transactions(spark, skewed), con, steps.JOIN_ACCOUNT_TRANSACTIONS_SQL)
+    sample = approx.sample_transactions_by_type(spark, skewed, seed=3, per_stratum=200)
+    assert sample.count() > 0
+
+
 def test_gold_and_quality_on_skewed_input(spark, skewed):
     con = duck(skewed)
     assert_same(gold.gold_customer_summary(spark, skewed), con, gold.GOLD_CUSTOMER_SUMMARY_SQL)
