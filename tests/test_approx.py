@@ -72,3 +72,23 @@ def test_sample_is_repeatable_and_balanced(spark, sf001, seed):
     for stratum, size in sizes.items():
         expected = min(size, 300)
         assert abs(drawn.get(stratum, 0) - expected) <= 4 * math.sqrt(expected) + 1, stratum
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_accounts_within_bounds(spark, folder):
+    import os
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r[0]: r[1] for r in approx.approx_heavy_accounts(spark, sf).collect()}
+    exact = dict(
+        duck(sf)
+        .execute(
+            f"WITH t AS ({CURRENT_ROWS_SQL['transactions']}) "
+            "SELECT account_id, count(*) FROM t WHERE account_id IS NOT NULL GROUP BY 1"
+        )
+        .fetchall()
+    )
+    n = sum(exact.values())
+    assert {a for a, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[a] >= 0.009 * n for a in got)
+    assert all(abs(got[a] - exact[a]) <= 0.001 * n for a in got)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from vaultflow.plans import approx, entities, gold, incremental, layers, quality, reports, silver, steps
+from vaultflow.plans import entities, gold, incremental, layers, quality, reports, silver, steps
 from vaultflow.streaming import jobs as streams
 
 PAIRS = {
@@ -58,7 +58,6 @@ PAIRS = {
     "stream_card_velocity_alerts": (streams.stream_card_velocity_alerts, streams.STREAM_CARD_VELOCITY_ALERTS_SQL),
     "stream_account_net_flow": (streams.stream_account_net_flow, streams.STREAM_ACCOUNT_NET_FLOW_SQL),
     "stream_ticket_latest_status": (streams.stream_ticket_latest_status, streams.STREAM_TICKET_LATEST_STATUS_SQL),
-    "approx_heavy_accounts": (approx.approx_heavy_accounts, approx.APPROX_HEAVY_ACCOUNTS_SQL),
 }
 
 for _name in [

@@ -77,4 +77,11 @@ def test_gold_and_quality_on_skewed_input(spark, skewed):
     assert_same(gold.gold_customer_summary(spark, skewed), con, gold.GOLD_CUSTOMER_SUMMARY_SQL)
     assert_same(quality.quarantine_transactions(spark, skewed), con, quality.QUARANTINE_TRANSACTIONS_SQL)
     assert_same(quality.referential_orphans(spark, skewed), con, quality.REFERENTIAL_ORPHANS_SQL)
-    assert_same(approx.approx_heavy_accounts(spark, skewed), con, approx.APPROX_HEAVY_ACCOUNTS_SQL)
+    heavy = {r[0]: r[1] for r in approx.approx_heavy_accounts(spark, skewed).collect()}
+    exact = dict(con.execute(
+        "WITH t AS (SELECT * FROM transactions WHERE transaction_id IS NOT NULL QUALIFY row_number() OVER "
+        "(PARTITION BY transaction_id ORDER BY updated_at DESC, account_id, txn_date, txn_type, amount, channel, "
+        "merchant_category) = 1) SELECT account_id, count(*) FROM t WHERE account_id IS NOT NULL GROUP BY 1"
+    ).fetchall())
+    n = sum(exact.values())
+    assert heavy[HOT_ACCOUNT] >= exact[HOT_ACCOUNT] - 0.001 * n

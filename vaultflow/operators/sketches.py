@@ -4,11 +4,9 @@
   per partition, so the result costs one small shuffle whatever the volume.
 * Quantiles use Greenwald-Khanna summaries (``percentile_approx``); with
   accuracy A the rank error is at most n/A and the answer is a real value.
-* Heavy hitters are found in two passes without a full group-by: every
-  partition reports the values that are frequent *locally* (any value that is
-  globally frequent must be locally frequent in at least one partition), and
-  the surviving candidates, at most 1/threshold per partition, are counted
-  exactly in a second pass.
+* Heavy hitters are found in one pass without a full group-by: every
+  partition reports only its locally frequent values with their counts (at
+  most 1/error of them), which bounds the count error by error * N.
 * Stratified samples draw each row independently with a keyed hash of its id,
   so the same seed gives the same sample on any partitioning.
 """
@@ -23,12 +21,9 @@ from pyspark.sql import functions as F
 
 from vaultflow.session import checkpoint_root
 
-# Largest candidate set that is broadcast to the counting pass; above it the
-# exact count uses a shuffle join instead.
-MAX_BROADCAST_CANDIDATES = 200_000
-
-
 def _local_frequent(column: str, fraction: float):
+    """Per partition: values holding at least ``fraction`` of its rows, their counts, and its size."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = None
         total = 0
@@ -39,43 +34,44 @@ def _local_frequent(column: str, fraction: float):
         if counts is None or total == 0:
             return
         frequent = counts[counts >= fraction * total]
-        yield pd.DataFrame({column: frequent.index.astype("int64")})
+        yield pd.DataFrame(
+            {
+                "value": list(frequent.index.astype("int64")) + [0],
+                "n": list(frequent.astype("int64")) + [total],
+                "is_total": [False] * len(frequent) + [True],
+            }
+        )
 
     return run
 
 
-def heavy_hitters(df: DataFrame, column: str, threshold: float, candidate_fraction: float) -> DataFrame:
-    """Values holding at least ``threshold`` of the non-NULL rows, with exact counts.
-
-    ``candidate_fraction`` (at most ``threshold``) is the local frequency a
-    value needs in some partition to be a candidate. Returns (value, count,
-    share) for every value at or above ``threshold``.
+def heavy_hitters(
+    df: DataFrame, column: str, threshold: float = 0.01, error: float = 0.001
+) -> DataFrame:
+    """Values holding ``threshold`` or more of the non-NULL rows, in one pass, with counts within ``error``.
+
+    Every partition reports the values holding at least ``error`` of its own
+    rows with their local counts, plus its row count; nothing else leaves the
+    partition. A value's reported count misses at most ``error`` of each
+    partition it was not reported in, so it undercounts by less than
+    ``error * N`` in total. Values whose reported count reaches
+    ``(threshold - error) * N`` are returned: all values at or above
+    ``threshold`` and none below ``threshold - error``. Returns
+    (value, approx_count, approx_share).
     """
     checkpoint_root(df.sparkSession)
-    values = df.select(column).where(F.col(column).isNotNull()).checkpoint(eager=True)
-    total = values.count()
-    if total == 0:
-        return values.select(column, F.lit(0).cast("bigint").alias("approx_count"), F.lit(0.0).alias("approx_share"))
-    candidates = values.mapInPandas(
-        _local_frequent(column, candidate_fraction), schema=f"{column} long"
-    ).distinct()
-    n_candidates = candidates.count()
-    if n_candidates <= MAX_BROADCAST_CANDIDATES:
-        counted = values.join(F.broadcast(candidates), column, "left_semi").groupBy(column).agg(
-            F.count(F.lit(1)).alias("approx_count")
-        )
-    else:
-        # Too many candidates to broadcast: count first (partial aggregation
-        # collapses the hot values map-side), then keep the candidates.
-        counted = (
-            values.groupBy(column)
-            .agg(F.count(F.lit(1)).alias("approx_count"))
-            .join(candidates, column, "left_semi")
-        )
-    return counted.where(F.col("approx_count") >= F.lit(threshold * total)).select(
-        column,
-        F.col("approx_count").cast("bigint").alias("approx_count"),
-        (F.col("approx_count") / F.lit(float(total))).alias("approx_share"),
+    values = df.select(column).where(F.col(column).isNotNull())
+    reported = (
+        values.mapInPandas(_local_frequent(column, error), schema="value long, n long, is_total boolean")
+        .groupBy("is_total", "value")
+        .agg(F.sum("n").alias("n"))
+        .checkpoint(eager=True)
+    )
+    total = reported.where(F.col("is_total")).agg(F.sum("n").alias("t")).first()["t"] or 0
+    return reported.where(~F.col("is_total") & (F.col("n") >= F.lit((threshold - error) * total))).select(
+        F.col("value").alias(column),
+        F.col("n").cast("bigint").alias("approx_count"),
+        (F.col("n") / F.lit(float(max(total, 1)))).alias("approx_share"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultflow.functions.dates import month_start
 from vaultflow.functions.text import norm
 from vaultflow.operators.sketches import heavy_hitters, stratified_sample
-from vaultflow.plans.current import CURRENT_ROWS_SQL, read_current
+from vaultflow.plans.current import read_current
 
 # Relative standard deviation asked of HyperLogLog++ (about 1%).
 DISTINCT_RSD = 0.01
@@ -60,10 +60,12 @@ def approx_amount_quantiles_by_type(spark: SparkSession, raw_root: str) -> DataF
     return approx_amount_quantiles_by_type_df(read_current(spark, raw_root, "transactions"))
 
 
-def approx_heavy_accounts(spark: SparkSession, raw_root: str, threshold: float = 0.01) -> DataFrame:
-    """Accounts that each carry at least ``threshold`` of all current transactions."""
+def approx_heavy_accounts(
+    spark: SparkSession, raw_root: str, threshold: float = 0.01, error: float = 0.001
+) -> DataFrame:
+    """Accounts that each carry at least ``threshold`` of all current transactions, counts within ``error``."""
     txns = read_current(spark, raw_root, "transactions")
-    return heavy_hitters(txns, "account_id", threshold, candidate_fraction=0.9 * threshold)
+    return heavy_hitters(txns, "account_id", threshold, error)
 
 
 def sample_transactions_by_type(
@@ -75,16 +77,3 @@ def sample_transactions_by_type(
     txns = read_current(spark, raw_root, "transactions")
     raw = txns if raw_root.startswith("catalog:") else read_raw_table(spark, raw_root, "transactions")
     return stratified_sample(txns, "transaction_id", norm("txn_type"), per_stratum, seed, hot_source=raw)
-
-
-# ---------------------------------------------------------------------------
-# Specification SQL (DuckDB dialect). The heavy-account search counts its
-# candidates exactly, so its answer is the exact list at the 1% threshold.
-
-APPROX_HEAVY_ACCOUNTS_SQL = f"""
-WITH t AS ({CURRENT_ROWS_SQL["transactions"]}),
-c AS (SELECT account_id, count(*) AS n, sum(count(*)) OVER () AS total
-      FROM t WHERE account_id IS NOT NULL GROUP BY 1)
-SELECT account_id, CAST(n AS BIGINT) AS approx_count, n / total AS approx_share
-FROM c WHERE n >= 0.01 * total
-"""
