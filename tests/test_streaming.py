@@ -76,3 +76,20 @@ def test_continuous_stream_then_drain_agree(spark, sf001, tmp_path):
     query.stop()
     daily = jobs.stream_card_daily_spend(spark, sf001, state_dir=state)
     assert_same(daily, duck(sf001), jobs.STREAM_CARD_DAILY_SPEND_SQL)
+
+
+def test_replayed_micro_batch_counts_once(spark, sf001, tmp_path):
+    feed = str(tmp_path / "feed")
+    state = str(tmp_path / "state")
+    staged = _split_feed(sf001, "card_transactions", feed, 3)
+    _deliver(staged, feed, "card_transactions")
+    jobs.stream_card_daily_spend(spark, feed, state_dir=state, max_files_per_trigger=1)
+    commits = sorted(os.listdir(os.path.join(state, "checkpoint", "commits")), key=lambda n: (len(n), n))
+    last = [n for n in commits if n.isdigit()][-1]
+    # as if the process stopped after the last batch wrote its output but before it was committed
+    for name in (last, f".{last}.crc"):
+        path = os.path.join(state, "checkpoint", "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    daily = jobs.stream_card_daily_spend(spark, feed, state_dir=state, max_files_per_trigger=1)
+    assert_same(daily, duck(sf001), jobs.STREAM_CARD_DAILY_SPEND_SQL)
