@@ -164,3 +164,21 @@ def test_gold_example(spark):
     assert three.credit_amount == Decimal("0.00") and three.active_account_count is None
     as_written = customer_transaction_summary(customers, accounts, transactions, match_case=True).collect()
     assert all(r.credit_transaction_count == 0 and r.active_account_count is None for r in as_written)
+
+
+def test_quarantine_with_a_hot_id(spark):
+    from vaultflow.plans.quality import quarantine_transactions_df
+
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    # made-up postings: id 1 repeated 300 times (copies of an old and a new version), plus others
+    records = [dict(transaction_id=1, amount=Decimal("5.00"), updated_at=old) for _ in range(150)]
+    records += [dict(transaction_id=1, amount=Decimal("7.00"), updated_at=new) for _ in range(150)]
+    records += [dict(transaction_id=i, amount=Decimal("-1.00"), updated_at=old) for i in range(2, 6)]
+    records += [dict(transaction_id=None, amount=Decimal("1.00"), updated_at=old)]
+    tagged = quarantine_transactions_df(_rows(spark, "transactions", records)).collect()
+    hot = [r for r in tagged if r.transaction_id == 1]
+    assert len(hot) == 300
+    accepted = [r for r in hot if r.rule is None]
+    assert len(accepted) == 1 and accepted[0].amount == Decimal("7.00")
+    assert sum(r.rule == "bad_amount" for r in tagged) == 4
+    assert sum(r.rule == "null_key" for r in tagged) == 1

@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultflow.operators.dedup import RANK_COL
+from vaultflow.operators.dedup import keep_one_per_key
 from vaultflow.plans import silver as silver_plans
 from vaultflow.schemas import FOREIGN_KEYS, KEYS, RAW_SCHEMAS, TABLES
 from vaultflow.session import resolve_as_of, resolve_run_ts
@@ -35,23 +35,31 @@ def quarantine_transactions_df(raw: DataFrame) -> DataFrame:
 
     Rules in order: 'null_key' (no transaction_id), 'superseded' (not the
     newest row of its id; of exact copies only one is chosen), 'bad_amount'
-    (amount NULL or negative). Rows without an id skip the ranking window, so
-    they never gather into one window group.
+    (amount NULL or negative).
+
+    Each row gets a row identity from the scan. The chosen row of every id
+    comes from the map-side-limited de-duplication (its ties, exact copies
+    included, broken by that identity), and every row is then tagged by a
+    join on the identity, which spreads evenly: an id held by a third of all
+    rows never gathers in one task.
     """
-    keyed = raw.where(F.col("transaction_id").isNotNull())
-    others = [F.col(c).asc_nulls_last() for c in raw.columns if c != "transaction_id"]
-    w = Window.partitionBy("transaction_id").orderBy(F.col("updated_at").desc_nulls_last(), *others)
+    rid = "__vf_row"
+    with_id = raw.withColumn(rid, F.monotonically_increasing_id())
+    keyed = with_id.where(F.col("transaction_id").isNotNull())
+    chosen = keep_one_per_key(keyed, ["transaction_id"], [F.col("updated_at").desc_nulls_last()]).select(
+        rid, F.lit(True).alias("__chosen")
+    )
     amount = F.col("amount")
-    ranked = (
-        keyed.withColumn(RANK_COL, F.row_number().over(w))
+    tagged = (
+        keyed.join(chosen, rid, "left")
         .withColumn(
             "rule",
-            F.when(F.col(RANK_COL) > 1, "superseded").when(amount.isNull() | (amount < 0), "bad_amount"),
+            F.when(F.col("__chosen").isNull(), "superseded").when(amount.isNull() | (amount < 0), "bad_amount"),
         )
-        .drop(RANK_COL)
+        .drop(rid, "__chosen")
     )
     unkeyed = raw.where(F.col("transaction_id").isNull()).withColumn("rule", F.lit("null_key"))
-    return ranked.unionByName(unkeyed)
+    return tagged.unionByName(unkeyed)
 
 
 def quarantine_transactions(
@@ -188,14 +196,9 @@ def duplicate_key_report_df(frames: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in frames.items():
         key = KEYS[table]
-        # Clustering by the id once serves both groupings: versions within an
-        # id, then ids; ids are near-unique, so no partition is hot.
-        versions = (
-            df.where(F.col(key).isNotNull())
-            .repartition(key)
-            .groupBy(*df.columns)
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        # Both groupings aggregate map-side first, so an id held by a third of
+        # all rows (as copies or as versions) never lands whole in one task.
+        versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         per_key = versions.groupBy(F.col(key).alias("key_value")).agg(
             F.sum("n").cast("bigint").alias("row_count"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),

@@ -303,10 +303,11 @@ def transaction_amount_outliers(spark: SparkSession, raw_root: str) -> DataFrame
 def customer_cohort_activity_df(accounts: DataFrame, transactions: DataFrame, as_of: dt.date) -> DataFrame:
     """Retention grid from distinct (customer, month) activity.
 
-    Activity is clustered by customer once: the distinct months and the
-    customer's first month (a window per customer, a few dozen rows) share
-    that partitioning. A cohort's size is its number of customers active in
-    month 0, which every member is by definition.
+    Distinct (customer, month) pairs are formed with map-side de-duplication,
+    so the customer's first month is a window over at most one row per month
+    of activity, however many accounts the customer holds. A cohort's size is
+    its number of customers active in month 0, which every member is by
+    definition.
     """
     account_months = (
         transactions.where(F.col("account_id").isNotNull() & (F.to_date("txn_date") <= F.lit(as_of)))
@@ -314,12 +315,7 @@ def customer_cohort_activity_df(accounts: DataFrame, transactions: DataFrame, as
         .distinct()
     )
     owners = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
-    active = (
-        account_months.join(owners, "account_id")
-        .select("customer_id", "month")
-        .repartition("customer_id")
-        .distinct()
-    )
+    active = account_months.join(owners, "account_id").select("customer_id", "month").distinct()
     first = F.min("month").over(Window.partitionBy("customer_id"))
     grid = (
         active.withColumn("cohort_month", first)
