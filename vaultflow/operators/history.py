@@ -67,8 +67,12 @@ def status_periods_df(raw_accounts: DataFrame) -> DataFrame:
     """Account status periods; status compared in normal form, NULL a status of its own."""
     from vaultflow.functions.text import norm
 
-    df = raw_accounts.where(F.col("account_id").isNotNull()).select(
-        "account_id", norm("status").alias("status"), "updated_at"
+    # Repeated (status, time) rows start nothing new; dropping them first
+    # (map-side) keeps an account with many copied rows from filling one task.
+    df = (
+        raw_accounts.where(F.col("account_id").isNotNull())
+        .select("account_id", norm("status").alias("status"), "updated_at")
+        .distinct()
     )
     hist = version_history(
         df,

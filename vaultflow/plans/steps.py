@@ -166,10 +166,23 @@ def _silver(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
 
 
 def join_customer_accounts(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Silver customers with each of their silver accounts (customers without accounts kept)."""
+    """Silver customers with each of their silver accounts (customers without accounts kept).
+
+    The join is at account grain on customer_id, so customers holding many
+    accounts are salted; customers without accounts come from an anti-join
+    against the distinct account holders.
+    """
     c = _silver(spark, raw_root, "customers").select("customer_id", "name")
     a = _silver(spark, raw_root, "accounts").select("customer_id", "account_id", "status")
-    return c.join(a, "customer_id", "left")
+    hot = sampled_hot_keys(_raw(spark, raw_root, "accounts"), "customer_id", 0.001, name="customer_id")
+    matched = salted_join(a.where(F.col("customer_id").isNotNull()), c, "customer_id", hot, "account_id")
+    holders = a.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)))
+    lonely = (
+        c.join(holders.select("customer_id"), "customer_id", "left_anti")
+        .withColumn("account_id", F.lit(None).cast("bigint"))
+        .withColumn("status", F.lit(None).cast("string"))
+    )
+    return matched.unionByName(lonely).select("customer_id", "name", "account_id", "status")
 
 
 def join_account_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
