@@ -119,3 +119,30 @@ def test_rolling_30d_matches_brute_force(spark, data):
     for r in records:
         window = [x for x in records if x[1] == r[1] and r[2] - dt.timedelta(days=29) <= x[2] <= r[2]]
         assert got[r[0]] == (sum((x[3] for x in window), Decimal(0)), len(window))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 2), st.integers(0, 300), st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))),
+        max_size=40,
+    )
+)
+def test_version_history_matches_brute_force(spark, data):
+    from vaultflow.operators.history import version_history
+
+    base = dt.datetime(2024, 1, 1)
+    rows = sorted({(k, base + dt.timedelta(minutes=m), v) for k, m, v in data}, key=repr)
+    df = spark.createDataFrame(rows, "id long, updated_at timestamp, s string")
+    got = sorted(
+        (r.id, r.version, r.s, r.valid_from, r.valid_to, r.is_current)
+        for r in version_history(df, "id", ["s"]).collect()
+    )
+    expected = []
+    for key in sorted({k for k, _, _ in rows}):
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2] is None, r[2] or ""))
+        starts = [r for i, r in enumerate(ordered) if i == 0 or ordered[i - 1][2] != r[2]]
+        for n, r in enumerate(starts):
+            nxt = starts[n + 1][1] if n + 1 < len(starts) else None
+            expected.append((key, n + 1, r[2], r[1], nxt, nxt is None))
+    assert got == sorted(expected)
