@@ -131,9 +131,33 @@ def raw_profile_df(frames: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def raw_profile(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Profile every column of every raw table: rows, NULLs and distinct values."""
-    return raw_profile_df({t: read_raw_table(spark, raw_root, t) for t in TABLES})
+PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("null_count", T.LongType()),
+        T.StructField("distinct_count", T.LongType()),
+    ]
+)
+
+
+def raw_profile(spark: SparkSession, raw_root: str, parallelism: int = 4) -> DataFrame:
+    """Profile every column of every raw table: rows, NULLs and distinct values.
+
+    Each table is profiled by its own job, several at a time; a table's
+    result is one row per column, so only those summaries are gathered.
+    A table that cannot be profiled fails the report.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(table: str) -> list[tuple]:
+        profile = raw_profile_df({table: read_raw_table(spark, raw_root, table)})
+        return [tuple(r) for r in profile.collect()]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, TABLES))
+    return spark.createDataFrame([row for rows in results for row in rows], PROFILE_SCHEMA)
 
 
 def referential_orphans_df(frames: dict[str, DataFrame]) -> DataFrame:
