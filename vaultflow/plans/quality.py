@@ -242,9 +242,38 @@ def duplicate_key_report_df(frames: dict[str, DataFrame]) -> DataFrame:
     return _union_all(parts)
 
 
-def duplicate_key_report(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Every id that occurs more than once in a raw table."""
-    return duplicate_key_report_df({t: read_raw_table(spark, raw_root, t) for t in TABLES})
+DUPLICATES_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("key_value", T.LongType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("distinct_versions", T.LongType()),
+        T.StructField("first_seen", T.TimestampType()),
+        T.StructField("last_seen", T.TimestampType()),
+    ]
+)
+
+
+def duplicate_key_report(spark: SparkSession, raw_root: str, parallelism: int = 4) -> DataFrame:
+    """Every id that occurs more than once in a raw table.
+
+    Each table is reported by its own job, several at a time, into a fresh
+    folder under the shared checkpoint root; the report reads them back as one
+    table, so nothing passes through the Spark driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from vaultflow.session import work_dir
+
+    out = work_dir(spark, "duplicate-keys")
+
+    def one(table: str) -> None:
+        report = duplicate_key_report_df({table: read_raw_table(spark, raw_root, table)})
+        report.write.mode("overwrite").parquet(f"{out}/{table}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(one, TABLES))
+    return spark.read.schema(DUPLICATES_SCHEMA).parquet(*[f"{out}/{t}" for t in TABLES])
 
 
 def dq_rejection_report(
