@@ -75,9 +75,15 @@ def quarantine_transactions(
     quarantined rows keep their raw values and carry their rule. Both outputs
     are replaced on every run. Returns every raw row with its rule.
     """
+    from vaultflow.session import work_dir
+
     day = resolve_as_of(as_of)
     ts = resolve_run_ts(run_ts, day)
-    tagged = quarantine_transactions_df(read_raw_table(spark, raw_root, "transactions"))
+    # Tag once, into the shared work folder; both outputs and the returned
+    # rows read that copy instead of repeating the de-duplication and join.
+    staged = work_dir(spark, "quarantine")
+    quarantine_transactions_df(read_raw_table(spark, raw_root, "transactions")).write.parquet(staged)
+    tagged = spark.read.parquet(staged)
     accepted = tagged.where(F.col("rule").isNull()).drop("rule")
     spec = silver_plans.SPECS["transactions"]
     ctx = silver_plans.RunContext(day, ts)
