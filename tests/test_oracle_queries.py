@@ -90,6 +90,7 @@ for _name in [
     "rolling_30d_card_spend",
     "branch_txn_volume_rollup",
     "missed_instalments",
+    "loan_delinquency_buckets",
 ]:
     PAIRS[_name] = (getattr(reports, _name), getattr(reports, _name.upper() + "_SQL"))
 

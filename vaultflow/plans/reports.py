@@ -566,6 +566,47 @@ def missed_instalments_df(loans: DataFrame, payments: DataFrame, as_of: dt.date)
     )
 
 
+def loan_delinquency_buckets_df(loans: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per scheduled loan: its oldest missed instalment, days past due and delinquency bucket.
+
+    Loans are those with a schedule (positive amount and term, a rate, a
+    start date). Missed instalments are reduced per loan before they meet
+    the loans, so the join is one row per loan on each side.
+    """
+    missed = (
+        missed_instalments_df(loans, payments, as_of)
+        .groupBy("loan_id")
+        .agg(F.min("due_date").alias("oldest_missed_due"), F.count(F.lit(1)).alias("missed_count"))
+    )
+    scheduled = loans.where(
+        (F.col("loan_amount") > 0)
+        & (F.col("term_months") > 0)
+        & F.col("interest_rate").isNotNull()
+        & (F.col("interest_rate") >= 0)
+        & F.col("start_date").isNotNull()
+    ).select("loan_id")
+    dpd = F.datediff(F.lit(as_of), F.col("oldest_missed_due"))
+    bucket = (
+        F.when(dpd.isNull() | (dpd <= 0), "CURRENT")
+        .when(dpd <= 30, "1_30")
+        .when(dpd <= 60, "31_60")
+        .when(dpd <= 90, "61_90")
+        .otherwise("OVER_90")
+    )
+    return scheduled.join(missed, "loan_id", "left").select(
+        "loan_id",
+        "oldest_missed_due",
+        dpd.cast("int").alias("days_past_due"),
+        bucket.alias("bucket"),
+        F.coalesce(F.col("missed_count"), F.lit(0)).cast("bigint").alias("missed_count"),
+    )
+
+
+def loan_delinquency_buckets(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
+    """Each scheduled loan's days past due on its oldest missed instalment, in delinquency buckets."""
+    return loan_delinquency_buckets_df(*_cur(spark, raw_root, "loans", "loan_payments"), resolve_as_of(as_of))
+
+
 def missed_instalments(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
     """Scheduled loan instalments due by as_of that the recorded payments had not covered."""
     return missed_instalments_df(*_cur(spark, raw_root, "loans", "loan_payments"), resolve_as_of(as_of))
@@ -1279,3 +1320,17 @@ WHERE s.due <= current_date
 GROUP BY s.loan_id, s.k, s.due
 HAVING count(p.payment_date) < s.k
 """
+
+LOAN_DELINQUENCY_BUCKETS_SQL = with_current("loans") + f"""
+, m AS (SELECT loan_id, min(due_date) AS d, count(*) AS n FROM ({MISSED_INSTALMENTS_SQL}) GROUP BY 1),
+l AS (
+  SELECT loan_id FROM loans_c WHERE loan_amount > 0 AND term_months > 0 AND interest_rate >= 0
+    AND start_date IS NOT NULL
+),
+j AS (SELECT l.loan_id, m.d, m.n, CAST(current_date - m.d AS INTEGER) AS dpd FROM l LEFT JOIN m USING (loan_id))
+SELECT loan_id, d AS oldest_missed_due, dpd AS days_past_due,
+       CASE WHEN dpd IS NULL OR dpd <= 0 THEN 'CURRENT' WHEN dpd <= 30 THEN '1_30' WHEN dpd <= 60 THEN '31_60'
+            WHEN dpd <= 90 THEN '61_90' ELSE 'OVER_90' END AS bucket,
+       CAST(coalesce(n, 0) AS BIGINT) AS missed_count
+FROM j
+"""
