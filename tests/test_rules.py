@@ -182,3 +182,25 @@ def test_quarantine_with_a_hot_id(spark):
     assert len(accepted) == 1 and accepted[0].amount == Decimal("7.00")
     assert sum(r.rule == "bad_amount" for r in tagged) == 4
     assert sum(r.rule == "null_key" for r in tagged) == 1
+
+
+def test_delinquency_bucket_boundaries(spark):
+    from vaultflow.plans.reports import loan_delinquency_buckets_df
+
+    as_of = dt.date(2024, 7, 15)
+    expected = {0: "CURRENT", 30: "1_30", 31: "31_60", 60: "31_60", 61: "61_90", 90: "61_90", 91: "OVER_90"}
+    # made-up loans without payments: the first instalment, due one month after the start, is the
+    # oldest missed one; starts are chosen so it falls exactly `days` before as_of
+    loans = []
+    for i, days in enumerate(expected):
+        due = as_of - dt.timedelta(days=days)
+        start = due.replace(month=due.month - 1)
+        loans.append(dict(loan_id=i, loan_amount=Decimal("1200.00"), interest_rate=Decimal("0.00"),
+                          term_months=12, start_date=start, updated_at=dt.datetime(2024, 1, 1)))
+    loans.append(dict(loan_id=99, loan_amount=Decimal("1200.00"), interest_rate=Decimal("0.00"), term_months=12,
+                      start_date=dt.date(2024, 7, 1), updated_at=dt.datetime(2024, 1, 1)))
+    out = loan_delinquency_buckets_df(_rows(spark, "loans", loans), _rows(spark, "loan_payments", []), as_of)
+    got = {r.loan_id: (r.days_past_due, r.bucket) for r in out.collect()}
+    for i, (days, bucket) in enumerate(expected.items()):
+        assert got[i] == (days, bucket)
+    assert got[99] == (None, "CURRENT")
