@@ -47,3 +47,11 @@ def test_components_match_union_find(spark, links):
     memberships = spark.createDataFrame(links, "id long, key string")
     got = {r["id"]: r["component"] for r in connected_components(spark, entities, memberships).collect()}
     assert got == _union_find(ids, links)
+
+
+def test_long_chain_is_one_component(spark):
+    """300 entities, each sharing one key with the next, are one component."""
+    entities = spark.createDataFrame([(i,) for i in range(300)], "id long")
+    links = spark.createDataFrame([(i + d, f"k{i}") for i in range(299) for d in (0, 1)], "id long, key string")
+    got = connected_components(spark, entities, links).collect()
+    assert len(got) == 300 and {r["component"] for r in got} == {0}
