@@ -131,7 +131,9 @@ def _counts(found: Iterator[tuple[set[str], int]]) -> pd.DataFrame:
     for terms, toxic in found:
         counts[int(toxic)].update(terms)
     terms = list(counts[0] | counts[1])
-    return pd.DataFrame({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
+    # Without a type, an empty list of terms would become a column of numbers.
+    named = pd.DataFrame({"term": pd.Series(terms, dtype=object)})
+    return named.assign(clean=[counts[0][t] for t in terms], toxic=[counts[1][t] for t in terms])
 
 
 def _phrases(automaton: ahocorasick.Automaton, text: str) -> set[str]:
