@@ -127,3 +127,17 @@ def test_newest_batch_wins_in_silver(spark, tmp_path):
     out = silver_branches(spark, root, as_of="2024-03-01").collect()
     assert [r.branch_name for r in out] == ["Zeta Branch"]
     assert "batch_id" not in silver_branches(spark, root, as_of="2024-03-01").columns
+
+
+def test_overlapping_rebuilds_publish_whole_tables(spark, sf0001):
+    """Three rebuilds of one silver table and three summaries at once all see complete tables."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from vaultflow.plans.gold import gold_customer_summary
+    from vaultflow.plans.silver import silver_transactions
+
+    jobs = [silver_transactions, gold_customer_summary] * 3
+    alone = [silver_transactions(spark, sf0001).count(), gold_customer_summary(spark, sf0001).count()]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        counts = list(pool.map(lambda job: job(spark, sf0001).count(), jobs))
+    assert counts == alone * 3

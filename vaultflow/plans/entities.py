@@ -66,14 +66,9 @@ def customers_scd2(spark: SparkSession, raw_root: str, state_root: str | None =
     if high is None and up_to_date and spark.catalog.tableExists(name):
         return spark.table(name)
     if w is not None and up_to_date and spark.catalog.tableExists(name):
-        ids = F.broadcast(touched) if touched.count() <= inc.MAX_BROADCAST_IDS else touched
-        versions = customers_scd2_df(raw.join(ids, "customer_id", "left_semi"))
-        kept = spark.table(name).join(ids, "customer_id", "left_anti")
-        staging = f"{root}/staging-{run_id}"
-        kept.unionByName(versions.select(kept.columns)).write.mode("overwrite").parquet(staging)
-        overwrite_table(spark, spark.read.parquet(staging), name, CUSTOMERS_SCD2_SCHEMA)
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        versions = customers_scd2_df(raw.join(touched, "customer_id", "left_semi"))
+        kept = spark.table(name).join(touched, "customer_id", "left_anti")
+        overwrite_table(spark, kept.unionByName(versions.select(kept.columns)), name, CUSTOMERS_SCD2_SCHEMA)
     else:
         overwrite_table(spark, customers_scd2_df(raw), name, CUSTOMERS_SCD2_SCHEMA)
     if high is not None:

@@ -149,27 +149,15 @@ def merge_increment(
     return spark.table(name)
 
 
-# Ids of one run up to this many are broadcast to the table update; above it
-# the anti-join shuffles both sides.
-MAX_BROADCAST_IDS = 5_000_000
-
-
 def _apply_run(spark: SparkSession, table: str, state_root: str, run_id: str) -> None:
-    """Table minus the run's ids, plus the run's surviving rows, staged then swapped in."""
+    """Table minus the run's ids, plus the run's surviving rows, as a new version."""
     key = KEYS[table]
     schema = SILVER_SCHEMAS[table]
     name = f"silver.{table}"
     run = spark.read.parquet(f"{state_root}/changes").where(F.col("run_id") == run_id)
-    ids = run.select(key).distinct()
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    kept = spark.table(name).join(ids, key, "left_anti")
+    kept = spark.table(name).join(run.select(key).distinct(), key, "left_anti")
     updated = kept.unionByName(run.where(~F.col("deleted")).select([f.name for f in schema.fields]))
-    staging = f"{state_root}/staging-{run_id}"
-    updated.write.mode("overwrite").parquet(staging)
-    overwrite_table(spark, spark.read.parquet(staging), name, schema)
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
-    fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(fs_path, True)
+    overwrite_table(spark, updated, name, schema)
 
 
 def materialize(spark: SparkSession, table: str, state_root: str) -> DataFrame:

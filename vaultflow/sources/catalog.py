@@ -2,13 +2,20 @@
 
 Tables are created ``USING parquet`` with an explicit location under the
 database folder, so a new session re-attaches the files an earlier one wrote.
-Writes conform the frame to the declared schema by column name and then
-overwrite the table in one job.
+
+Replacing a table never touches the files that readers may be using: the new
+rows are conformed to the declared schema by column name and written to a new
+folder, a version, and only then does the table point to it. Runs that overlap
+each publish a complete version, and the last one stays. A query that started
+on an earlier version finishes on it; removing old versions is left to the
+storage's retention rules.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +42,17 @@ def ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def latest_version(spark: SparkSession, location: str) -> str | None:
+    """The newest complete version of the table with this base folder."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{location}.versions")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    paths = sorted((s.getPath().toString() for s in fs.listStatus(root)), reverse=True)
+    return next((p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))), None)
+
+
 def create_table(
     spark: SparkSession,
     name: str,
@@ -47,6 +65,7 @@ def create_table(
     if spark.catalog.tableExists(name):
         return
     location = f"{database_location(spark, database)}/{table}"
+    location = latest_version(spark, location) or location
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({ddl_columns(schema)}) "
@@ -86,9 +105,13 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType) -> None:
-    """Replace the whole table with ``df`` (conformed to ``schema``) in one write."""
+    """Publish ``df`` (conformed to ``schema``) as the table's new version; ``df`` may read the table itself."""
     create_table(spark, name, schema)
-    conform(df, schema).write.insertInto(name, overwrite=True)
+    database, table = name.split(".", 1)
+    # Names sort by time, so that a new session finds the newest version.
+    version = f"{database_location(spark, database)}/{table}.versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    conform(df, schema).write.parquet(version)
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
     spark.catalog.refreshTable(name)
 
 
