@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultflow.llm.words import U64, large_text
+from vaultflow.llm.words import U64
 from vaultflow.operators.graph import component_labels
 from vaultflow.session import work_dir
 
