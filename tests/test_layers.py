@@ -57,6 +57,18 @@ def test_resume_replaces_a_partial_batch(spark, sf001, tmp_path):
     assert per_batch == {"A": result["branches"], "B": result["branches"]}
 
 
+def test_any_batch_id_and_an_empty_source_replace_a_batch(spark, sf001, tmp_path):
+    """A batch id with characters that folder names escape works, and an empty source leaves an empty batch."""
+    root, empty, batch = str(tmp_path / "lake"), str(tmp_path / "empty"), "2024-01-31 10:30 [a=b]"
+    branches = spark.read.parquet(os.path.join(sf001, "branches.parquet"))
+    branches.limit(0).write.parquet(f"{empty}/branches.parquet")
+    for source, rows in ((sf001, branches.count()), (empty, 0)):
+        result = layers.ingest_all_resume(spark, source, batch, root, tables=("branches",)).collect()
+        assert [tuple(r) for r in result] == [("branches", batch, rows)]
+        held = spark.read.schema(branches.schema.add("batch_id", "string")).parquet(f"{root}/bronze/branches")
+        assert held.where(F.col("batch_id") == batch).count() == held.count() == rows
+
+
 def test_refresh_silver_all_isolates_failures(spark, sf001, tmp_path):
     root = str(tmp_path / "lake")
     layers.ingest_all(spark, sf001, root, tables=("branches", "employees"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from vaultflow.session import resolve_as_of, resolve_run_ts, work_dir
 from vaultflow.sources.raw import (
     JdbcSource,
     ParquetSource,
-    parquet_layer_path,
+    append_parquet,
     read_parquet_layer,
     write_parquet_batch,
 )
@@ -42,34 +41,6 @@ def _raw_root(spark: SparkSession, raw_root: str | None) -> str:
     return raw_root if raw_root is not None else work_dir(spark, "raw")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _append_staged(spark: SparkSession, df: DataFrame, staging: str, target: str) -> int:
-    """Write ``df`` to a private staging folder, count it, then move its files into ``target``.
-
-    Readers of ``target`` never see a half-written copy: the files appear only
-    once the whole table is written. The staging folder is this call's own and
-    is removed afterwards.
-    """
-    df.write.mode("overwrite").parquet(staging)
-    rows = spark.read.parquet(staging).count()
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, target)
-    fs.mkdirs(dst)
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, name))
-    fs.delete(src, True)
-    return rows
-
-
 def ingest_table(
     spark: SparkSession,
     source: Source,
@@ -89,9 +60,7 @@ def ingest_table(
 
 
 def _copy_table(spark: SparkSession, source, table: str, root: str) -> int:
-    df = source.read_table(spark, table)
-    staging = f"{root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-    return _append_staged(spark, df, staging, parquet_layer_path(root, table))
+    return append_parquet(source.read_table(spark, table), root, table)
 
 
 def _run_per_table(
@@ -139,8 +108,7 @@ def ingest_all_resume(
     src = _source(source)
 
     def copy(table: str) -> int:
-        write_parquet_batch(src.read_table(spark, table), root, table, batch_id)
-        return spark.read.parquet(f"{parquet_layer_path(root, table)}/batch_id={batch_id}").count()
+        return write_parquet_batch(src.read_table(spark, table), root, table, batch_id)
 
     results = _run_per_table(spark, tables, copy, parallelism)
     schema = T.StructType(

@@ -8,14 +8,18 @@ gains files; silver jobs read every file in it.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vaultflow.schemas import RAW_SCHEMAS
 from vaultflow.session import path_exists
 
 RAW_LAYER = "bronze"
+# Characters that Spark writes as %XX in the names of partition folders.
+ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def parquet_layer_path(root: str, table: str, layer: str = RAW_LAYER) -> str:
@@ -126,30 +130,31 @@ def conform_raw(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def append_parquet(df: DataFrame, root: str, table: str, layer: str = RAW_LAYER) -> str:
-    """Append rows unchanged under ``{root}/{layer}/{table}``; a rerun adds another copy."""
-    path = parquet_layer_path(root, table, layer)
-    df.write.mode("append").parquet(path)
-    return path
+def _write_counted(df: DataFrame, path: str, mode: str) -> int:
+    """Write ``df`` and return its number of rows, counted while they are written.
+
+    Spark shows the files of a write only once all of them are complete.
+    """
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return written.get["rows"]
+
+
+def append_parquet(df: DataFrame, root: str, table: str, layer: str = RAW_LAYER) -> int:
+    """Append rows unchanged under ``{root}/{layer}/{table}``; a rerun adds another copy. Returns their number."""
+    return _write_counted(df, parquet_layer_path(root, table, layer), "append")
 
 
 def write_parquet_batch(
     df: DataFrame, root: str, table: str, batch_id: str, layer: str = RAW_LAYER
-) -> str:
-    """Write one batch of a table as ``{root}/{layer}/{table}/batch_id={B}``.
+) -> int:
+    """Write one batch of a table as ``{root}/{layer}/{table}/batch_id={B}``; returns its number of rows.
 
-    Dynamic partition overwrite replaces exactly that batch folder, so a batch
-    that stopped half-way is rewritten whole and no batch is ever held twice;
-    other batches are untouched.
+    Exactly that folder is replaced, also by an empty table, so a batch that
+    stopped half-way is rewritten whole and no batch is ever held twice; other
+    batches are untouched.
     """
-    from pyspark.sql import functions as F
-
-    path = parquet_layer_path(root, table, layer)
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-    return path
+    if not batch_id:
+        raise ValueError("a batch needs a non-empty id")
+    folder = ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", batch_id)
+    return _write_counted(df, f"{parquet_layer_path(root, table, layer)}/batch_id={folder}", "overwrite")
