@@ -204,3 +204,24 @@ def test_delinquency_bucket_boundaries(spark):
     for i, (days, bucket) in enumerate(expected.items()):
         assert got[i] == (days, bucket)
     assert got[99] == (None, "CURRENT")
+
+
+def test_delinquency_of_loans_that_paid(spark):
+    from vaultflow.plans.reports import loan_delinquency_buckets_df
+
+    # made-up loans started on 2024-01-31: five instalments are due by 2024-07-15, on month ends
+    terms = dict(loan_amount=Decimal("1200.00"), interest_rate=Decimal("5.00"), term_months=12,
+                 start_date=dt.date(2024, 1, 31), updated_at=dt.datetime(2024, 1, 1))
+    loans = [dict(terms, loan_id=1), dict(terms, loan_id=2), dict(terms, loan_id=3, status=" closed"), dict(terms, loan_id=4)]
+    late = dt.date(2024, 7, 10)
+    paid = [(1, late)] * 5 + [(2, late)] * 3 + [(4, late)] * 4 + [(4, dt.date(2024, 7, 16))]
+    payments = [dict(payment_id=i, loan_id=loan, payment_date=day) for i, (loan, day) in enumerate(paid)]
+    out = loan_delinquency_buckets_df(
+        _rows(spark, "loans", loans), _rows(spark, "loan_payments", payments), dt.date(2024, 7, 15)
+    )
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, None, None, "CURRENT", 0),
+        (2, dt.date(2024, 5, 31), 45, "31_60", 2),
+        (3, None, None, "CLOSED", 0),
+        (4, dt.date(2024, 6, 30), 15, "1_30", 1),
+    ]

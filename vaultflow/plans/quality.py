@@ -158,8 +158,10 @@ def raw_profile(spark: SparkSession, raw_root: str, parallelism: int = 4) -> Dat
     from concurrent.futures import ThreadPoolExecutor
 
     def one(table: str) -> list[tuple]:
-        profile = raw_profile_df({table: read_raw_table(spark, raw_root, table)})
-        return [tuple(r) for r in profile.collect()]
+        rows = read_raw_table(spark, raw_root, table)
+        found = {r["column_name"]: tuple(r) for r in raw_profile_df({table: rows}).collect()}
+        # The columns of an empty table have no values to count.
+        return [found.get(c, (table, c, 0, 0, 0)) for c in rows.columns]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, TABLES))
@@ -199,6 +201,12 @@ def referential_orphans_df(frames: dict[str, DataFrame]) -> DataFrame:
             for child, columns in by_child.items()
         ]
     )
+    # A reference that stands for no row gives every foreign key its line, also when its table is empty.
+    spark = refs.sparkSession
+    none = [(child, column, parent, None, 0) for child, column, parent in FOREIGN_KEYS]
+    refs = refs.union(
+        spark.createDataFrame(none, "child_table string, child_column string, parent_table string, ref long, n long")
+    )
     parents = sorted({parent for _, _, parent in FOREIGN_KEYS})
     ids = _union_all(
         [
@@ -304,7 +312,7 @@ def dq_rejection_report(
             read_raw_table(spark, raw_root, table).agg(
                 F.lit(table).alias("table_name"),
                 F.count(F.lit(1)).alias("rows_in"),
-                (F.countDistinct(key) + F.max(F.col(key).isNull().cast("int"))).alias("distinct_keys"),
+                (F.countDistinct(key) + F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))).alias("distinct_keys"),
             )
         )
     counts = _union_all(parts)
@@ -389,7 +397,7 @@ def _rejection_sql(table: str) -> str:
         f"SELECT '{table}' AS table_name, CAST(r.rows_in AS BIGINT) AS rows_in, "
         f"CAST(r.keys AS BIGINT) AS distinct_keys, CAST(s.n AS BIGINT) AS rows_out, "
         f"CAST(r.keys - s.n AS BIGINT) AS rows_rejected FROM "
-        f"(SELECT count(*) AS rows_in, count(DISTINCT {key}) + max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END) AS keys "
+        f"(SELECT count(*) AS rows_in, count(DISTINCT {key}) + coalesce(max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END), 0) AS keys "
         f"FROM {table}) r, (SELECT count(*) AS n FROM ({silver_sql})) s"
     )
 

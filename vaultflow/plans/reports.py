@@ -401,11 +401,15 @@ def branch_txn_volume_rollup_df(
     located = per_branch.join(
         branches.select("branch_id", norm("state").alias("state")), "branch_id"
     )
-    rolled = located.rollup("state", "branch_id").agg(
+    # A row that stands for no posting, so that the grand total exists also when nothing matches.
+    nothing = branches.sparkSession.range(1).select(
+        *(F.lit(None).cast(located.schema[c].dataType).alias(c) for c in ("branch_id", "s", "state")), F.lit(0).alias("n")
+    )
+    rolled = located.unionByName(nothing).rollup("state", "branch_id").agg(
         F.sum("n").cast("bigint").alias("txn_count"),
         F.sum("s").cast(SUM28).alias("total_amount"),
         F.grouping_id().alias("gid"),
-    )
+    ).where("gid = 3 OR txn_count > 0")
     level = F.when(F.col("gid") == 0, "branch").when(F.col("gid") == 1, "state").otherwise("all")
     return rolled.select(level.alias("level"), "state", "branch_id", "txn_count", "total_amount")
 
@@ -567,16 +571,20 @@ def missed_instalments_df(loans: DataFrame, payments: DataFrame, as_of: dt.date)
 
 
 def loan_delinquency_buckets_df(loans: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per scheduled loan: its oldest missed instalment, days past due and delinquency bucket.
-
-    Loans are those with a schedule (positive amount and term, a rate, a
-    start date). Missed instalments are reduced per loan before they meet
-    the loans, so the join is one row per loan on each side.
+    """Per scheduled loan: its oldest instalment still unpaid on ``as_of``, days past due and bucket.
+
+    Each recorded payment up to ``as_of`` settles the oldest open instalment, so
+    a loan that paid late but caught up is CURRENT, and with p payments the
+    oldest unpaid instalment is number p + 1. Its due date and the number of
+    instalments due follow from the loan's start date, without listing the
+    schedule. Closed loans owe nothing and have a bucket of their own. Loans
+    without a schedule (positive amount and term, a rate, a start date) are
+    left out.
     """
-    missed = (
-        missed_instalments_df(loans, payments, as_of)
+    paid = (
+        payments.where(F.col("loan_id").isNotNull() & (F.col("payment_date") <= F.lit(as_of)))
         .groupBy("loan_id")
-        .agg(F.min("due_date").alias("oldest_missed_due"), F.count(F.lit(1)).alias("missed_count"))
+        .agg(F.count(F.lit(1)).alias("paid"))
     )
     scheduled = loans.where(
         (F.col("loan_amount") > 0)
@@ -584,26 +592,32 @@ def loan_delinquency_buckets_df(loans: DataFrame, payments: DataFrame, as_of: dt
         & F.col("interest_rate").isNotNull()
         & (F.col("interest_rate") >= 0)
         & F.col("start_date").isNotNull()
-    ).select("loan_id")
-    dpd = F.datediff(F.lit(as_of), F.col("oldest_missed_due"))
+    ).select("loan_id", "start_date", "term_months", F.coalesce(norm("status") == "CLOSED", F.lit(False)).alias("closed"))
+    start = F.col("start_date")
+    months = 12 * (F.lit(as_of.year) - F.year(start)) + F.lit(as_of.month) - F.month(start)
+    elapsed = months - (F.add_months(start, months) > F.lit(as_of)).cast("int")
+    due = F.greatest(F.least(elapsed, F.col("term_months")), F.lit(0))
+    unpaid = F.greatest(due - F.coalesce(F.col("paid"), F.lit(0)), F.lit(0))
+    oldest = F.when(F.col("unpaid_count") > 0, F.add_months(start, F.coalesce(F.col("paid"), F.lit(0)).cast("int") + 1))
+    dpd = F.datediff(F.lit(as_of), F.col("oldest_unpaid_due"))
     bucket = (
-        F.when(dpd.isNull() | (dpd <= 0), "CURRENT")
+        F.when(F.col("closed"), "CLOSED")
+        .when(dpd.isNull() | (dpd <= 0), "CURRENT")
         .when(dpd <= 30, "1_30")
         .when(dpd <= 60, "31_60")
         .when(dpd <= 90, "61_90")
         .otherwise("OVER_90")
     )
-    return scheduled.join(missed, "loan_id", "left").select(
-        "loan_id",
-        "oldest_missed_due",
-        dpd.cast("int").alias("days_past_due"),
-        bucket.alias("bucket"),
-        F.coalesce(F.col("missed_count"), F.lit(0)).cast("bigint").alias("missed_count"),
+    return (
+        scheduled.join(paid, "loan_id", "left")
+        .withColumn("unpaid_count", F.when(F.col("closed"), F.lit(0)).otherwise(unpaid).cast("bigint"))
+        .withColumn("oldest_unpaid_due", oldest)
+        .select("loan_id", "oldest_unpaid_due", dpd.cast("int").alias("days_past_due"), bucket.alias("bucket"), "unpaid_count")
     )
 
 
 def loan_delinquency_buckets(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
-    """Each scheduled loan's days past due on its oldest missed instalment, in delinquency buckets."""
+    """Each scheduled loan's days past due on its oldest unpaid instalment, in delinquency buckets."""
     return loan_delinquency_buckets_df(*_cur(spark, raw_root, "loans", "loan_payments"), resolve_as_of(as_of))
 
 
@@ -1321,16 +1335,22 @@ GROUP BY s.loan_id, s.k, s.due
 HAVING count(p.payment_date) < s.k
 """
 
-LOAN_DELINQUENCY_BUCKETS_SQL = with_current("loans") + f"""
-, m AS (SELECT loan_id, min(due_date) AS d, count(*) AS n FROM ({MISSED_INSTALMENTS_SQL}) GROUP BY 1),
-l AS (
-  SELECT loan_id FROM loans_c WHERE loan_amount > 0 AND term_months > 0 AND interest_rate >= 0
-    AND start_date IS NOT NULL
+LOAN_DELINQUENCY_BUCKETS_SQL = with_current("loans", "loan_payments") + f"""
+, l AS (
+  SELECT loan_id, start_date, term_months, coalesce({norm_sql("status")} = 'CLOSED', FALSE) AS closed FROM loans_c
+  WHERE loan_amount > 0 AND term_months > 0 AND interest_rate >= 0 AND start_date IS NOT NULL
+),
+p AS (SELECT loan_id, count(*) AS paid FROM loan_payments_c WHERE payment_date <= current_date GROUP BY 1),
+s AS (
+  SELECT l.loan_id, CAST(l.start_date + to_months(k.k) AS DATE) AS due
+  FROM l LEFT JOIN p USING (loan_id), range(1, l.term_months + 1) AS k(k)
+  WHERE NOT l.closed AND k.k > coalesce(p.paid, 0)
 ),
-j AS (SELECT l.loan_id, m.d, m.n, CAST(current_date - m.d AS INTEGER) AS dpd FROM l LEFT JOIN m USING (loan_id))
-SELECT loan_id, d AS oldest_missed_due, dpd AS days_past_due,
-       CASE WHEN dpd IS NULL OR dpd <= 0 THEN 'CURRENT' WHEN dpd <= 30 THEN '1_30' WHEN dpd <= 60 THEN '31_60'
-            WHEN dpd <= 90 THEN '61_90' ELSE 'OVER_90' END AS bucket,
-       CAST(coalesce(n, 0) AS BIGINT) AS missed_count
+m AS (SELECT loan_id, min(due) AS d, count(*) AS n FROM s WHERE due <= current_date GROUP BY 1),
+j AS (SELECT l.loan_id, l.closed, m.d, m.n, CAST(current_date - m.d AS INTEGER) AS dpd FROM l LEFT JOIN m USING (loan_id))
+SELECT loan_id, d AS oldest_unpaid_due, dpd AS days_past_due,
+       CASE WHEN closed THEN 'CLOSED' WHEN dpd IS NULL OR dpd <= 0 THEN 'CURRENT' WHEN dpd <= 30 THEN '1_30'
+            WHEN dpd <= 60 THEN '31_60' WHEN dpd <= 90 THEN '61_90' ELSE 'OVER_90' END AS bucket,
+       CAST(coalesce(n, 0) AS BIGINT) AS unpaid_count
 FROM j
 """
