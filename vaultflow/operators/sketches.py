@@ -4,74 +4,27 @@
   per partition, so the result costs one small shuffle whatever the volume.
 * Quantiles use Greenwald-Khanna summaries (``percentile_approx``); with
   accuracy A the rank error is at most n/A and the answer is a real value.
-* Heavy hitters are found in one pass without a full group-by: every
-  partition reports only its locally frequent values with their counts (at
-  most 1/error of them), which bounds the count error by error * N.
+* Heavy hitters come from exact counts per value, which combine before the
+  shuffle, so a value that a third of all rows have costs one row per task.
 * Stratified samples draw each row independently with a keyed hash of its id,
   so the same seed gives the same sample on any partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultflow.session import checkpoint_root
-
-def _local_frequent(column: str, fraction: float):
-    """Per partition: values holding at least ``fraction`` of its rows, their counts, and its size."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        total = 0
-        for batch in batches:
-            vc = batch[column].value_counts()
-            total += len(batch)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
-            return
-        frequent = counts[counts >= fraction * total]
-        yield pd.DataFrame(
-            {
-                "value": list(frequent.index.astype("int64")) + [0],
-                "n": list(frequent.astype("int64")) + [total],
-                "is_total": [False] * len(frequent) + [True],
-            }
-        )
-
-    return run
+from vaultflow.session import checkpoint_root, work_dir
 
 
-def heavy_hitters(
-    df: DataFrame, column: str, threshold: float = 0.01, error: float = 0.001
-) -> DataFrame:
-    """Values holding ``threshold`` or more of the non-NULL rows, in one pass, with counts within ``error``.
-
-    Every partition reports the values holding at least ``error`` of its own
-    rows with their local counts, plus its row count; nothing else leaves the
-    partition. A value's reported count misses at most ``error`` of each
-    partition it was not reported in, so it undercounts by less than
-    ``error * N`` in total. Values whose reported count reaches
-    ``(threshold - error) * N`` are returned: all values at or above
-    ``threshold`` and none below ``threshold - error``. Returns
-    (value, approx_count, approx_share).
-    """
+def heavy_hitters(df: DataFrame, column: str, threshold: float = 0.01) -> DataFrame:
+    """Values holding ``threshold`` or more of the non-NULL rows: (value, approx_count, approx_share)."""
     checkpoint_root(df.sparkSession)
-    values = df.select(column).where(F.col(column).isNotNull())
-    reported = (
-        values.mapInPandas(_local_frequent(column, error), schema="value long, n long, is_total boolean")
-        .groupBy("is_total", "value")
-        .agg(F.sum("n").alias("n"))
-        .checkpoint(eager=True)
-    )
-    total = reported.where(F.col("is_total")).agg(F.sum("n").alias("t")).first()["t"] or 0
-    return reported.where(~F.col("is_total") & (F.col("n") >= F.lit((threshold - error) * total))).select(
-        F.col("value").alias(column),
-        F.col("n").cast("bigint").alias("approx_count"),
-        (F.col("n") / F.lit(float(max(total, 1)))).alias("approx_share"),
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= F.lit(threshold * total)).select(
+        column, F.col("n").alias("approx_count"), (F.col("n") / F.lit(float(max(total, 1)))).alias("approx_share")
     )
 
 
@@ -82,27 +35,17 @@ def uniform_hash(id_col: Column | str, seed: int) -> Column:
     return (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))).cast("double") / F.lit(float(2**63))
 
 
-def stratified_sample(
-    df: DataFrame,
-    id_col: str,
-    stratum: Column,
-    per_stratum: int,
-    seed: int,
-    hot_source: DataFrame | None = None,
-) -> DataFrame:
+def stratified_sample(df: DataFrame, id_col: str, stratum: Column, per_stratum: int, seed: int) -> DataFrame:
     """Keep each row with probability min(1, per_stratum / size of its stratum).
 
-    Strata are few and large, so the stratum sizes meet the rows through a
-    salted join: every stratum holding 0.1% or more of the rows is spread
-    over many tasks (found from a sample of ``hot_source``, by default ``df``).
-    The join key marks NULL apart from every string value.
+    The stratum sizes are written out first. Spark then knows how small they
+    are and sends them to the rows, which stay where they are. The join key
+    marks NULL apart from every string value.
     """
-    from vaultflow.operators.joins import salted_join, sampled_hot_keys
-
     key = F.when(stratum.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), stratum))
     tagged = df.withColumn("stratum", stratum).withColumn("__stratum_key", key)
-    sizes = tagged.groupBy("__stratum_key").agg(F.count(F.lit(1)).alias("__size"))
-    hot = sampled_hot_keys(hot_source if hot_source is not None else df, key, 0.001, name="__stratum_key")
-    joined = salted_join(tagged, sizes, "__stratum_key", hot, spread_by=id_col)
+    folder = work_dir(df.sparkSession, "strata")
+    tagged.groupBy("__stratum_key").agg(F.count(F.lit(1)).alias("__size")).write.parquet(folder)
+    joined = tagged.join(df.sparkSession.read.parquet(folder), "__stratum_key")
     rate = F.least(F.lit(1.0), F.lit(float(per_stratum)) / F.col("__size"))
     return joined.where(uniform_hash(id_col, seed) < rate).drop("__size", "__stratum_key")

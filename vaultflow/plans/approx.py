@@ -60,20 +60,14 @@ def approx_amount_quantiles_by_type(spark: SparkSession, raw_root: str) -> DataF
     return approx_amount_quantiles_by_type_df(read_current(spark, raw_root, "transactions"))
 
 
-def approx_heavy_accounts(
-    spark: SparkSession, raw_root: str, threshold: float = 0.01, error: float = 0.001
-) -> DataFrame:
-    """Accounts that each carry at least ``threshold`` of all current transactions, counts within ``error``."""
-    txns = read_current(spark, raw_root, "transactions")
-    return heavy_hitters(txns, "account_id", threshold, error)
+def approx_heavy_accounts(spark: SparkSession, raw_root: str, threshold: float = 0.01) -> DataFrame:
+    """Accounts that each carry at least ``threshold`` of all current transactions."""
+    return heavy_hitters(read_current(spark, raw_root, "transactions"), "account_id", threshold)
 
 
 def sample_transactions_by_type(
     spark: SparkSession, raw_root: str, seed: int = 42, per_stratum: int = 1000
 ) -> DataFrame:
     """A stratified sample of current transactions, about ``per_stratum`` per posting type."""
-    from vaultflow.sources.raw import read_raw_table
-
     txns = read_current(spark, raw_root, "transactions")
-    raw = txns if raw_root.startswith("catalog:") else read_raw_table(spark, raw_root, "transactions")
-    return stratified_sample(txns, "transaction_id", norm("txn_type"), per_stratum, seed, hot_source=raw)
+    return stratified_sample(txns, "transaction_id", norm("txn_type"), per_stratum, seed)

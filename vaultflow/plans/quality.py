@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from vaultflow.operators.dedup import keep_one_per_key
 from vaultflow.plans import silver as silver_plans
 from vaultflow.schemas import FOREIGN_KEYS, KEYS, RAW_SCHEMAS, TABLES
-from vaultflow.session import resolve_as_of, resolve_run_ts
+from vaultflow.session import resolve_as_of, resolve_run_ts, work_dir
 from vaultflow.sources.catalog import overwrite_table, write_silver_table
 from vaultflow.sources.raw import read_raw_table
 
@@ -37,14 +37,17 @@ def quarantine_transactions_df(raw: DataFrame) -> DataFrame:
     newest row of its id; of exact copies only one is chosen), 'bad_amount'
     (amount NULL or negative).
 
-    Each row gets a row identity from the scan. The chosen row of every id
+    Rows are numbered once, in a written copy, so that every later reader sees
+    the same number for the same row. The chosen row of every id
     comes from the map-side-limited de-duplication (its ties, exact copies
     included, broken by that identity), and every row is then tagged by a
     join on the identity, which spreads evenly: an id held by a third of all
     rows never gathers in one task.
     """
     rid = "__vf_row"
-    with_id = raw.withColumn(rid, F.monotonically_increasing_id())
+    folder = work_dir(raw.sparkSession, "numbered-rows")
+    raw.withColumn(rid, F.monotonically_increasing_id()).write.parquet(folder)
+    with_id = raw.sparkSession.read.parquet(folder)
     keyed = with_id.where(F.col("transaction_id").isNotNull())
     chosen = keep_one_per_key(keyed, ["transaction_id"], [F.col("updated_at").desc_nulls_last()]).select(
         rid, F.lit(True).alias("__chosen")
@@ -58,7 +61,7 @@ def quarantine_transactions_df(raw: DataFrame) -> DataFrame:
         )
         .drop(rid, "__chosen")
     )
-    unkeyed = raw.where(F.col("transaction_id").isNull()).withColumn("rule", F.lit("null_key"))
+    unkeyed = with_id.where(F.col("transaction_id").isNull()).drop(rid).withColumn("rule", F.lit("null_key"))
     return tagged.unionByName(unkeyed)
 
 
@@ -75,8 +78,6 @@ def quarantine_transactions(
     quarantined rows keep their raw values and carry their rule. Both outputs
     are replaced on every run. Returns every raw row with its rule.
     """
-    from vaultflow.session import work_dir
-
     day = resolve_as_of(as_of)
     ts = resolve_run_ts(run_ts, day)
     # Tag once, into the shared work folder; both outputs and the returned
@@ -277,8 +278,6 @@ def duplicate_key_report(spark: SparkSession, raw_root: str, parallelism: int =
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from vaultflow.session import work_dir
-
     out = work_dir(spark, "duplicate-keys")
 
     def one(table: str) -> None:

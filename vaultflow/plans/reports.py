@@ -268,15 +268,13 @@ def channel_mix_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
 def transaction_amount_outliers_df(
     transactions: DataFrame,
     min_rows: int = 10,
-    hot_fraction: float = 0.001,
-    salts: int = 64,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Postings above their account's mean plus three population standard deviations.
 
     Statistics are a partial aggregation per account. Joining them back is at
-    posting grain, so accounts holding at least ``hot_fraction`` of all postings
-    (at most 1/hot_fraction of them) are spread over ``salts`` tasks.
+    posting grain, so accounts with more postings than a task should get
+    (``hot``, by default found from the statistics) are spread over several.
     """
     base = transactions.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull())
     stats = base.groupBy("account_id").agg(
@@ -285,9 +283,9 @@ def transaction_amount_outliers_df(
         F.stddev_pop(F.col("amount").cast("double")).alias("account_stddev"),
     )
     if hot is None:
-        hot = hot_keys(stats, "account_id", "n", hot_fraction)
+        hot = hot_keys(stats, "account_id", "n")
     wide = stats.where(F.col("n") >= min_rows).drop("n")
-    joined = salted_join(base, wide, "account_id", hot, spread_by="transaction_id", salts=salts)
+    joined = salted_join(base, wide, "account_id", hot, spread_by="transaction_id")
     return joined.where(
         F.col("amount").cast("double") > F.col("account_mean") + 3 * F.col("account_stddev")
     ).select("transaction_id", "account_id", "amount", "account_mean", "account_stddev")
@@ -296,7 +294,7 @@ def transaction_amount_outliers_df(
 def transaction_amount_outliers(spark: SparkSession, raw_root: str) -> DataFrame:
     """Transactions far above (mean + 3 standard deviations) their own account's amounts."""
     (t,) = _cur(spark, raw_root, "transactions")
-    hot = sampled_hot_keys(_raw_or_snapshot(spark, raw_root, "transactions"), "account_id", 0.001, name="account_id")
+    hot = sampled_hot_keys(_raw_or_snapshot(spark, raw_root, "transactions"), "account_id", "account_id")
     return transaction_amount_outliers_df(t, hot=hot)
 
 

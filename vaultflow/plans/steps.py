@@ -174,7 +174,7 @@ def join_customer_accounts(spark: SparkSession, raw_root: str) -> DataFrame:
     """
     c = _silver(spark, raw_root, "customers").select("customer_id", "name")
     a = _silver(spark, raw_root, "accounts").select("customer_id", "account_id", "status")
-    hot = sampled_hot_keys(_raw(spark, raw_root, "accounts"), "customer_id", 0.001, name="customer_id")
+    hot = sampled_hot_keys(_raw(spark, raw_root, "accounts"), "customer_id", "customer_id")
     matched = salted_join(a.where(F.col("customer_id").isNotNull()), c, "customer_id", hot, "account_id")
     holders = a.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)))
     lonely = (
@@ -197,7 +197,7 @@ def join_account_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
     t = _silver(spark, raw_root, "transactions").select(
         "account_id", "transaction_id", "txn_date", "txn_type", "amount"
     )
-    hot = sampled_hot_keys(_raw(spark, raw_root, "transactions"), "account_id", 0.001, name="account_id")
+    hot = sampled_hot_keys(_raw(spark, raw_root, "transactions"), "account_id", "account_id")
     matched = salted_join(t, ca.where(F.col("account_id").isNotNull()), "account_id", hot, "transaction_id")
     posting_accounts = t.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)))
     idle = ca.join(posting_accounts.select("account_id"), "account_id", "left_anti")
