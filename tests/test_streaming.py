@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pyarrow.parquet as pq
 
 from tests.oracle import assert_same, duck
@@ -93,3 +94,43 @@ def test_replayed_micro_batch_counts_once(spark, sf001, tmp_path):
             os.remove(path)
     daily = jobs.stream_card_daily_spend(spark, feed, state_dir=state, max_files_per_trigger=1)
     assert_same(daily, duck(sf001), jobs.STREAM_CARD_DAILY_SPEND_SQL)
+
+
+def test_running_streams_keep_their_tables_current(spark, sf001, tmp_path):
+    """Every table is right between micro-batches and after a restart."""
+    feeds = {
+        "card_transactions": {
+            "card_transactions": jobs.silver_purchases,
+            "card_daily_spend": jobs.daily_spend,
+            "card_velocity_alerts": jobs.velocity_alerts,
+        },
+        "transactions": {"account_net_flow": jobs.net_flow},
+        "support_tickets": {"support_tickets_current": jobs.current_tickets},
+    }
+    specified = {
+        "card_transactions": SILVER_STREAM_SQL,
+        "card_daily_spend": jobs.STREAM_CARD_DAILY_SPEND_SQL,
+        "card_velocity_alerts": jobs.STREAM_CARD_VELOCITY_ALERTS_SQL,
+        "account_net_flow": jobs.STREAM_ACCOUNT_NET_FLOW_SQL,
+        "support_tickets_current": jobs.STREAM_TICKET_LATEST_STATUS_SQL,
+    }
+    for table, outputs in feeds.items():
+        feed, state = str(tmp_path / table / "feed"), str(tmp_path / table / "state")
+        staged = _split_feed(sf001, table, feed, 3)
+
+        def start():
+            return jobs.start_stream(spark, feed, table, state, newest=table == "support_tickets", outputs=outputs)
+
+        _deliver(staged[:1], feed, table)
+        query = start()
+        for arrived in (1, 2, 3):
+            if arrived == 3:
+                query.stop()
+                query = start()
+            _deliver(staged[arrived - 1 : arrived] if arrived > 1 else [], feed, table)
+            query.processAllAvailable()
+            con = duckdb.connect(config={"TimeZone": "UTC"})
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{feed}/{table}/*.parquet')")
+            for name in outputs:
+                assert_same(spark.table(f"silver.{name}").drop("silver_ingestion_time"), con, specified[name])
+        query.stop()

@@ -21,7 +21,7 @@ rather than the executor heap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,9 +86,13 @@ def run_first_arrival(
     checkpoint: str,
     newest: bool = False,
     available_now: bool = True,
+    after_batch: Callable[[], None] | None = None,
+    every: str | None = None,
 ):
     """Start (and with ``available_now`` drain) the per-id minimum stream into ``changelog``.
 
+    ``after_batch`` runs once a micro-batch is logged and before it is committed;
+    ``every`` is the trigger interval of a running query.
     Returns the finished query, or the running query when ``available_now`` is False.
     """
     order, _ = ordering_struct(stream, key, newest)
@@ -103,6 +107,8 @@ def run_first_arrival(
             .partitionBy("batch_id")
             .parquet(changelog)
         )
+        if after_batch:
+            after_batch()
 
     writer = (
         best.writeStream.outputMode("update")
@@ -113,7 +119,7 @@ def run_first_arrival(
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
-    return writer.start()
+    return (writer.trigger(processingTime=every) if every else writer).start()
 
 
 def current_rows(

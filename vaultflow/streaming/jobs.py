@@ -1,13 +1,15 @@
-"""Streaming jobs over the raw change feed.
+"""Streaming jobs over the raw change feed, and the tables that they maintain.
 
-Each job drains the feed (``availableNow``), publishes the table it maintains
-into the catalog (``silver.card_transactions_stream``,
-``silver.card_daily_spend``, ``silver.card_velocity_alerts``,
-``silver.account_net_flow``, ``silver.support_tickets_current``) and returns
-it; ``start_stream`` keeps a feed running instead. State (checkpoint and
-changelog) lives under ``state_dir``; restarting with the same folder resumes
-where the last committed micro-batch ended. Without ``state_dir`` a fresh
-folder under the shared checkpoint root is used.
+A stream keeps an exact change log of the row that counts per id (the first to
+arrive, or the newest). Tables such as ``silver.card_daily_spend`` are functions of
+those rows. Each job below drains what has arrived, publishes its table and
+returns it. ``start_stream`` keeps a feed running and publishes its tables anew
+after every micro-batch, so one feed can serve several tables. Readers always see
+a complete version.
+
+State (checkpoint and change log) lives under ``state_dir``; restarting with the
+same folder resumes where the last committed micro-batch ended. Without
+``state_dir`` a fresh folder under the shared checkpoint root is used.
 
 Derived tables (daily spend, velocity windows, account totals) are
 aggregations over the exact per-id rows, reduced per (card, day) or per
@@ -18,14 +20,16 @@ payroll account lands in one oversized group.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vaultflow.functions.categories import CREDIT_TYPES, DEBIT_TYPES
 from vaultflow.functions.text import norm
 from vaultflow.plans.current import CURRENT_ROWS_SQL, FIRST_ROWS_SQL
-from vaultflow.schemas import MONEY_SUM, RAW_SCHEMAS, SILVER_AUDIT
+from vaultflow.schemas import KEYS, MONEY_SUM, RAW_SCHEMAS, SILVER_AUDIT
 from vaultflow.session import resolve_as_of
 from vaultflow.sources.catalog import overwrite_table
 from vaultflow.streaming.first_arrival import (
@@ -36,6 +40,8 @@ from vaultflow.streaming.first_arrival import (
     stream_folders,
 )
 
+Output = Callable[[DataFrame], DataFrame]
+
 
 def _publish(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Replace ``silver.{table}`` with the stream's current table and return it."""
@@ -44,22 +50,23 @@ def _publish(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return spark.table(name)
 
 
-def _maintain(
+def _drain(
     spark: SparkSession,
     raw_root: str,
     table: str,
-    key: str,
-    purpose: str,
+    output: str,
+    rows_of: Output,
     state_dir: str | None,
+    max_files_per_trigger: int | None,
     newest: bool = False,
-    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    schema = RAW_SCHEMAS[table]
-    changelog, checkpoint = stream_folders(spark, purpose, state_dir)
+    """Log all that has arrived, then publish ``output`` once."""
+    schema, key = RAW_SCHEMAS[table], KEYS[table]
+    changelog, checkpoint = stream_folders(spark, f"stream-{table}", state_dir)
     stream = read_raw_stream(spark, raw_root, table, schema, max_files_per_trigger)
     _, columns = ordering_struct(stream, key, newest)
     run_first_arrival(spark, stream, key, changelog, checkpoint, newest=newest)
-    return current_rows(spark, changelog, key, columns, schema)
+    return _publish(spark, rows_of(current_rows(spark, changelog, key, columns, schema)), output)
 
 
 def start_stream(
@@ -69,59 +76,44 @@ def start_stream(
     state_dir: str,
     newest: bool = False,
     max_files_per_trigger: int | None = None,
-):
-    """Start a continuously running per-id stream for ``table``; returns the StreamingQuery.
-
-    The tables above read the same ``state_dir`` (for example
-    ``stream_card_daily_spend(spark, raw_root, state_dir=...)`` with the query
-    stopped, or ``current_rows`` while it runs).
+    outputs: Mapping[str, Output] | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a continuously running stream over ``table`` that keeps the ``outputs`` current.
+
+    ``outputs`` names the tables of the silver database and the functions that
+    give their rows, for example ``{"card_daily_spend": daily_spend}``. They are
+    published before a micro-batch counts as done; one that stops half-way is
+    repeated after a restart, with the same result. Each publication reads the
+    change log, so give large feeds a trigger interval (``every="10 minutes"``).
     """
-    from vaultflow.schemas import KEYS
-
-    schema = RAW_SCHEMAS[table]
+    schema, key = RAW_SCHEMAS[table], KEYS[table]
     changelog, checkpoint = stream_folders(spark, "stream", state_dir)
     stream = read_raw_stream(spark, raw_root, table, schema, max_files_per_trigger)
-    return run_first_arrival(
-        spark, stream, KEYS[table], changelog, checkpoint, newest=newest, available_now=False
-    )
+    _, columns = ordering_struct(stream, key, newest)
 
+    def publish() -> None:
+        for name, rows_of in (outputs or {}).items():
+            _publish(spark, rows_of(current_rows(spark, changelog, key, columns, schema)), name)
 
-def first_card_purchases(spark, raw_root, state_dir=None, max_files_per_trigger=None) -> DataFrame:
-    """The first-arrived version of every card purchase, with the batch time that wrote it."""
-    return _maintain(
-        spark, raw_root, "card_transactions", "card_txn_id", "stream-card-purchases",
-        state_dir, max_files_per_trigger=max_files_per_trigger,
+    return run_first_arrival(
+        spark, stream, key, changelog, checkpoint, newest=newest, available_now=False, after_batch=publish, every=every
     )
 
 
-def _counted(purchases: DataFrame, as_of: dt.date) -> DataFrame:
+def _counted(purchases: DataFrame, as_of: dt.date | str | None) -> DataFrame:
     return purchases.where(
         F.col("card_id").isNotNull()
         & F.col("txn_date").isNotNull()
         & F.col("amount").isNotNull()
-        & (F.col("txn_date") <= F.lit(as_of))
+        & (F.col("txn_date") <= F.lit(resolve_as_of(as_of)))
     )
 
 
-def stream_card_transactions_to_silver(
-    spark: SparkSession,
-    raw_root: str,
-    state_dir: str | None = None,
-    as_of: dt.date | str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Clean each purchase's first-arrived version as silver card transactions, once per purchase."""
-    day = resolve_as_of(as_of)
-    first = first_card_purchases(spark, raw_root, state_dir, max_files_per_trigger)
-    kept = first.where(
-        F.col("card_id").isNotNull()
-        & F.col("txn_date").isNotNull()
-        & F.col("amount").isNotNull()
-        & F.col("is_fraud").isNotNull()
-        & (F.col("amount") >= 0)
-        & (F.col("txn_date") <= F.lit(day))
-    )
-    cleaned = kept.select(
+def silver_purchases(first: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Silver card transactions from first-arrived purchases."""
+    kept = _counted(first, as_of).where(F.col("is_fraud").isNotNull() & (F.col("amount") >= 0))
+    return kept.select(
         "card_txn_id",
         "card_id",
         "txn_date",
@@ -131,69 +123,83 @@ def stream_card_transactions_to_silver(
         "updated_at",
         F.col("written_at").alias(SILVER_AUDIT),
     )
-    return _publish(spark, cleaned, "card_transactions_stream")
 
 
-def stream_card_daily_spend(
+def stream_card_transactions_to_silver(
     spark: SparkSession,
     raw_root: str,
     state_dir: str | None = None,
     as_of: dt.date | str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per card and day: purchase count and spend over first-arrived purchases."""
-    first = first_card_purchases(spark, raw_root, state_dir, max_files_per_trigger)
-    daily = (
-        _counted(first, resolve_as_of(as_of))
+    """Clean each purchase's first-arrived version into silver.card_transactions, once per purchase."""
+    return _drain(
+        spark, raw_root, "card_transactions", "card_transactions", lambda first: silver_purchases(first, as_of),
+        state_dir, max_files_per_trigger,
+    )
+
+
+def daily_spend(first: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Purchase count and spend per card and day, from first-arrived purchases."""
+    return (
+        _counted(first, as_of)
         .groupBy("card_id", F.col("txn_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
     )
-    return _publish(spark, daily, "card_daily_spend")
 
 
-def stream_card_velocity_alerts(
+def stream_card_daily_spend(
     spark: SparkSession,
     raw_root: str,
     state_dir: str | None = None,
     as_of: dt.date | str | None = None,
-    window_days: int = 3,
-    min_purchases: int = 5,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Cards with at least ``min_purchases`` purchases within ``window_days`` consecutive days.
+    """Per card and day: purchase count and spend over first-arrived purchases."""
+    return _drain(
+        spark, raw_root, "card_transactions", "card_daily_spend", lambda first: daily_spend(first, as_of),
+        state_dir, max_files_per_trigger,
+    )
+
+
+def velocity_alerts(
+    first: DataFrame, as_of: dt.date | str | None = None, window_days: int = 3, min_purchases: int = 5
+) -> DataFrame:
+    """Windows of consecutive days with many purchases of a card.
 
     Purchases are reduced to per-(card, day) counts first; each day then
     contributes to the ``window_days`` windows that contain it.
     """
-    first = first_card_purchases(spark, raw_root, state_dir, max_files_per_trigger)
-    daily = (
-        _counted(first, resolve_as_of(as_of))
-        .groupBy("card_id", "txn_date")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
-    )
-    starts = daily.select(
+    starts = daily_spend(first, as_of).select(
         "card_id",
-        "n",
-        "s",
-        F.explode(F.sequence(F.date_sub("txn_date", window_days - 1), F.col("txn_date"))).alias("window_start"),
+        "txn_count",
+        "total_amount",
+        F.explode(F.sequence(F.date_sub("day", window_days - 1), F.col("day"))).alias("window_start"),
     )
     windows = starts.groupBy("card_id", "window_start").agg(
-        F.sum("n").cast("bigint").alias("txn_count"), F.sum("s").cast(MONEY_SUM).alias("total_amount")
+        F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast(MONEY_SUM).alias("total_amount")
     )
-    return _publish(spark, windows.where(F.col("txn_count") >= min_purchases), "card_velocity_alerts")
+    return windows.where(F.col("txn_count") >= min_purchases)
 
 
-def stream_account_net_flow(
+def stream_card_velocity_alerts(
     spark: SparkSession,
     raw_root: str,
     state_dir: str | None = None,
+    as_of: dt.date | str | None = None,
+    window_days: int = 3,
+    min_purchases: int = 5,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per account: count, credits, debits, net and last posting over first-arrived transactions."""
-    first = _maintain(
-        spark, raw_root, "transactions", "transaction_id", "stream-transactions",
-        state_dir, max_files_per_trigger=max_files_per_trigger,
+    """Cards with at least ``min_purchases`` purchases within ``window_days`` consecutive days."""
+    return _drain(
+        spark, raw_root, "card_transactions", "card_velocity_alerts",
+        lambda first: velocity_alerts(first, as_of, window_days, min_purchases), state_dir, max_files_per_trigger,
     )
+
+
+def net_flow(first: DataFrame) -> DataFrame:
+    """Count, credits, debits, net and last posting per account, from first-arrived transactions."""
     ttype = norm("txn_type")
     credit = F.coalesce(ttype.isin(*CREDIT_TYPES), F.lit(False))
     debit = F.coalesce(ttype.isin(*DEBIT_TYPES), F.lit(False))
@@ -208,7 +214,7 @@ def stream_account_net_flow(
             F.max("txn_date").alias("last_txn_date"),
         )
     )
-    flow = totals.select(
+    return totals.select(
         "account_id",
         "txn_count",
         "credit_total",
@@ -216,21 +222,23 @@ def stream_account_net_flow(
         (F.col("credit_total") - F.col("debit_total")).alias("net"),
         "last_txn_date",
     )
-    return _publish(spark, flow, "account_net_flow")
 
 
-def stream_ticket_latest_status(
+def stream_account_net_flow(
     spark: SparkSession,
     raw_root: str,
     state_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Current state of every support ticket: its newest version, whatever the arrival order."""
-    latest = _maintain(
-        spark, raw_root, "support_tickets", "ticket_id", "stream-tickets",
-        state_dir, newest=True, max_files_per_trigger=max_files_per_trigger,
+    """Per account: count, credits, debits, net and last posting over first-arrived transactions."""
+    return _drain(
+        spark, raw_root, "transactions", "account_net_flow", net_flow, state_dir, max_files_per_trigger
     )
-    current = latest.select(
+
+
+def current_tickets(latest: DataFrame) -> DataFrame:
+    """Tickets as of their newest version."""
+    return latest.select(
         "ticket_id",
         "customer_id",
         "issue_type",
@@ -240,7 +248,19 @@ def stream_ticket_latest_status(
         "satisfaction_score",
         "updated_at",
     )
-    return _publish(spark, current, "support_tickets_current")
+
+
+def stream_ticket_latest_status(
+    spark: SparkSession,
+    raw_root: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Current state of every support ticket: its newest version, whatever the arrival order."""
+    return _drain(
+        spark, raw_root, "support_tickets", "support_tickets_current", current_tickets,
+        state_dir, max_files_per_trigger, newest=True,
+    )
 
 
 # ---------------------------------------------------------------------------
