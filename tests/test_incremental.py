@@ -93,3 +93,44 @@ def test_stop_before_commit_then_rerun(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "mark_table", real_mark)
     result = incremental.incremental_silver_transactions(spark, sf001, state_root=state)
     assert_same(result, duck(sf001), incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL)
+
+
+def test_late_customer_rows_reach_the_history(spark, tmp_path):
+    """A row older than all rows seen so far gets its version in the next run; repeats change nothing."""
+    from vaultflow.plans.entities import customers_scd2
+    from vaultflow.schemas import RAW_SCHEMAS
+
+    root, state = str(tmp_path / "lake"), str(tmp_path / "state")
+    names = [f.name for f in RAW_SCHEMAS["customers"].fields]
+
+    def arrive(customer, city, day):  # made-up customers
+        known = {"customer_id": customer, "city": city, "updated_at": dt.datetime(2024, 1, day)}
+        row = tuple(known.get(name) for name in names)
+        spark.createDataFrame([row], RAW_SCHEMAS["customers"]).write.mode("append").parquet(f"{root}/bronze/customers")
+
+    def cities():
+        rows = customers_scd2(spark, root, state).orderBy("customer_id", "valid_from").collect()
+        return [(r.customer_id, r.city, r.is_current) for r in rows]
+
+    arrive(1, "Pune", 10)
+    arrive(2, "Agra", 20)
+    assert cities() == [(1, "Pune", True), (2, "Agra", True)]
+    arrive(1, "Delhi", 5)
+    late = [(1, "Delhi", False), (1, "Pune", True), (2, "Agra", True)]
+    assert cities() == late and cities() == late
+    arrive(2, "Surat", 25)
+    assert cities() == [*late[:2], (2, "Agra", False), (2, "Surat", True)]
+
+
+def test_rows_without_an_id_move_the_watermark(spark, tmp_path):
+    from vaultflow.plans.incremental import current_watermark, merge_increment
+    from vaultflow.schemas import RAW_SCHEMAS
+
+    state = str(tmp_path / "state")
+    names = [f.name for f in RAW_SCHEMAS["transactions"].fields]
+    seen = dt.datetime(2024, 1, 2)
+    row = tuple({"updated_at": seen}.get(name) for name in names)
+    raw = spark.createDataFrame([row], RAW_SCHEMAS["transactions"])
+    assert merge_increment(spark, raw, "transactions", state).count() == 0
+    assert current_watermark(spark, state) == seen
+    assert merge_increment(spark, raw, "transactions", state).count() == 0

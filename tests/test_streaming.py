@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pyarrow.parquet as pq
 
 from tests.oracle import assert_same, duck
@@ -129,7 +128,7 @@ def test_running_streams_keep_their_tables_current(spark, sf001, tmp_path):
                 query = start()
             _deliver(staged[arrived - 1 : arrived] if arrived > 1 else [], feed, table)
             query.processAllAvailable()
-            con = duckdb.connect(config={"TimeZone": "UTC"})
+            con = duck(feed)
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{feed}/{table}/*.parquet')")
             for name in outputs:
                 assert_same(spark.table(f"silver.{name}").drop("silver_ingestion_time"), con, specified[name])

@@ -41,9 +41,10 @@ CUSTOMERS_SCD2_SCHEMA = T.StructType(
 def customers_scd2(spark: SparkSession, raw_root: str, state_root: str | None = None) -> DataFrame:
     """Maintain ``silver.customers_history``: every customer's attribute versions.
 
-    A run takes raw customer rows newer than its watermark, recomputes the
-    versions of just the customers they touch (from all of those customers'
-    raw rows, so late or out-of-order rows land in the right place), and
+    A run takes raw customer rows that are newer than its watermark or stand in
+    files written since the last run (late rows), recomputes the versions of
+    just the customers they touch (from all of those customers' raw rows, so
+    that each lands in the right place), and
     swaps those customers' versions into the table: the history only gains
     versions and closes the interval of the version that was current. The
     first run, or a table that does not carry this history's last run mark,
@@ -56,12 +57,17 @@ def customers_scd2(spark: SparkSession, raw_root: str, state_root: str | None =
     checkpoint_root(spark)
     root = state_root or work_dir(spark, "customers-history")
     name = "silver.customers_history"
-    raw = read_raw_table(spark, raw_root, "customers").where(F.col("customer_id").isNotNull())
+    table = read_raw_table(spark, raw_root, "customers")
+    raw = table.where(F.col("customer_id").isNotNull())
+    arrivals = table.select("customer_id", "updated_at", F.col("_metadata.file_modification_time").alias("file_time"))
     w = inc.current_watermark(spark, root)
     up_to_date = inc.table_mark(spark, name, root) == (inc.last_run(spark, root) or "")
-    delta = raw if w is None else raw.where(F.col("updated_at") > F.lit(w))
-    touched = delta.select("customer_id").distinct().checkpoint(eager=True)
-    high = delta.agg(F.max("updated_at").alias("h")).first()["h"]
+    delta = arrivals
+    if w is not None:
+        files_read = spark.read.parquet(f"{root}/runs").agg(F.max("file_time")).first()[0]
+        delta = arrivals.where((F.col("updated_at") > F.lit(w)) | (F.col("file_time") > F.lit(files_read)))
+    touched = delta.where("customer_id IS NOT NULL").select("customer_id").distinct().checkpoint(eager=True)
+    high, newest_file = delta.agg(F.max("updated_at"), F.max("file_time")).first()
     run_id = inc.INITIAL_RUN if w is None else w.strftime("%Y%m%dT%H%M%S%f")
     if high is None and up_to_date and spark.catalog.tableExists(name):
         return spark.table(name)
@@ -74,7 +80,9 @@ def customers_scd2(spark: SparkSession, raw_root: str, state_root: str | None =
     if high is not None:
         inc.mark_table(spark, name, root, run_id)
         (
-            spark.createDataFrame([(run_id, high)], "run_id string, watermark timestamp")
+            spark.createDataFrame(
+                [(run_id, max(high, w or high), newest_file)], "run_id string, watermark timestamp, file_time timestamp"
+            )
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")

@@ -9,12 +9,12 @@ the table and materialises the table from it:
                           cleaning rules;
 ``{state_root}/runs``     one row per committed run with its watermark.
 
-The watermark W (greatest ``updated_at`` merged) is the largest watermark in
+The watermark W (greatest ``updated_at`` read, also of rows without an id) is the largest watermark in
 ``runs``. A run reads raw rows with ``updated_at > W`` (pushed down to the
 Parquet scan), names itself after W, and overwrites only its own partitions,
 so a run restarted after a stop rewrites exactly what it wrote before: nothing
 is lost or repeated. Normally the table is then updated with this run's ids
-only (no shuffle of the table when the ids are few enough to broadcast); the
+only; the
 table carries the id of the run it reflects, and whenever that does not match
 the log the table is rebuilt from the whole log (newest change per id wins).
 Either way any series of runs equals one run over all rows.
@@ -27,6 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaultflow.operators.dedup import keep_one_per_key, latest_rows
 from vaultflow.plans import silver as silver_plans
@@ -99,7 +100,7 @@ def merge_increment(
     up_to_date = table_mark(spark, name, state_root) == (last_run(spark, state_root) or "")
 
     newest = latest_rows(delta, key).checkpoint(eager=True)
-    high = newest.agg(F.max("updated_at").alias("h")).first()["h"]
+    high = delta.agg(F.max("updated_at").alias("h")).first()["h"]
     if high is not None:
         kept = _cleaner(table, day, ts)(newest)
         schema = SILVER_SCHEMAS[table]
@@ -149,12 +150,18 @@ def merge_increment(
     return spark.table(name)
 
 
+def read_changes(spark: SparkSession, table: str, state_root: str) -> DataFrame:
+    """The change log; runs that met only rows without an id leave no files in it."""
+    schema = T.StructType(SILVER_SCHEMAS[table].fields + [T.StructField("deleted", T.BooleanType()), T.StructField("run_id", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{state_root}/changes")
+
+
 def _apply_run(spark: SparkSession, table: str, state_root: str, run_id: str) -> None:
     """Table minus the run's ids, plus the run's surviving rows, as a new version."""
     key = KEYS[table]
     schema = SILVER_SCHEMAS[table]
     name = f"silver.{table}"
-    run = spark.read.parquet(f"{state_root}/changes").where(F.col("run_id") == run_id)
+    run = read_changes(spark, table, state_root).where(F.col("run_id") == run_id)
     kept = spark.table(name).join(run.select(key).distinct(), key, "left_anti")
     updated = kept.unionByName(run.where(~F.col("deleted")).select([f.name for f in schema.fields]))
     overwrite_table(spark, updated, name, schema)
@@ -168,7 +175,7 @@ def materialize(spark: SparkSession, table: str, state_root: str) -> DataFrame:
     if not path_exists(spark, changes_path):
         overwrite_table(spark, spark.createDataFrame([], schema), f"silver.{table}", schema)
         return spark.table(f"silver.{table}")
-    changes = spark.read.parquet(changes_path)
+    changes = read_changes(spark, table, state_root)
     latest = keep_one_per_key(
         changes, [key], [F.col("updated_at").desc_nulls_last(), F.col("run_id").desc()]
     ).where(~F.col("deleted"))
@@ -180,7 +187,10 @@ def last_run(spark: SparkSession, state_root: str) -> str | None:
     runs = f"{state_root}/runs"
     if not path_exists(spark, runs):
         return None
-    row = spark.read.parquet(runs).orderBy(F.col("watermark").desc()).select("run_id").first()
+    # A run without newer rows keeps the watermark. Runs are named after the one they start from, so
+    # of runs with equal watermarks the latest name is the last run.
+    latest = [F.col("watermark").desc(), F.col("run_id") == INITIAL_RUN, F.col("run_id").desc()]
+    row = spark.read.parquet(runs).orderBy(*latest).select("run_id").first()
     return row["run_id"] if row else None
 
 

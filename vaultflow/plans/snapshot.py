@@ -11,6 +11,7 @@ instead of a raw folder.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,7 +35,8 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(MIN_BUCKETS, min(100_000, math.ceil(size / BUCKET_BYTES)))
+    most = int(df.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))  # Spark refuses more
+    return max(MIN_BUCKETS, min(most, math.ceil(size / BUCKET_BYTES)))
 
 
 def publish_current_snapshot(
@@ -43,27 +45,32 @@ def publish_current_snapshot(
     database: str = "current",
     buckets: int | None = None,
     tables: tuple[str, ...] = TABLES,
+    parallelism: int = 4,
 ) -> DataFrame:
-    """Write each table's current rows to ``{database}.{table}``, bucketed by its id.
+    """Write each table's current rows to ``{database}.{table}``, bucketed by its id, one file per bucket.
 
     Returns one row per table with the number of current rows written.
     """
     create_database(spark, database)
     location = database_location(spark, database)
-    written = []
-    for table in tables:
+
+    def publish(table: str) -> tuple[str, int]:
         key = KEYS[table]
         current = latest_rows(read_raw_table(spark, raw_root, table), key)
         n = _bucket_count(current, buckets)
         (
-            current.write.mode("overwrite")
+            current.repartition(n, key)
+            .write.mode("overwrite")
             .format("parquet")
             .bucketBy(n, key)
             .sortBy(key)
             .option("path", f"{location}/{table}")
             .saveAsTable(f"{database}.{table}")
         )
-        written.append((table, spark.table(f"{database}.{table}").count()))
+        return table, spark.table(f"{database}.{table}").count()
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        written = list(pool.map(publish, tables))
     schema = T.StructType(
         [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
     )

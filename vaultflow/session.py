@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -83,8 +84,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the session's ``spark.checkpoint.dir`` (the cluster's shared folder).
-    Only when it is unset does it fall back to a folder beside the warehouse,
-    and then it registers that folder as the checkpoint directory too.
+    Only a local session without that setting falls back to a folder beside the
+    warehouse, which is then registered as the checkpoint directory, too. On a
+    cluster, other machines might not see such a folder, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -92,6 +94,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = _conf(spark, "spark.checkpoint.dir")
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
