@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from vaultflow.plans import entities, gold, incremental, layers, quality, reports, silver, steps
+from vaultflow.plans import entities, gold, incremental, layers, monitoring, quality, reports, silver, steps
 from vaultflow.streaming import jobs as streams
 
 PAIRS = {
@@ -94,6 +94,15 @@ for _name in [
 ]:
     PAIRS[_name] = (getattr(reports, _name), getattr(reports, _name.upper() + "_SQL"))
 
+for _name in [
+    "account_monthly_statements",
+    "account_monitoring_alerts",
+    "month_close_restatement",
+    "loan_vintage_defaults",
+    "snapshot_change_feed",
+]:
+    PAIRS[_name] = (getattr(monitoring, _name), getattr(monitoring, _name.upper() + "_SQL"))
+
 for _name in ['scan_parquet_layer', 'scan_catalog_table', 'sink_parquet_append', 'sink_table_overwrite', 'filter_required', 'filter_non_negative', 'filter_not_future', 'filter_valid_boolean', 'filter_date_order_open', 'filter_date_order_closed', 'filter_in_range', 'filter_equals', 'trim_strings', 'upper_strings', 'fill_nulls', 'cast_timestamp', 'null_out_of_range', 'map_values', 'classify_direction', 'audit_timestamp', 'dedup_by_key', 'join_customer_accounts', 'join_account_transactions', 'join_aggregates', 'agg_count', 'agg_sum', 'agg_avg', 'agg_min_max', 'agg_conditional_count', 'agg_conditional_sum', 'agg_first_last_date', 'agg_active_accounts', 'refresh_silver_table_with_function', 'refresh_gold_table']:
     PAIRS["step_" + _name] = (getattr(steps, _name), getattr(steps, _name.upper() + "_SQL"))
 
