@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from vaultflow.plans import layers
+from vaultflow.plans.silver import clean_table
 from vaultflow.schemas import TABLES
-from vaultflow.sources.raw import ParquetSource, write_parquet_batch
+from vaultflow.sources.raw import ParquetSource, read_raw_table, write_parquet_batch
 
 
 def _source_rows(spark, sf, table):
@@ -153,3 +154,10 @@ def test_overlapping_rebuilds_publish_whole_tables(spark, sf0001):
     with ThreadPoolExecutor(len(jobs)) as pool:
         counts = list(pool.map(lambda job: job(spark, sf0001).count(), jobs))
     assert counts == alone * 3
+
+
+def test_overlapping_runs_each_read_complete_tables(spark, sf001):
+    found = layers.overlapping_refresh(spark, sf001).collect()
+    alone = {t: clean_table(read_raw_table(spark, sf001, t), t, as_of="2024-12-31", newest_wins=True).count() for t in TABLES}
+    alone["customer_transaction_summary"] = alone["customers"]
+    assert sorted(map(tuple, found)) == sorted((n, t, rows) for n in (1, 2, 3) for t, rows in alone.items())

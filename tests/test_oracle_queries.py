@@ -58,6 +58,7 @@ PAIRS = {
     "stream_card_velocity_alerts": (streams.stream_card_velocity_alerts, streams.STREAM_CARD_VELOCITY_ALERTS_SQL),
     "stream_account_net_flow": (streams.stream_account_net_flow, streams.STREAM_ACCOUNT_NET_FLOW_SQL),
     "stream_ticket_latest_status": (streams.stream_ticket_latest_status, streams.STREAM_TICKET_LATEST_STATUS_SQL),
+    "stream_blocked_card_purchases": (streams.stream_blocked_card_purchases, streams.STREAM_BLOCKED_CARD_PURCHASES_SQL),
 }
 
 for _name in [

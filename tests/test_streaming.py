@@ -133,3 +133,21 @@ def test_running_streams_keep_their_tables_current(spark, sf001, tmp_path):
             for name in outputs:
                 assert_same(spark.table(f"silver.{name}").drop("silver_ingestion_time"), con, specified[name])
         query.stop()
+
+
+def test_late_card_changes_count_in_running_streams(spark, sf001, tmp_path):
+    """Purchases are read first and cards in two parts, with a restart between them."""
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    _deliver(_split_feed(sf001, "card_transactions", feed, 1), feed, "card_transactions")
+    cards = _split_feed(sf001, "cards", feed, 2)
+    _deliver([], feed, "cards")
+    for arrived in (0, 1, 2):
+        _deliver(cards[arrived - 1 : arrived] if arrived else [], feed, "cards")
+        queries = jobs.watch_blocked_cards(spark, feed, state)
+        for query in queries:
+            query.processAllAvailable()
+            query.stop()
+        found = spark.table("silver.blocked_card_purchases")
+        if arrived == 0:
+            assert found.count() == 0
+    assert_same(found, duck(sf001), jobs.STREAM_BLOCKED_CARD_PURCHASES_SQL)

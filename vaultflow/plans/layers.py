@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -173,6 +174,38 @@ def raw_to_gold_refresh(
     return gold_plans.publish_customer_summary(spark, run_ts=ts, as_of=day)
 
 
+def overlapping_refresh(
+    spark: SparkSession,
+    raw_root: str,
+    runs: int = 3,
+    as_of: dt.date | str | None = "2024-12-31",
+    run_ts: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Rebuild silver and gold from several runs at once, as separate applications per table would.
+
+    Returns, per run and table, the rows read from the table once that run had
+    published it. Tables are published as whole versions, so each run sees a
+    complete one, whichever run wrote it. The newest row of each id is kept.
+    """
+    day = resolve_as_of(as_of)
+    ts = resolve_run_ts(run_ts, day)
+
+    def rebuild(table: str) -> int:
+        return silver_plans.refresh_silver_table(spark, raw_root, table, as_of=day, run_ts=ts, newest_wins=True).count()
+
+    def run(run_no: int) -> list[tuple[int, str, int | None]]:
+        counts = run_per_table(TABLES, rebuild)
+        failed = [table for table, rows in counts if rows is None]
+        if failed:
+            raise RuntimeError(f"run {run_no}: silver rebuild failed for {failed}")
+        summary = gold_plans.publish_customer_summary(spark, run_ts=ts, as_of=day)
+        return [(run_no, *c) for c in [*counts, (gold_plans.GOLD_SUMMARY_TABLE, summary.count())]]
+
+    with ThreadPoolExecutor(max_workers=runs) as pool:
+        rows = [row for counts in pool.map(run, range(1, runs + 1)) for row in counts]
+    return spark.createDataFrame(rows, "run_no int, table_name string, row_count long")
+
+
 # ---------------------------------------------------------------------------
 # Specification SQL (DuckDB dialect), for a run against a Parquet export of the
 # source into a fresh raw root, as of today.

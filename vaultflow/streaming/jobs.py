@@ -21,16 +21,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultflow.functions.categories import CREDIT_TYPES, DEBIT_TYPES
 from vaultflow.functions.text import norm
-from vaultflow.plans.current import CURRENT_ROWS_SQL, FIRST_ROWS_SQL
+from vaultflow.operators.joins import hot_keys, salted_join
+from vaultflow.plans.current import CURRENT_ROWS_SQL, FIRST_ROWS_SQL, norm_sql
 from vaultflow.schemas import KEYS, MONEY_SUM, RAW_SCHEMAS, SILVER_AUDIT
-from vaultflow.session import resolve_as_of
+from vaultflow.session import resolve_as_of, work_dir
 from vaultflow.sources.catalog import overwrite_table
 from vaultflow.streaming.first_arrival import (
     current_rows,
@@ -263,6 +266,90 @@ def stream_ticket_latest_status(
     )
 
 
+# ---------------------------------------------------------------- two streams
+
+CARD_VERSION = T.StructField("version", T.StructType([T.StructField("card_id", T.LongType()), T.StructField("updated_at", T.TimestampType())]))
+
+
+def blocked_card_purchases(first: DataFrame, card_versions: DataFrame) -> DataFrame:
+    """First-arrived purchases whose card was blocked, lost or expired when they were written.
+
+    A card version holds until the next one is written, so a purchase meets at
+    most one. Only versions that block a card are joined.
+    """
+    by_time = Window.partitionBy("card_id").orderBy("updated_at")
+    periods = card_versions.select(
+        "card_id",
+        norm("status").alias("card_status"),
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(by_time).alias("valid_to"),
+    ).where(F.col("card_status").isin("BLOCKED", "LOST", "EXPIRED"))
+    hot = hot_keys(first.groupBy("card_id").agg(F.count(F.lit(1)).alias("n")), "card_id", "n")
+    purchases = first.where("card_id IS NOT NULL").select(
+        "card_txn_id", "card_id", "txn_date", "amount", F.col("updated_at").alias("purchased_at")
+    )
+    return (
+        salted_join(purchases, periods, "card_id", hot, spread_by="card_txn_id")
+        .where("valid_from <= purchased_at AND (valid_to IS NULL OR purchased_at < valid_to)")
+        .select("card_txn_id", "card_id", "txn_date", "amount", "card_status", "purchased_at")
+    )
+
+
+def watch_blocked_cards(
+    spark: SparkSession,
+    raw_root: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = False,
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Read cards and purchases as two streams that keep ``silver.blocked_card_purchases`` current.
+
+    The table is published after each micro-batch of either stream (with
+    ``available_now``, once at the end), from all that both have logged. So a card
+    change that is read late still counts, and it does not matter which stream is
+    ahead.
+    """
+    cards_schema = T.StructType([*RAW_SCHEMAS["cards"].fields, CARD_VERSION])
+    sources = {"cards": (cards_schema, CARD_VERSION.name), "card_transactions": (RAW_SCHEMAS["card_transactions"], "card_txn_id")}
+    one_at_a_time = Lock()
+
+    def logged(table: str) -> DataFrame:
+        schema, key = sources[table]
+        columns = [f.name for f in schema.fields if f.name not in (key, "updated_at")]
+        return current_rows(spark, f"{state_dir}/{table}/changelog", key, columns, schema)
+
+    def publish() -> None:
+        # The later publication also reads the later log, so the table never goes back.
+        with one_at_a_time:
+            _publish(spark, blocked_card_purchases(logged("card_transactions"), logged("cards")), "blocked_card_purchases")
+
+    queries = []
+    for table, (_, key) in sources.items():
+        stream = read_raw_stream(spark, raw_root, table, RAW_SCHEMAS[table], max_files_per_trigger)
+        if table == "cards":
+            stream = stream.where("card_id IS NOT NULL").withColumn(key, F.struct("card_id", "updated_at"))
+        changelog, checkpoint = stream_folders(spark, table, f"{state_dir}/{table}")
+        queries.append(
+            run_first_arrival(
+                spark, stream, key, changelog, checkpoint, available_now=available_now,
+                after_batch=None if available_now else publish, every=every,
+            )
+        )
+    if available_now:
+        publish()
+    return queries
+
+
+def stream_blocked_card_purchases(
+    spark: SparkSession, raw_root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Alerts on purchases made with a card that was blocked, lost or expired at that moment."""
+    folder = state_dir or work_dir(spark, "stream-blocked-cards")
+    watch_blocked_cards(spark, raw_root, folder, max_files_per_trigger, available_now=True)
+    return spark.table("silver.blocked_card_purchases")
+
+
 # ---------------------------------------------------------------------------
 # Specification SQL (DuckDB dialect) for the final tables once every row has
 # arrived, as of today. The silver stream's audit column is the micro-batch
@@ -306,3 +393,16 @@ SELECT ticket_id, customer_id, issue_type, date_opened, date_resolved,
        CAST(updated_at AS TIMESTAMP) AS updated_at
 FROM ({CURRENT_ROWS_SQL["support_tickets"]})
 """
+
+STREAM_BLOCKED_CARD_PURCHASES_SQL = f"""
+SELECT card_txn_id, card_id, txn_date, amount, card_status, purchased_at
+FROM (
+  SELECT p.card_txn_id, p.card_id, p.txn_date, p.amount, {norm_sql("c.status")} AS card_status,
+         CAST(p.updated_at AS TIMESTAMP) AS purchased_at
+  FROM ({FIRST_ROWS_SQL["card_transactions"]}) p JOIN cards c ON c.card_id = p.card_id AND c.updated_at <= p.updated_at
+  QUALIFY row_number() OVER (
+    PARTITION BY p.card_txn_id ORDER BY c.updated_at DESC, c.customer_id, c.account_id, c.card_type, c.issue_date,
+    c.expiry_date, c.credit_limit, c.status) = 1
+)
+WHERE card_status IN ('BLOCKED', 'LOST', 'EXPIRED')
+"""
