@@ -138,6 +138,8 @@ def write_gold_table(
     """Append the audit column and replace ``gold.{table}``; returns the table."""
     name = f"gold.{table}"
     overwrite_table(spark, add_audit_column(df, GOLD_AUDIT, run_ts), name, GOLD_SCHEMAS[table])
+    # The table no longer follows from the nightly merges.
+    spark.sql(f"ALTER TABLE {_quote(name)} UNSET TBLPROPERTIES IF EXISTS ('vaultflow.merge.watermarks')")
     return spark.table(name)
 
 
