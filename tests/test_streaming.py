@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from tests.oracle import assert_same, duck
 from vaultflow.plans.current import FIRST_ROWS_SQL
+from vaultflow.schemas import RAW_SCHEMAS
 from vaultflow.streaming import jobs
 
 SILVER_STREAM_SQL = f"""
@@ -151,3 +152,10 @@ def test_late_card_changes_count_in_running_streams(spark, sf001, tmp_path):
         if arrived == 0:
             assert found.count() == 0
     assert_same(found, duck(sf001), jobs.STREAM_BLOCKED_CARD_PURCHASES_SQL)
+
+
+def test_streams_of_empty_tables_publish_empty_tables(spark, tmp_path):
+    for table in ("cards", "card_transactions"):
+        spark.createDataFrame([], RAW_SCHEMAS[table]).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert jobs.stream_card_daily_spend(spark, str(tmp_path)).count() == 0
+    assert jobs.stream_blocked_card_purchases(spark, str(tmp_path)).count() == 0

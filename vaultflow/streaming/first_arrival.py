@@ -122,6 +122,15 @@ def run_first_arrival(
     return (writer.trigger(processingTime=every) if every else writer).start()
 
 
+def _has_rows(spark: SparkSession, changelog: str) -> bool:
+    """Whether a micro-batch has logged a row; those without any leave no partition."""
+    if not path_exists(spark, changelog):
+        return False
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(changelog)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return any(entry.getPath().getName().startswith("batch_id=") for entry in entries)
+
+
 def current_rows(
     spark: SparkSession,
     changelog: str,
@@ -134,7 +143,7 @@ def current_rows(
     ``columns`` are the non-key, non-``updated_at`` columns in stream order.
     Returns the key, the original columns and ``written_at`` (the batch time).
     """
-    if not path_exists(spark, changelog):
+    if not _has_rows(spark, changelog):
         empty = [T.StructField(f.name, f.dataType) for f in schema.fields]
         return spark.createDataFrame([], T.StructType(empty + [T.StructField("written_at", T.TimestampType())]))
     log = spark.read.parquet(changelog)
