@@ -141,7 +141,8 @@ def _close(stack: list[Element], names: set[str]) -> None:
 
 def main_text(page: str) -> str:
     """The blocks under the page's content paths, one per line."""
-    blocks = blocks_of(page)
+    # What surrounds an article is no candidate, however short the article is.
+    blocks = [b for b in blocks_of(page) if b.prior >= 0]
     paths = defaultdict(list)
     for block in blocks:
         paths[block.path].append(block)
@@ -156,7 +157,7 @@ def main_text(page: str) -> str:
         near = [b for b in blocks[max(i - 1, 0) : i + 2] if b.path[:-1] == block.path[:-1] and b.prior == block.prior]
         scores[block.path].append(sum(ratio[b.path] for b in near) / len(near))
     smooth = {path: sum(values) / len(values) for path, values in scores.items()}
-    best = max((smooth[b.path] for b in blocks if b.prior >= 0), default=0.0) or 1.0
+    best = max(smooth.values(), default=0.0) or 1.0
     # With an article element on the page, text outside it is not content.
     outside = -1.0 if any(b.prior > 0 for b in blocks) else 0.0
     fused = {b.path: smooth[b.path] / best + (b.prior or outside) for b in blocks}
