@@ -16,3 +16,19 @@ def test_short_article_without_its_surroundings():
     assert main_text(around % "<article><h1>Bread.</h1><p>Bread.</p></article>") == "Bread.\nBread."
     assert main_text(around % "<article>Bread</article>") == "Bread"
     assert main_text(around % "<article></article>") == ""
+
+
+def test_lists_and_tables_of_a_page_of_divs():
+    items = "<ul><li>200 g flour<li>salt</ul><table><tr><td>Oven<td>220<tr><td>Time<td>40</table>"
+    text = ["Bread", PARAGRAPH, "200 g flour", "salt", "Oven", "220", "Time", "40", PARAGRAPH]
+    inner = f"<h1>Bread</h1><p>{PARAGRAPH}</p>{items}<p>{PARAGRAPH}</p>"
+    around = f"<body><div class=menu>{MENU}</div>%s<div class=footer>{FOOTER}</div></body>"
+    assert main_text(around % f"<div>{inner}</div>").split("\n") == text
+    assert main_text(around % inner).split("\n") == text
+    apart = f"<div><div class=text><p>{PARAGRAPH}</p></div>{items}</div>"
+    assert main_text(around % apart).split("\n") == text[1:-1]
+
+
+def test_pages_without_a_main_text():
+    assert main_text("") == main_text(f"<nav>{MENU}</nav>") == main_text(MENU) == ""
+    assert main_text("Only text &amp; no tags") == "Only text & no tags"

@@ -1,12 +1,12 @@
 """The main text of web pages, by the ratios of text to tag paths.
 
 A page is read as a list of text blocks, each with the path of tags from the
-root to it. Text length and punctuation are added up per path: article text
-has long, punctuated blocks under few paths, menus and notices have short ones
-under many. Each block's ratio is smoothed with its neighbours', so that a
-heading follows the text below it, and fused with what the path itself says
-(an article element, a footer, a class named "sidebar"). Paths above a
-threshold relative to the page's best one are content.
+root to it. What surrounds an article (menus, footers, adverts) is known by its
+element or class and left out first. Text length and punctuation are then added
+up per path: article text has long, punctuated blocks under few paths. Each
+path's ratio is smoothed with its neighbours'. The paths above a threshold
+relative to the page's best one show which element holds the main text, and all
+that is left in this element is kept, also short list items and table cells.
 
 Pages are independent of one another, so this is one pass without a shuffle.
 Defined results: a NULL or empty page, or one with nothing but menus, has an
@@ -52,7 +52,7 @@ ENDS_PARAGRAPH = frozenset(
 )
 
 CONTENT_TAGS = frozenset(("article", "main"))
-OTHER_TAGS = frozenset("nav footer aside form button select dialog menu head".split())
+OTHER_TAGS = frozenset("nav footer aside form button select dialog menu".split())
 # Parts of class, id and role names of what surrounds an article.
 OTHER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -60,41 +60,46 @@ OTHER_NAMES = frozenset(
     "notice notification pager pagination popup promo promoted related replies reply search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that divide a page; others hold text of the element around them.
+SECTIONS = frozenset("html body div section article main form center".split()) | {""}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 THRESHOLD = 0.5
 
 
+@dataclass(eq=False)
+class Element:
+    name: str
+    label: str = ""
+    names: frozenset[str] = frozenset()
+    parent: Element | None = None
+
+    def line(self) -> Iterator[Element]:
+        """The element and all around it, from the inside out."""
+        at = self
+        while at:
+            yield at
+            at = at.parent
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]
-    prior: float
+    element: Element
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
 
 
-@dataclass
-class Element:
-    name: str
-    label: str
-    prior: float
-
-
 def _element(name: str, attributes: str, parent: Element) -> Element:
-    """An open element; its prior is that of the innermost element that says what it holds."""
     names = " ".join(filter(None, (v for m in NAMES.finditer(attributes) for v in m.groups()[1:]))).lower()
-    words = set(NAME_PARTS.findall(names))
-    prior = parent.prior
-    if name in OTHER_TAGS or words & OTHER_NAMES or (name == "header" and prior <= 0):
-        prior = -2.0
-    elif name in CONTENT_TAGS and prior >= 0:
-        prior = 1.0
-    return Element(name, f"{name}.{'.'.join(sorted(words))}" if words else name, prior)
+    words = sorted(set(NAME_PARTS.findall(names)))
+    return Element(name, f"{name}.{'.'.join(words)}" if words else name, frozenset(words), parent)
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The text blocks of a page, in order."""
-    stack = [Element("", "", 0.0)]
-    blocks = [Block((), 0.0)]
+    """The blocks of a page, in order, also those without text."""
+    stack = [Element("")]
+    blocks = [Block((), stack[0])]
     at = 0
     while True:
         tag = MARKUP.search(page, at)
@@ -123,10 +128,10 @@ def blocks_of(page: str) -> list[Block]:
                 stack.append(_element(name, tag[3], stack[-1]))
         if name not in INLINE:
             path = tuple(e.label for e in stack[1:] if e.name not in INLINE)
-            blocks.append(Block(path, stack[-1].prior))
+            blocks.append(Block(path, stack[-1]))
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    return [block for block in blocks if block.text]
+    return blocks
 
 
 def _close(stack: list[Element], names: set[str]) -> None:
@@ -139,10 +144,23 @@ def _close(stack: list[Element], names: set[str]) -> None:
             return
 
 
-def main_text(page: str) -> str:
-    """The blocks under the page's content paths, one per line."""
-    # What surrounds an article is no candidate, however short the article is.
-    blocks = [b for b in blocks_of(page) if b.prior >= 0]
+def _outside(blocks: list[Block], dropped: set[Element]) -> list[Block]:
+    return [b for b in blocks if dropped.isdisjoint(b.element.line())] if dropped else blocks
+
+
+def _without_surroundings(blocks: list[Block]) -> list[Block]:
+    """The blocks outside menus, footers, adverts and the like."""
+
+    def surrounds(element: Element) -> bool:
+        if element.name == "header":
+            return not any(e.name in CONTENT_TAGS for e in element.line())
+        return element.name in OTHER_TAGS or not element.names.isdisjoint(OTHER_NAMES)
+
+    return _outside(blocks, {e for b in blocks for e in b.element.line() if surrounds(e)})
+
+
+def _ratios(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+    """The text per block of each path, more with punctuation and less with links; zero for menus."""
     paths = defaultdict(list)
     for block in blocks:
         paths[block.path].append(block)
@@ -151,17 +169,55 @@ def main_text(page: str) -> str:
         chars = sum(len(b.text) for b in own)
         marks = sum(len(PUNCTUATION.findall(b.text)) for b in own)
         links = min(sum(b.link_chars for b in own) / chars, 1.0)
-        ratio[path] = (math.log1p(chars / len(own)) + math.log1p(marks / len(own))) * (1 - links)
+        inside = any(e.name in CONTENT_TAGS for e in own[0].element.line())
+        is_text = inside or own[0].element.name in HEADINGS
+        if links > 0.9 and not marks and not is_text:
+            ratio[path] = 0.0
+            continue
+        ratio[path] = chars / len(own) * (1 + math.log1p(marks / len(own))) * max(1 - links, 0.1)
+    return ratio
+
+
+def _container(blocks: list[Block], ratio: dict[tuple[str, ...], float], layout: set[Element]) -> Element:
+    """The element that holds the main text; ``layout`` has the elements around menus and footers."""
     scores = defaultdict(list)
     for i, block in enumerate(blocks):
-        near = [b for b in blocks[max(i - 1, 0) : i + 2] if b.path[:-1] == block.path[:-1] and b.prior == block.prior]
+        near = [b for b in blocks[max(i - 1, 0) : i + 2] if b.path[:-1] == block.path[:-1]]
         scores[block.path].append(sum(ratio[b.path] for b in near) / len(near))
     smooth = {path: sum(values) / len(values) for path, values in scores.items()}
-    best = max(smooth.values(), default=0.0) or 1.0
-    # With an article element on the page, text outside it is not content.
-    outside = -1.0 if any(b.prior > 0 for b in blocks) else 0.0
-    fused = {b.path: smooth[b.path] / best + (b.prior or outside) for b in blocks}
-    return "\n".join(b.text for b in blocks if fused[b.path] >= THRESHOLD)
+    least = THRESHOLD * max(smooth.values())
+    lines = [list(b.element.line()) for b in blocks if smooth[b.path] >= least]
+    common = set(lines[0]).intersection(*lines[1:])
+    at = next(e for e in lines[0] if e in common)
+    while at.name not in SECTIONS:
+        at = at.parent
+    parts = defaultdict(set)
+    for block in blocks:
+        line = list(block.element.line())
+        parts[line[0]].add(Element("text"))
+        for inner, outer in zip(line, line[1:]):
+            parts[outer].add(inner)
+    while at.parent and at.name not in CONTENT_TAGS:
+        # Lists, tables and headings beside a part of a text, and parts like it, belong to the same text.
+        beside = parts[at.parent] - {at}
+        if at.parent in layout and not any(e.name not in SECTIONS or e.label == at.label for e in beside):
+            break
+        at = at.parent
+    return next((e for e in at.line() if e.name == "main"), at)
+
+
+def main_text(page: str) -> str:
+    """The blocks of the element that holds the page's main text, one per line."""
+    read = blocks_of(page)
+    blocks = [b for b in _without_surroundings(read) if b.text]
+    ratio = _ratios(blocks)
+    blocks = [b for b in blocks if ratio[b.path]]
+    if not blocks:
+        return ""
+    kept = set(map(id, blocks))
+    layout = {e for b in read if b.text and id(b) not in kept for e in b.element.line()}
+    container = _container(blocks, ratio, layout)
+    return "\n".join(b.text for b in blocks if container in b.element.line())
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
