@@ -29,6 +29,15 @@ def test_lists_and_tables_of_a_page_of_divs():
     assert main_text(around % apart).split("\n") == text[1:-1]
 
 
+def test_story_in_a_div_beside_teasers_in_articles():
+    teasers = "".join(f"<article><h3><a href=/{i}>Cake {i}</a></h3><p>A cake with {i} eggs.</p></article>" for i in range(5))
+    story = f"<div class=story><h1>Bread</h1><p>{PARAGRAPH}</p><p>Eat it warm.</p></div>"
+    want = f"Bread\n{PARAGRAPH}\nEat it warm."
+    assert main_text(f"<body>{story}{teasers}</body>") == want
+    assert main_text(f"<body><main>{story}<div class=more>{teasers}</div></main></body>") == want
+    assert main_text(f"<body>{teasers}</body>").count("eggs") == 5
+
+
 def test_pages_without_a_main_text():
     assert main_text("") == main_text(f"<nav>{MENU}</nav>") == main_text(MENU) == ""
     assert main_text("Only text &amp; no tags") == "Only text & no tags"

@@ -7,6 +7,7 @@ up per path: article text has long, punctuated blocks under few paths. Each
 path's ratio is smoothed with its neighbours'. The paths above a threshold
 relative to the page's best one show which element holds the main text, and all
 that is left in this element is kept, also short list items and table cells.
+Article elements beside a longer text are teasers of other pages.
 
 Pages are independent of one another, so this is one pass without a shuffle.
 Defined results: a NULL or empty page, or one with nothing but menus, has an
@@ -19,7 +20,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -64,6 +65,8 @@ OTHER_NAMES = frozenset(
 SECTIONS = frozenset("html body div section article main form center".split()) | {""}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 THRESHOLD = 0.5
+# What an article or main element adds to the ratio of its text.
+BONUS = 1.2
 
 
 @dataclass(eq=False)
@@ -174,10 +177,23 @@ def _ratios(blocks: list[Block]) -> dict[tuple[str, ...], float]:
         if links > 0.9 and not marks and not is_text:
             ratio[path] = 0.0
             continue
-        ratio[path] = chars / len(own) * (1 + math.log1p(marks / len(own))) * max(1 - links, 0.1)
+        ratio[path] = chars / len(own) * (1 + math.log1p(marks / len(own))) * max(1 - links, 0.1) * (BONUS if inside else 1)
     return ratio
 
 
+def _without_teasers(blocks: list[Block], ratio: dict[tuple[str, ...], float]) -> list[Block]:
+    """The blocks outside articles that stand in or beside a text with a larger sum of ratios."""
+    own, nested = Counter(), Counter()
+    articles = defaultdict(set)
+    for block in blocks:
+        scopes = [e for e in block.element.line() if e.name in ("article", "")]
+        own[scopes[0]] += ratio[block.path]
+        for inner, outer in zip(scopes, scopes[1:]):
+            nested[outer] += ratio[block.path]
+            articles[outer].add(inner)
+    return _outside(blocks, {e for scope, inner in articles.items() if own[scope] > nested[scope] for e in inner})
+
+
 def _container(blocks: list[Block], ratio: dict[tuple[str, ...], float], layout: set[Element]) -> Element:
     """The element that holds the main text; ``layout`` has the elements around menus and footers."""
     scores = defaultdict(list)
@@ -211,7 +227,7 @@ def main_text(page: str) -> str:
     read = blocks_of(page)
     blocks = [b for b in _without_surroundings(read) if b.text]
     ratio = _ratios(blocks)
-    blocks = [b for b in blocks if ratio[b.path]]
+    blocks = _without_teasers([b for b in blocks if ratio[b.path]], ratio)
     if not blocks:
         return ""
     kept = set(map(id, blocks))
