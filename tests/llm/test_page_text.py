@@ -38,6 +38,18 @@ def test_story_in_a_div_beside_teasers_in_articles():
     assert main_text(f"<body>{teasers}</body>").count("eggs") == 5
 
 
+def test_names_of_elements_around_the_article():
+    line = "<div>A line of text that stands elsewhere.</div>"
+    article = f"<article><p>{PARAGRAPH}</p></article>"
+    for name in ("content with-sidebar", "content sidebar"):
+        assert main_text(f"<body><div class='{name}'>{article}</div>{line}</body>").startswith(PARAGRAPH)
+        assert PARAGRAPH in main_text(f"<body><div class='{name}'><p>{PARAGRAPH}</p></div>{line}</body>")
+    for name in ("no-sidebar", "sidebar"):
+        page = f"<body class={name}><div class=ad>{ADVERT}</div>{article}<footer>{FOOTER}</footer></body>"
+        assert main_text(page) == PARAGRAPH
+    assert main_text(f"<form id=page><nav>{MENU}</nav><p>{PARAGRAPH}</p></form>") == PARAGRAPH
+
+
 def test_pages_without_a_main_text():
     assert main_text("") == main_text(f"<nav>{MENU}</nav>") == main_text(MENU) == ""
     assert main_text("Only text &amp; no tags") == "Only text & no tags"

@@ -53,13 +53,15 @@ ENDS_PARAGRAPH = frozenset(
 )
 
 CONTENT_TAGS = frozenset(("article", "main"))
-OTHER_TAGS = frozenset("nav footer aside form button select dialog menu".split())
-# Parts of class, id and role names of what surrounds an article.
+OTHER_TAGS = frozenset("nav footer aside button select dialog menu".split())
+# Class, id and role names of what surrounds an article.
 OTHER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer form login masthead menu modal nav navbar navigation newsletter "
     "notice notification pager pagination popup promo promoted related replies reply search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu "
+    "main-nav page-footer related-articles related-posts share-buttons site-footer site-header site-nav".split()
 )
 # Elements that divide a page; others hold text of the element around them.
 SECTIONS = frozenset("html body div section article main form center".split()) | {""}
@@ -96,7 +98,7 @@ class Block:
 def _element(name: str, attributes: str, parent: Element) -> Element:
     names = " ".join(filter(None, (v for m in NAMES.finditer(attributes) for v in m.groups()[1:]))).lower()
     words = sorted(set(NAME_PARTS.findall(names)))
-    return Element(name, f"{name}.{'.'.join(words)}" if words else name, frozenset(words), parent)
+    return Element(name, f"{name}.{'.'.join(words)}" if words else name, frozenset(names.split()), parent)
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -147,19 +149,56 @@ def _close(stack: list[Element], names: set[str]) -> None:
             return
 
 
+def _sizes(blocks: list[Block]) -> Counter[Element]:
+    """The characters of text in each element."""
+    sizes = Counter()
+    for block in blocks:
+        for element in block.element.line():
+            sizes[element] += len(block.text)
+    return sizes
+
+
+def _longest(sizes: Counter[Element]) -> list[Element]:
+    """The article and the main element with the most text."""
+    found = ([e for e in sizes if e.name == name] for name in CONTENT_TAGS)
+    return [max(own, key=sizes.get) for own in found if own]
+
+
 def _outside(blocks: list[Block], dropped: set[Element]) -> list[Block]:
     return [b for b in blocks if dropped.isdisjoint(b.element.line())] if dropped else blocks
 
 
 def _without_surroundings(blocks: list[Block]) -> list[Block]:
-    """The blocks outside menus, footers, adverts and the like."""
+    """The blocks outside menus, footers, adverts and the like.
+
+    An element around the page's article is none of these, whatever its name,
+    nor is one with most of the text if no article stands beside it.
+    """
+    sizes = _sizes(blocks)
+    longest = _longest(sizes)
+    # Only a missing end tag puts most of a page, with its article, into a menu or footer.
+    unclosed = {e for c in longest if 2 * sizes[c] > sizes[blocks[0].element] for e in c.parent.line()}
+    dropped = set()
+    for element in sizes:
+        if element.name in OTHER_TAGS and element not in unclosed:
+            dropped.add(element)
+        elif element.name == "header" and not any(e.name in CONTENT_TAGS for e in element.line()):
+            dropped.add(element)
+    blocks = _outside(blocks, dropped)
+    sizes = _sizes(blocks)
+    around = {e for c in _longest(sizes) for e in c.parent.line()}
+    content = [e for e in sizes if e.name in CONTENT_TAGS]
+    inside = Counter(e for c in content for e in c.parent.line())
 
     def surrounds(element: Element) -> bool:
-        if element.name == "header":
-            return not any(e.name in CONTENT_TAGS for e in element.line())
-        return element.name in OTHER_TAGS or not element.names.isdisjoint(OTHER_NAMES)
-
-    return _outside(blocks, {e for b in blocks for e in b.element.line() if surrounds(e)})
+        if element.name in ("", "html", "body") or element in around:
+            return False
+        if element.name != "form" and not element.names & OTHER_NAMES:
+            return False
+        beside = len(content) - inside[element] - sum(e.name in CONTENT_TAGS for e in element.line())
+        return beside > 0 or 2 * sizes[element] <= sizes[blocks[0].element]
+
+    return _outside(blocks, {e for e in sizes if surrounds(e)})
 
 
 def _ratios(blocks: list[Block]) -> dict[tuple[str, ...], float]:
