@@ -69,6 +69,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 THRESHOLD = 0.5
 # What an article or main element adds to the ratio of its text.
 BONUS = 1.2
+# What the only article or main element adds to its sum of ratios: about two lines of text.
+ONLY_BONUS = 200
 
 
 @dataclass(eq=False)
@@ -223,14 +225,15 @@ def _ratios(blocks: list[Block]) -> dict[tuple[str, ...], float]:
 def _without_teasers(blocks: list[Block], ratio: dict[tuple[str, ...], float]) -> list[Block]:
     """The blocks outside articles that stand in or beside a text with a larger sum of ratios."""
     own, nested = Counter(), Counter()
-    articles = defaultdict(set)
+    inside = defaultdict(set)
     for block in blocks:
-        scopes = [e for e in block.element.line() if e.name in ("article", "")]
+        scopes = [e for e in block.element.line() if e.name in CONTENT_TAGS or not e.parent]
         own[scopes[0]] += ratio[block.path]
         for inner, outer in zip(scopes, scopes[1:]):
             nested[outer] += ratio[block.path]
-            articles[outer].add(inner)
-    return _outside(blocks, {e for scope, inner in articles.items() if own[scope] > nested[scope] for e in inner})
+            inside[outer].add(inner)
+    bonus = {scope: ONLY_BONUS * (len(inner) == 1) for scope, inner in inside.items()}
+    return _outside(blocks, {e for scope in inside if own[scope] > nested[scope] + bonus[scope] for e in inside[scope]})
 
 
 def _container(blocks: list[Block], ratio: dict[tuple[str, ...], float], layout: set[Element]) -> Element:
@@ -271,7 +274,8 @@ def main_text(page: str) -> str:
         return ""
     kept = set(map(id, blocks))
     layout = {e for b in read if b.text and id(b) not in kept for e in b.element.line()}
-    container = _container(blocks, ratio, layout)
+    content = [b for b in blocks if any(e.name in CONTENT_TAGS for e in b.element.line())]
+    container = _container(content or blocks, ratio, layout)
     return "\n".join(b.text for b in blocks if container in b.element.line())
 
 
