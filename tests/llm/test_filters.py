@@ -25,6 +25,15 @@ def test_leaks_in_any_order(spark):
     assert tiling.find_leaks(spark, docs.limit(0), items).count() == 0
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    items = ["小猫坐在旧墙上看着七只灰色的鸟。", "แมวสีเทานั่งอยู่บนกำแพงเก่า", "古い壁の上で灰色の猫が鳥を見ている", "one two—three… four «five» six"]
+    texts = [f"他说：{items[0]}然后走了", f"ก่อน{items[1]}หลัง", f"昨日、{items[2]}。", "one, two, three, four, five, six", "小鸟在飞"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in tiling.find_leaks(spark, docs, benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
 def test_tiles_are_the_longest_first_and_do_not_overlap():
     doc, item = np.array([1, 2, 3, 9, 2, 3, 4, 5, 6], np.uint64), np.array([1, 2, 3, 4, 5, 6], np.uint64)
     assert tiling.tile(doc, item, 2) == [(4, 1, 5)]

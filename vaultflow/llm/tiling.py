@@ -11,7 +11,8 @@ The benchmark is the stated query set. It goes to the tasks in blocks of
 bounded size, and every document meets every block in its own task, so nothing
 is shuffled and a passage that many documents share costs no more than others.
 
-Words are lower-cased runs of letters and digits. Defined results: NULL and
+Words are lower-cased runs of letters and digits; in scripts without spaces
+between words, such as Chinese or Thai, each character is a word. Defined results: NULL and
 empty texts leak nothing; an item with fewer than ``min_match`` words can't be
 told from chance and never matches; repeated items are reported once each; an
 empty corpus or benchmark gives no leaks.
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,16 @@ BLOCK_BYTES = 32 << 20
 LEAK = "array<struct<item_id: long, tiles: int, matched_words: int, item_words: int>>"
 # Bytes that end a word: ASCII characters other than letters and digits.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# Punctuation, symbols and white space of all scripts.
+GAPS = r"[\p{P}\p{S}\x{85}\x{A0}\x{1680}\x{2000}-\x{200B}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+# Characters of scripts without spaces between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def folded(texts: pd.Series) -> pa.Array:
-    """Lower-cased texts, NULL as empty."""
-    return large_text(pa.array(texts.str.lower(), pa.string(), from_pandas=True))
+    """Lower-cased texts with a separator byte between all words, NULL as empty."""
+    lower = large_text(pa.array(texts.str.lower(), pa.large_string(), from_pandas=True))
+    return pc.replace_substring_regex(pc.replace_substring_regex(lower, GAPS, " "), UNSPACED, r" \1 ")
 
 
 def _free_windows(marked: np.ndarray, length: int) -> np.ndarray:
