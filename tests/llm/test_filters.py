@@ -125,6 +125,13 @@ def test_chats(spark):
     assert chat_snapshots.render_maximal(spark, logged.limit(0)).count() == 0
 
 
+def test_repeated_turns_are_combined_before_the_shuffle(spark):
+    logged = spark.createDataFrame([(1, 0, "user", "Hello")] * 9, "conv_id long, turn int, role string, text string")
+    prefixes = chat_snapshots.turn_prefixes(logged)
+    assert [(r.n_turns, r.is_whole) for r in prefixes.collect()] == [(1, True)]
+    assert "Aggregate" in prefixes._jdf.queryExecution().optimizedPlan().toString().partition("Window")[2]
+
+
 def test_token_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCKS_PER_GROUP", 3)
     rng, want = np.random.default_rng(0), set()

@@ -41,13 +41,9 @@ def turn_prefixes(logged: DataFrame) -> DataFrame:
     """One row per beginning of each conversation: conv_id, n_turns, two running hashes, is_whole."""
     turns = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
     so_far = turns.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = F.struct("turn", "a", "b")
-    ordered = (
-        _messages(logged)
-        .select("conv_id", "turn", "a", "b", F.lag(row).over(turns).alias("last"))
-        .where(~F.col("last").eqNullSafe(row))
-        .withColumn("n_turns", F.row_number().over(turns))
-    )
+    # Repeated rows are combined before the shuffle: a conversation may be logged very often.
+    distinct = _messages(logged).select("conv_id", "turn", "a", "b").distinct()
+    ordered = distinct.withColumn("n_turns", F.row_number().over(turns))
     # Each message is hashed with its place, so their exclusive or depends on the order.
     return ordered.select(
         "conv_id",
