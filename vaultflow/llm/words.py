@@ -84,11 +84,11 @@ def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     starts = np.flatnonzero(inside & (after_gap | edge[:-1]))
     ends = np.flatnonzero(inside & (before_gap | edge[1:])) + 1
     first = np.searchsorted(starts, offsets)
-    return Words(data, starts, ends, first, _hash_words(data, starts, ends))
+    return Words(data, starts, ends, first, hash_spans(data, starts, ends))
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash each word eight bytes at a time."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the bytes of each span, eight at a time."""
     length = ends - starts
     hashes = mix(length.astype(U64) + U64(BASE))
     if not len(starts):
