@@ -6,7 +6,7 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins at runtime (broadcasts a
 # side only once its measured size is small, splits skewed partitions) and
@@ -107,6 +107,29 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkTables:
+    """Intermediate tables of one run, in a fresh folder under the shared checkpoint root.
+
+    A table can be dropped once nothing reads it any more. Only tables that this
+    object wrote can be, so nothing else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._folder, self._names = spark, work_dir(spark, purpose), set()
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and return the written table."""
+        path = f"{self._folder}/{name}"
+        df.write.parquet(path)
+        self._names.add(name)
+        return self._spark.read.parquet(path)
+
+    def drop(self, name: str) -> None:
+        self._names.remove(name)
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     return (_conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse").rstrip("/")
 
