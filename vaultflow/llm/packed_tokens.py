@@ -132,22 +132,37 @@ def chunk_table(tokenizer: Tokenizer) -> ChunkTable:
     """
     config = json.loads(tokenizer.to_str())
     splitter = config["pre_tokenizer"] or {}
-    cut = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    by_word = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     visible = np.zeros(256, bool)
-    if cut and config["normalizer"] is None:
+    if by_word and config["normalizer"] is None:
         visible[0x21:0x7F] = visible[0xC3:] = True
         # White space before a token with a meaning of its own is left to the tokenizer, too.
         visible[[*MAYBE_WHITE_SPACE, *(token["content"].encode()[0] for token in config["added_tokens"])]] = False
+    # A byte-level token has one character per byte; added ones stand for themselves.
+    n_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        n_bytes[i] = len(token)
+    for token in config["added_tokens"]:
+        n_bytes[token["id"]] = len(token["content"].encode())
 
     def starts(data: np.ndarray) -> np.ndarray:
         found = np.zeros(len(data), bool)
         found[:-1] = (data[:-1] == 0x20) & visible[data[1:]]
         return found
 
-    def encode(chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def encode(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Chunks that start a word can follow any other, so the tokenizer gets them as long texts.
+        alone = np.append(~starts(data)[edges[:-1]], True) if len(data) else np.ones(len(edges), bool)
+        alone[0] = True
+        places = edges[alone]
+        texts = [data[a:b].tobytes().decode() for a, b in zip(places[:-1], places[1:])]
+        found = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(found)
+        if len(texts) == len(edges) - 1:
+            return ids, np.array([len(own) for own in found])
+        return ids, np.diff(np.searchsorted(np.cumsum(n_bytes[ids]), edges, side="right"))
 
-    return ChunkTable(encode, starts)
+    return ChunkTable(starts, encode)
 
 
 def write_packed_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -214,7 +229,9 @@ def read_packed_ids(spark: SparkSession, folder: str) -> DataFrame:
                 ["doc_id", "start", "ids"],
             )
 
-    return pieces.repartition("file", "piece").mapInArrow(run, "doc_id long, start long, ids binary")
+    # Rows are few but stand for much work. With a fixed number of partitions, Spark doesn't put them into one.
+    spread = pieces.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file", "piece")
+    return spread.mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def packed_ids_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
