@@ -161,3 +161,33 @@ def test_overlapping_runs_each_read_complete_tables(spark, sf001):
     alone = {t: clean_table(read_raw_table(spark, sf001, t), t, as_of="2024-12-31", newest_wins=True).count() for t in TABLES}
     alone["customer_transaction_summary"] = alone["customers"]
     assert sorted(map(tuple, found)) == sorted((n, t, rows) for n in (1, 2, 3) for t, rows in alone.items())
+
+
+def test_a_new_session_finds_the_version_published_last(spark, tmp_path, monkeypatch):
+    """A slow run starts first and publishes last; after the catalog forgets the table, its rows come back."""
+    import datetime as dt
+
+    from vaultflow.schemas import SILVER_SCHEMAS
+    from vaultflow.sources import catalog
+
+    schema, name = SILVER_SCHEMAS["branches"], "silver.branches"
+
+    def rows(branch_id: int):
+        return spark.createDataFrame([(branch_id, *[None] * (len(schema) - 1))], schema)
+
+    conform = catalog.conform
+
+    def slow(df, schema):
+        monkeypatch.setattr(catalog, "conform", conform)
+        catalog.overwrite_table(spark, rows(2), name, schema)  # starts later, publishes first
+        return conform(df, schema)
+
+    monkeypatch.setattr(catalog, "conform", slow)
+    catalog.overwrite_table(spark, rows(1), name, schema)
+    current = spark.table(name).inputFiles()[0]
+    spark.sql(f"DROP TABLE {name}")
+    catalog.create_silver_table(spark, "branches")
+    assert [r.branch_id for r in spark.table(name).collect()] == [1]
+    old = catalog.old_versions(spark, name, dt.datetime.now(dt.timezone.utc))
+    assert old and not any(version.rpartition("/")[2] in current for version in old)
+    assert catalog.old_versions(spark, name, dt.datetime(2000, 1, 1)) == []

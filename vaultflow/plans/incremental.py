@@ -23,7 +23,7 @@ Either way any series of runs equals one run over all rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ from vaultflow.sources.catalog import overwrite_table
 from vaultflow.sources.raw import read_raw_table
 
 INITIAL_RUN = "initial"
+RETIRED = "vaultflow.merge.retired"
 
 
 def _utc(ts: dt.datetime) -> dt.datetime:
@@ -52,16 +53,12 @@ def current_watermark(spark: SparkSession, state_root: str):
     return row["w"] if row else None
 
 
-def _cleaner(table: str, as_of: dt.date, run_ts: dt.datetime) -> Callable[[DataFrame], DataFrame]:
-    spec = silver_plans.SPECS[table]
+def clean_current(df: DataFrame, table: str, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """The cleaning rules of a silver table on rows that have each id once."""
     ctx = silver_plans.RunContext(as_of, run_ts)
-
-    def clean(df: DataFrame) -> DataFrame:
-        for step in spec.steps:
-            df = step(df, ctx)
-        return df
-
-    return clean
+    for step in silver_plans.SPECS[table].steps:
+        df = step(df, ctx)
+    return df
 
 
 def merge_increment(
@@ -90,6 +87,8 @@ def merge_increment(
     day = resolve_as_of(as_of)
     ts = resolve_run_ts(run_ts, day)
     checkpoint_root(spark)
+    if state_root in retired_change_logs(spark, name):
+        raise ValueError(f"{state_root} holds rows that were erased from {name}; start a new change log")
     w = current_watermark(spark, state_root)
     delta = raw
     if w is not None:
@@ -102,7 +101,7 @@ def merge_increment(
     newest = latest_rows(delta, key).checkpoint(eager=True)
     high = delta.agg(F.max("updated_at").alias("h")).first()["h"]
     if high is not None:
-        kept = _cleaner(table, day, ts)(newest)
+        kept = clean_current(newest, table, day, ts)
         schema = SILVER_SCHEMAS[table]
         data_cols = [f.name for f in schema.fields if f.name != SILVER_AUDIT]
         upserts = kept.select(
@@ -204,6 +203,23 @@ def table_mark(spark: SparkSession, name: str, state_root: str) -> str | None:
     return props.get("vaultflow.merge.run", "unknown")
 
 
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
+def retired_change_logs(spark: SparkSession, name: str) -> list[str]:
+    """Change logs that a table must not be merged from any more."""
+    return json.loads(_properties(spark, name).get(RETIRED, "[]")) if spark.catalog.tableExists(name) else []
+
+
+def retire_change_log(spark: SparkSession, name: str) -> None:
+    """Stop merges into a table from continuing its present change log, as before rows are erased from the table."""
+    log = _properties(spark, name).get("vaultflow.merge.change_log")
+    if log:
+        retired = json.dumps(sorted({*retired_change_logs(spark, name), log}))
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{RETIRED}' = '{retired}')")
+
+
 def mark_table(spark: SparkSession, name: str, state_root: str, run_id: str | None) -> None:
     spark.sql(
         f"ALTER TABLE {name} SET TBLPROPERTIES ("

@@ -30,7 +30,7 @@ from vaultflow.operators.dedup import keep_one_per_key
 from vaultflow.schemas import KEYS, TABLES
 from vaultflow.session import resolve_as_of, resolve_run_ts
 from vaultflow.sources.catalog import write_silver_table
-from vaultflow.sources.raw import read_raw_table
+from vaultflow.sources.raw import read_raw_table, with_batch
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class RunContext:
 
 Step = Callable[[DataFrame, RunContext], DataFrame]
 
-# Partition column of a raw layer written per ingest batch.
+# The ingest batch that a raw row came with.
 BATCH_COLUMN = "batch_id"
 
 GENDER_CODES = {"male": "M", "female": "F"}
@@ -293,9 +293,9 @@ def refresh_silver_table(
     """
     day = resolve_as_of(as_of)
     ts = resolve_run_ts(run_ts, day)
-    raw = read_raw_table(spark, raw_root, table)
+    raw = with_batch(read_raw_table(spark, raw_root, table))
     if transform is not None:
-        cleaned = raw.transform(transform)
+        cleaned = raw.drop(BATCH_COLUMN).transform(transform)
     else:
         cleaned = spec_for(table, keep_open, newest_wins).clean(raw, RunContext(day, ts))
     return write_silver_table(spark, cleaned, table, ts)

@@ -6,9 +6,9 @@ database folder, so a new session re-attaches the files an earlier one wrote.
 Replacing a table never touches the files that readers may be using: the new
 rows are conformed to the declared schema by column name and written to a new
 folder, a version, and only then does the table point to it. Runs that overlap
-each publish a complete version, and the last one stays. A query that started
-on an earlier version finishes on it; removing old versions is left to the
-storage's retention rules.
+each publish a complete version, and the last one stays, also for a new session:
+publishing leaves a dated mark beside the versions. A query that started on an
+earlier version finishes on it. ``old_versions`` lists what can be removed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from vaultflow.operators.rules import add_audit_column
 from vaultflow.schemas import GOLD_AUDIT, GOLD_SCHEMAS, SILVER_AUDIT, SILVER_SCHEMAS
+from vaultflow.session import path_exists
 
 
 def _quote(name: str) -> str:
@@ -42,15 +43,33 @@ def ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all files and folders in a folder, in order; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
 def latest_version(spark: SparkSession, location: str) -> str | None:
-    """The newest complete version of the table with this base folder."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{location}.versions")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    paths = sorted((s.getPath().toString() for s in fs.listStatus(root)), reverse=True)
-    return next((p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))), None)
+    """The version of the table with this base folder that was published last."""
+    marks = _names(spark, f"{location}.published")
+    if marks:
+        return f"{location}.versions/{marks[-1].partition('-')[2]}"
+    # Versions from before there were marks are named after the time they were started.
+    complete = [v for v in _names(spark, f"{location}.versions") if path_exists(spark, f"{location}.versions/{v}/_SUCCESS")]
+    return f"{location}.versions/{complete[-1]}" if complete else None
+
+
+def old_versions(spark: SparkSession, name: str, before: dt.datetime) -> list[str]:
+    """Folders of a table's versions that were replaced before a time (UTC); no query that started since reads them.
+
+    Versions that are still being written or were never published aren't listed.
+    """
+    database, table = name.split(".", 1)
+    location = f"{database_location(spark, database)}/{table}"
+    marks = [mark.partition("-") for mark in _names(spark, f"{location}.published")]
+    limit = before.replace(tzinfo=before.tzinfo or dt.timezone.utc).timestamp() * 1e9
+    return [f"{location}.versions/{version}" for (_, _, version), (replaced, _, _) in zip(marks, marks[1:]) if int(replaced) < limit]
 
 
 def create_table(
@@ -108,10 +127,11 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, schema: T.Str
     """Publish ``df`` (conformed to ``schema``) as the table's new version; ``df`` may read the table itself."""
     create_table(spark, name, schema)
     database, table = name.split(".", 1)
-    # Names sort by time, so that a new session finds the newest version.
-    version = f"{database_location(spark, database)}/{table}.versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    conform(df, schema).write.parquet(version)
-    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
+    location, version = f"{database_location(spark, database)}/{table}", uuid.uuid4().hex
+    conform(df, schema).write.parquet(f"{location}.versions/{version}")
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}.published/{time.time_ns():020d}-{version}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}.versions/{version}'")
     spark.catalog.refreshTable(name)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.schemas import RAW_SCHEMAS
 from vaultflow.session import path_exists
+from vaultflow.sources.live_files import read_live
 
 RAW_LAYER = "bronze"
 # Characters that Spark writes as %XX in the names of partition folders.
@@ -27,8 +28,17 @@ def parquet_layer_path(root: str, table: str, layer: str = RAW_LAYER) -> str:
 
 
 def read_parquet_layer(spark: SparkSession, root: str, table: str, layer: str = RAW_LAYER) -> DataFrame:
-    """Every file under ``{root}/{layer}/{table}`` (all snapshots, all batches)."""
-    return spark.read.parquet(parquet_layer_path(root, table, layer))
+    """Every row under ``{root}/{layer}/{table}``: appended copies and batches, in the source's columns.
+
+    Files that a compaction or erasure replaced don't count (``sources.live_files``).
+    """
+    return read_live(spark, parquet_layer_path(root, table, layer))
+
+
+def with_batch(raw: DataFrame) -> DataFrame:
+    """``raw``, as read from files, with the id of the ingest batch in the column batch_id (NULL for plain appends)."""
+    batch = F.regexp_extract(F.input_file_name(), "/batch_id=([^/]+)/", 1)
+    return raw.withColumn("batch_id", F.nullif(batch, F.lit("")))
 
 
 def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -62,7 +62,8 @@ def read_raw_stream(
     otherwise the folder ``{raw_root}/{table}`` or the raw layer folder
     ``{raw_root}/bronze/{table}``.
     """
-    reader = spark.readStream.schema(schema)
+    # Appended files and folders of batches may lie side by side.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     root = raw_root.rstrip("/")
