@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import math
 import numpy as np
 import pytest
 
@@ -143,3 +145,19 @@ def test_token_files(spark, tmp_path, monkeypatch):
         want |= {(str(name), i, a, b - a) for i, (a, b) in enumerate(zip(starts, ends))}
     found = token_files.document_lengths(spark, str(tmp_path), separator=2, block_tokens=7).collect()
     assert {(r.path.rpartition("/")[2], *r[1:]) for r in found} == want and len(found) == len(want)
+
+
+def test_toxicity_does_not_depend_on_how_rows_are_split(spark):
+    """Made-up texts, a fifth of them toxic, with near copies that are labelled differently."""
+    rng = random.Random(8)
+    words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    rows = []
+    for i in range(600):
+        text = [rng.choice(words) for _ in range(40)] + ["Zo​gréx"] * (i % 5 == 0)
+        rows += [(2 * i, " ".join(text), int(i % 5 == 0)), (2 * i + 1, " ".join([*text, "again"]), int(i % 7 == 0))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models = [toxicity.train(spark, table.select("doc_id", "text").repartition(n), table.select("doc_id", "toxic").repartition(n)) for n in (3, 11)]
+    assert models[0] == models[1] and any("zogrex" in term for term in models[0].lexicon)
+    automaton, text = models[0].automaton(), rows[0][1]
+    found = sum(w * toxicity.fold(text).count(term) for term, w in models[0].lexicon.items())
+    assert toxicity.text_features(automaton, text)[0] == pytest.approx(math.log1p(max(found, 0.0)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import pytest
+
 from vaultflow.llm.page_text import main_text
 
 LONG = "The baker mixes flour, water and salt, waits for an hour, and then folds the dough by hand. " * 4
@@ -53,3 +56,30 @@ def test_names_of_elements_around_the_article():
 def test_pages_without_a_main_text():
     assert main_text("") == main_text(f"<nav>{MENU}</nav>") == main_text(MENU) == ""
     assert main_text("Only text &amp; no tags") == "Only text & no tags"
+
+POST = "The ferry leaves at noon. It carries mail, salt and two goats; nobody else boards today."
+REMARK = "I took that ferry once, and it was late. " * 12
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        # Made-up pages whose comments are longer than the story.
+        f'<body><div class="story"><p>{POST}</p></div><div class="comments"><p>{REMARK}</p></div></body>',
+        f'<main><article><p>{POST}</p></article><section class="comments-area"><article>{REMARK}</article><article>{REMARK}</article></section></main>',
+        f'<body><article><p>{POST}</p></article><article class="comment">{REMARK}</article></body>',
+        f'<body><div><p>{POST}</p></div><div class="comments-section"><p>{REMARK}</p></div><div class="footer-bottom">{REMARK}</div></body>',
+        f'<body class="sidebar-open"><div id="sidebar-left">{REMARK}</div><div class="with-sidebar"><p>{POST}</p></div><div class="cookie-bar">{REMARK}</div></body>',
+        f'<div class="widget-area"><article><p>{POST}</p></article></div>',
+        f'<form action="/all"><div><p>{POST}</p></div></form>',
+    ],
+)
+def test_comments_and_sidebars_go_whatever_their_length(page):
+    assert main_text(page) == POST
+
+
+def test_broken_pages_take_time_in_line_with_their_length():
+    for part in ("<div>", "<div>a", '<a "', "<p class='"):
+        start = time.process_time()
+        main_text(part * 20_000)
+        assert time.process_time() - start < 15

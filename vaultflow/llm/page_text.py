@@ -28,8 +28,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A comment or declaration, or a tag with its slash, name and attributes.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.S)
+# A comment or declaration, or a tag with its slash, name and attributes. Their number is limited, so that
+# quotes without an end don't make every tag a search through the whole page.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">]+){0,500}+)>""", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_PARTS = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、؟]")
@@ -63,6 +64,12 @@ OTHER_NAMES = frozenset(
     "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu "
     "main-nav page-footer related-articles related-posts share-buttons site-footer site-header site-nav".split()
 )
+# Names that show that an element holds the main text, even if it has others, too.
+CONTENT_NAMES = frozenset("article content main story".split())
+# Name parts of an element that holds the whole page rather than what the name begins with.
+WHOLE_PAGE = frozenset("layout page enabled open".split())
+# Elements below this depth are put beside each other, as browsers do, so unclosed tags don't nest without end.
+MAX_DEPTH = 64
 # Elements that divide a page; others hold text of the element around them.
 SECTIONS = frozenset("html body div section article main form center".split()) | {""}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -132,6 +139,8 @@ def blocks_of(page: str) -> list[Block]:
         else:
             _close(stack, SELF_CLOSING.get(name, set()) | ({"p"} if name in ENDS_PARAGRAPH else set()))
             if name not in VOID:
+                if len(stack) >= MAX_DEPTH:
+                    stack.pop()
                 stack.append(_element(name, tag[3], stack[-1]))
         if name not in INLINE:
             path = tuple(e.label for e in stack[1:] if e.name not in INLINE)
@@ -160,10 +169,25 @@ def _sizes(blocks: list[Block]) -> Counter[Element]:
     return sizes
 
 
+def _has_other_name(element: Element) -> bool:
+    """Whether a class, id or role says that the element surrounds an article, as in "comments" or "sidebar-left"."""
+    if element.name in ("html", "body") or element.names & CONTENT_NAMES:
+        return False
+    for name in element.names:
+        first, *rest = re.split(r"[-_]+", name)
+        if name in OTHER_NAMES or first in OTHER_NAMES and WHOLE_PAGE.isdisjoint(rest):
+            return True
+    return False
+
+
 def _longest(sizes: Counter[Element]) -> list[Element]:
-    """The article and the main element with the most text."""
-    found = ([e for e in sizes if e.name == name] for name in CONTENT_TAGS)
-    return [max(own, key=sizes.get) for own in found if own]
+    """The article and the main element with the most text; those in comments and the like only count if there are no others."""
+    found = []
+    for name in CONTENT_TAGS:
+        own = [e for e in sizes if e.name == name]
+        apart = [e for e in own if not any(map(_has_other_name, e.line()))]
+        found += [max(apart or own, key=sizes.get)] if own else []
+    return found
 
 
 def _outside(blocks: list[Block], dropped: set[Element]) -> list[Block]:
@@ -174,7 +198,7 @@ def _without_surroundings(blocks: list[Block]) -> list[Block]:
     """The blocks outside menus, footers, adverts and the like.
 
     An element around the page's article is none of these, whatever its name,
-    nor is one with most of the text if no article stands beside it.
+    nor is a form with most of the text if no article stands beside it.
     """
     sizes = _sizes(blocks)
     longest = _longest(sizes)
@@ -195,8 +219,8 @@ def _without_surroundings(blocks: list[Block]) -> list[Block]:
     def surrounds(element: Element) -> bool:
         if element.name in ("", "html", "body") or element in around:
             return False
-        if element.name != "form" and not element.names & OTHER_NAMES:
-            return False
+        if element.name != "form" or _has_other_name(element):
+            return _has_other_name(element)
         beside = len(content) - inside[element] - sum(e.name in CONTENT_TAGS for e in element.line())
         return beside > 0 or 2 * sizes[element] <= sizes[blocks[0].element]
 

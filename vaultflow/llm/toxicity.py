@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton.
 
 Texts are folded first: lower case, characters of other alphabets that look
-Latin, and digits or symbols that stand for letters ("1d10t"). The lexicon holds
+Latin, letters without their accents, and digits or symbols that stand for letters
+("1d10t"); invisible characters are left out. The lexicon holds
 words and word beginnings with a weight each, and exception phrases, which take
 back the weight of a term inside them. A text's weight is related to its length
 and turned into a probability by a logistic curve.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,9 +42,13 @@ THRESHOLD = 0.3
 LOOKALIKES = dict(zip("авекмнорстухіјѕһԁӏαβεικνορτυχ", "abekmhopctyxijshdlabeiknoptux"))
 # Digits and symbols, and the letters that they stand for.
 STAND_INS = dict(zip("0134578@$", "oieastbas"))
+# Accents on their own, soft hyphens, and characters without a width.
+INVISIBLE = [*range(0x300, 0x370), 0xAD, *range(0x200B, 0x2010), 0x2060, 0xFEFF]
 # Full-width letters, and white space for the rest of ASCII.
 FOLD = str.maketrans(
     {chr(c): " " for c in range(128) if not chr(c).isalnum()}
+    | {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in range(0xC0, 0x250)}
+    | {chr(c): None for c in INVISIBLE}
     | {chr(0xFF41 + i): chr(ord("a") + i) for i in range(26)}
     | LOOKALIKES
     | STAND_INS
@@ -53,7 +59,6 @@ STEM_LENGTHS = range(3, 9)
 MIN_TEXTS = 5
 MIN_LOG_ODDS = 1.0
 MIN_PHRASE_TEXTS = 3
-MAX_TERMS = 5000
 
 
 def fold(text: str) -> str:
@@ -163,7 +168,6 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         .select("term", odds.alias("weight"), (odds - 1.96 * F.sqrt(1 / toxic + 1 / clean)).alias("least"))
         .where(F.col("least") > MIN_LOG_ODDS)
         .orderBy(F.desc("least"), F.desc(F.length("term")), "term")
-        .limit(MAX_TERMS)
         .collect()
     )
     chosen: dict[str, float] = {}
@@ -188,7 +192,6 @@ def learn_exceptions(labelled: DataFrame, lexicon: dict[str, float]) -> dict[str
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((F.col("clean") >= MIN_PHRASE_TEXTS) & (F.col("toxic") == 0))
         .orderBy(F.desc("clean"), "term")
-        .limit(MAX_TERMS)
         .collect()
     )
     automaton = model.automaton()
@@ -219,8 +222,10 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
     texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # The sample's size is bounded by max_rows, so it is sent to the texts and not they to it.
-    joined = texts.join(F.broadcast(sample), "doc_id").select("text", "toxic", F.pandas_udf(smallest_shingle, "long")("text").alias("code"))
-    rows = joined.dropDuplicates(["code"]).checkpoint()
+    code = F.pandas_udf(smallest_shingle, "long")("text").alias("code")
+    joined = texts.join(F.broadcast(sample), "doc_id").select(code, F.struct("doc_id", "toxic", "text").alias("row"))
+    # Of near copies, the one with the smallest doc_id counts, however Spark splits the rows.
+    rows = joined.groupBy("code").agg(F.min("row").alias("row")).select("code", "row.text", "row.toxic").checkpoint()
     half = F.pmod(F.xxhash64("code"), F.lit(2))
     learn, fit = rows.where(half == 0).select("text", "toxic"), rows.where(half == 1).select("text", "toxic")
     lexicon = learn_lexicon(learn)
@@ -237,6 +242,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int
             yield pd.DataFrame(found, columns=["weight", "density"]).assign(toxic=batch["toxic"].to_numpy())
 
     points = fit.mapInPandas(features, "weight double, density double, toxic int").toPandas()
+    points = points.sort_values(list(points.columns))  # sums of fractions depend on their order
     if points["toxic"].nunique() == 2:
         model.curve = fit_curve(points[["weight", "density"]].to_numpy(), points["toxic"].to_numpy())
     return model
