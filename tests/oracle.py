@@ -16,7 +16,7 @@ from vaultflow.schemas import TABLES
 def duck(sf_dir: str, extra_tables: tuple[str, ...] = ()) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES + tuple(extra_tables):
+    for t in (*TABLES, "transfer_legs", *extra_tables):
         path = os.path.join(sf_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
@@ -24,6 +24,8 @@ def duck(sf_dir: str, extra_tables: tuple[str, ...] = ()) -> duckdb.DuckDBPyConn
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

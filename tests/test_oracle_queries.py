@@ -7,8 +7,9 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from vaultflow.plans import entities, gold, incremental, layers, monitoring, quality, reports, silver, steps
+from vaultflow.plans import entities, gold, incremental, layers, monitoring, patterns, quality, reports, silver, steps, transfers
 from vaultflow.streaming import jobs as streams
+from vaultflow.streaming import sessions
 
 PAIRS = {
     "silver_branches": (silver.silver_branches, silver.SILVER_BRANCHES_SQL),
@@ -54,6 +55,11 @@ PAIRS = {
         incremental.INCREMENTAL_SILVER_TRANSACTIONS_SQL,
     ),
     "upsert_silver_customers": (incremental.upsert_silver_customers, incremental.UPSERT_SILVER_CUSTOMERS_SQL),
+    "categories_bought_together": (patterns.categories_bought_together, patterns.CATEGORIES_BOUGHT_TOGETHER_SQL),
+    "product_journeys": (patterns.product_journeys, patterns.PRODUCT_JOURNEYS_SQL),
+    "transfer_matching": (transfers.transfer_matching, transfers.TRANSFER_MATCHING_SQL),
+    "circular_transfers": (transfers.circular_transfers, transfers.CIRCULAR_TRANSFERS_SQL),
+    "stream_card_sessions": (sessions.stream_card_sessions, sessions.STREAM_CARD_SESSIONS_SQL),
     "stream_card_daily_spend": (streams.stream_card_daily_spend, streams.STREAM_CARD_DAILY_SPEND_SQL),
     "stream_card_velocity_alerts": (streams.stream_card_velocity_alerts, streams.STREAM_CARD_VELOCITY_ALERTS_SQL),
     "stream_account_net_flow": (streams.stream_account_net_flow, streams.STREAM_ACCOUNT_NET_FLOW_SQL),
