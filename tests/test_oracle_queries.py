@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from vaultflow.plans import entities, gold, incremental, layers, monitoring, patterns, quality, reports, silver, steps, transfers
+from vaultflow.plans import cases, entities, gold, incremental, layers, monitoring, patterns, quality, reports, silver, steps, transfers
 from vaultflow.streaming import jobs as streams
 from vaultflow.streaming import sessions
 
@@ -59,6 +59,7 @@ PAIRS = {
     "product_journeys": (patterns.product_journeys, patterns.PRODUCT_JOURNEYS_SQL),
     "transfer_matching": (transfers.transfer_matching, transfers.TRANSFER_MATCHING_SQL),
     "circular_transfers": (transfers.circular_transfers, transfers.CIRCULAR_TRANSFERS_SQL),
+    "customer_alert_cases": (cases.customer_alert_cases, cases.CUSTOMER_ALERT_CASES_SQL),
     "stream_card_sessions": (sessions.stream_card_sessions, sessions.STREAM_CARD_SESSIONS_SQL),
     "stream_card_daily_spend": (streams.stream_card_daily_spend, streams.STREAM_CARD_DAILY_SPEND_SQL),
     "stream_card_velocity_alerts": (streams.stream_card_velocity_alerts, streams.STREAM_CARD_VELOCITY_ALERTS_SQL),
