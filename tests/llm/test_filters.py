@@ -153,7 +153,7 @@ def test_toxicity_does_not_depend_on_how_rows_are_split(spark):
     words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
     rows = []
     for i in range(600):
-        text = [rng.choice(words) for _ in range(40)] + ["Zo​gréx"] * (i % 5 == 0)
+        text = [rng.choice(words) for _ in range(40)] + ["Zo​grex"] * (i % 5 == 0)
         rows += [(2 * i, " ".join(text), int(i % 5 == 0)), (2 * i + 1, " ".join([*text, "again"]), int(i % 7 == 0))]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     models = [toxicity.train(spark, table.select("doc_id", "text").repartition(n), table.select("doc_id", "toxic").repartition(n)) for n in (3, 11)]

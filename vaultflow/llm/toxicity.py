@@ -1,8 +1,7 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton.
 
 Texts are folded first: lower case, characters of other alphabets that look
-Latin, letters without their accents, and digits or symbols that stand for letters
-("1d10t"); invisible characters are left out. The lexicon holds
+Latin, and digits or symbols that stand for letters ("1d10t"); invisible characters are left out. The lexicon holds
 words and word beginnings with a weight each, and exception phrases, which take
 back the weight of a term inside them. A text's weight is related to its length
 and turned into a probability by a logistic curve.
@@ -23,7 +22,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -47,7 +45,6 @@ INVISIBLE = [*range(0x300, 0x370), 0xAD, *range(0x200B, 0x2010), 0x2060, 0xFEFF]
 # Full-width letters, and white space for the rest of ASCII.
 FOLD = str.maketrans(
     {chr(c): " " for c in range(128) if not chr(c).isalnum()}
-    | {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in range(0xC0, 0x250)}
     | {chr(c): None for c in INVISIBLE}
     | {chr(0xFF41 + i): chr(ord("a") + i) for i in range(26)}
     | LOOKALIKES
