@@ -20,6 +20,7 @@ from vaultflow.plans.parallel import run_per_table
 from vaultflow.schemas import GOLD_SCHEMAS, KEYS, SILVER_SCHEMAS, TABLES
 from vaultflow.session import path_exists, work_dir
 from vaultflow.sources.catalog import overwrite_table
+from vaultflow.sources.evolution import read_merged
 from vaultflow.sources.live_files import attach_files, read_changes, read_files, rewrite_files
 from vaultflow.sources.raw import parquet_layer_path, read_raw_table
 
@@ -46,7 +47,7 @@ def compact_table(spark: SparkSession, root: str, table: str) -> dict:
 
     def choose(files: list[str]) -> tuple:
         before, after = Observation(), Observation()
-        rows = read_files(spark, files)
+        rows = read_merged(spark, files)
         size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
         distinct = rows.observe(before, F.count(F.lit(1)).alias("n")).distinct().coalesce(math.ceil(size / FILE_BYTES) or 1)
         kept = distinct.observe(after, F.count(F.lit(1)).alias("n")).sortWithinPartitions("updated_at")
@@ -147,7 +148,7 @@ def erase_from_raw(spark: SparkSession, root: str, table: str, ids: dict[str, Da
         found = marked.groupBy("file").agg(F.count(F.lit(1)).alias("n"), F.count("hit").alias("deleted")).collect()
         note = {"rows_before": sum(r["n"] for r in found), "rows_deleted": sum(r["deleted"] for r in found)}
         hit = [r["file"] for r in found if r["deleted"]]
-        return hit, without_erased(read_files(spark, hit), table, ids) if hit else None, lambda: note
+        return hit, without_erased(read_merged(spark, hit), table, ids) if hit else None, lambda: note
 
     return rewrite_files(spark, parquet_layer_path(root, table), job, choose)
 

@@ -84,7 +84,9 @@ def create_table(
     if spark.catalog.tableExists(name):
         return
     location = f"{database_location(spark, database)}/{table}"
-    location = latest_version(spark, location) or location
+    version = latest_version(spark, location)
+    if version:  # which may have been written with other columns
+        location, schema = version, spark.read.parquet(version).schema
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({ddl_columns(schema)}) "
@@ -123,15 +125,31 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _point_to(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Let a table read the files at ``location``, which have these columns."""
+    if ddl_columns(spark.table(name).schema) == ddl_columns(schema):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+        return
+    # Parquet tables can't change the types or the order of their columns, so the entry in the catalog is
+    # made anew. That leaves the files of an external table alone.
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} has other columns and keeps its own files, so it can't be replaced")
+    spark.sql(f"DROP TABLE {_quote(name)}")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({ddl_columns(schema)}) USING parquet LOCATION '{location}'")
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType) -> None:
-    """Publish ``df`` (conformed to ``schema``) as the table's new version; ``df`` may read the table itself."""
+    """Publish ``df`` (conformed to ``schema``) as the table's new version; ``df`` may read the table itself.
+
+    If the table had other columns before, it is missing from the catalog for a moment.
+    """
     create_table(spark, name, schema)
     database, table = name.split(".", 1)
     location, version = f"{database_location(spark, database)}/{table}", uuid.uuid4().hex
     conform(df, schema).write.parquet(f"{location}.versions/{version}")
     mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}.published/{time.time_ns():020d}-{version}")
     mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
-    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}.versions/{version}'")
+    _point_to(spark, name, f"{location}.versions/{version}", schema)
     spark.catalog.refreshTable(name)
 
 
