@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import math
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm.rows import SCHEMA, documents
@@ -42,6 +43,48 @@ def test_tiles_are_the_longest_first_and_do_not_overlap():
     assert tiling.tile(doc, item, 1) == [(4, 1, 5), (0, 0, 1)]
 
 
+def plain_tiling(doc: list[str], item: list[str], min_match: int) -> list[int]:
+    """Lengths of the tiles, found by comparing all pairs of places."""
+    doc, item, tiles = list(doc), list(item), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] is not None:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < min_match:
+            return tiles
+        doc[i : i + n] = item[j : j + n] = [None] * n
+        tiles.append(n)
+
+
+@pytest.mark.parametrize("min_coverage", [0.0, 0.5, 0.8, 1.0])
+def test_leaks_equal_a_plain_search(min_coverage):
+    rng = random.Random(5)
+    items = [rng.choices("abcd", k=rng.randrange(14)) for _ in range(25)]
+    docs = [rng.choices("abcd", k=rng.randrange(30)) for _ in range(20)] + [items[3] + items[4], items[5][4:] + items[5][:4]]
+    index = tiling.Benchmark(list(range(25)), pd.Series([" ".join(w) for w in items]), 3, min_coverage)
+    found = index.leaks(tiling.folded(pd.Series([" ".join(w) for w in docs])))
+    for doc, leaks in zip(docs, found):
+        tiles = {k: plain_tiling(doc, item, 3) for k, item in enumerate(items)}
+        expected = [(k, len(t), sum(t)) for k, t in tiles.items() if t and sum(t) >= min_coverage * len(items[k])]
+        assert [(leak["item_id"], leak["tiles"], leak["matched_words"]) for leak in leaks] == expected
+
+
+def test_items_with_a_common_opening_are_not_compared(monkeypatch):
+    opening = "which of the following is"
+    items = pd.Series([f"{opening} w{i} x{i} y{i} z{i} v{i} u{i}" for i in range(8000)])
+    index = tiling.Benchmark(list(range(8000)), items, 5, 0.8)
+    compared = []
+    plain = tiling.tile
+    monkeypatch.setattr(tiling, "tile", lambda *args: compared.append(1) or plain(*args))
+    found = index.leaks(tiling.folded(pd.Series([f"{opening} true", items[70]])))
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[], [70]] and len(compared) == 1
+
+
 @pytest.fixture(scope="module")
 def toxic_rows():
     rng = np.random.default_rng(1)

@@ -2,7 +2,9 @@
 
 A document leaks a benchmark item if it contains most of its words, also in
 passages that were reordered. Documents and items are first joined on seeds:
-runs of ``min_match`` words that both have. For each pair, the longest run of
+runs of ``min_match`` words that both have. Of each item's seeds, only the rarest
+are looked up, just so many that no document can leak the item without one of
+them; so items that merely open with the same phrase aren't compared. For each pair, the longest run of
 words that are still unmarked in both is found with Karp-Rabin hashes and
 marked, again and again, until no run of ``min_match`` words is left. The item
 leaked if the marked tiles cover at least ``min_coverage`` of it.
@@ -85,22 +87,52 @@ def tile(doc: np.ndarray, item: np.ndarray, min_match: int) -> list[tuple[int, i
     return tiles
 
 
+def telling_seeds(seeds: np.ndarray, owners: np.ndarray, least: np.ndarray, length: int) -> np.ndarray:
+    """Which seeds to look up so that no leak is missed.
+
+    ``seeds`` are all runs of ``length`` words of the items, in order, and ``owners`` the items they are in. A
+    leak has at least ``least[item]`` words in common with the item, all of them inside common seeds. So an
+    item's rarest seeds are enough once the others cover fewer words than that.
+    """
+    _, value, count = np.unique(seeds, return_inverse=True, return_counts=True)
+    by_rarity = np.lexsort((count[value], owners))
+    sizes = np.bincount(owners, minlength=len(least))
+    rank = np.empty(len(seeds), np.int64)
+    rank[by_rarity] = np.arange(len(seeds)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+    def covered(chosen: np.ndarray) -> np.ndarray:
+        """How many words of each item the chosen seeds cover."""
+        new = np.full(len(chosen), length)
+        gaps = np.where(np.diff(owners[chosen]) == 0, np.diff(chosen), length)
+        new[:-1] = np.minimum(gaps, length)
+        return np.bincount(owners[chosen], new, len(least))
+
+    low, high = np.zeros_like(sizes), sizes
+    while (low < high).any():  # the smallest number of seeds that is enough, for all items at once
+        middle = (low + high) // 2
+        enough = covered(np.flatnonzero(rank >= middle[owners])) < least
+        low, high = np.where(enough | (low == high), low, middle + 1), np.where(enough, middle, high)
+    return rank < high[owners]
+
+
 class Benchmark:
     """A block of items with an index of their seeds."""
 
-    def __init__(self, item_ids: list[int], texts: pd.Series, min_match: int) -> None:
+    def __init__(self, item_ids: list[int], texts: pd.Series, min_match: int, min_coverage: float) -> None:
         self.item_ids = item_ids
-        self.min_match = min_match
+        self.min_match, self.min_coverage = min_match, min_coverage
         words = split_words(folded(texts), SEPARATORS)
         self.items = np.split(words.hashes, words.first[1:-1])
         seeds, owners = shingles(words, min_match)
+        telling = telling_seeds(seeds, owners, min_coverage * np.diff(words.first), min_match)
+        seeds, owners = seeds[telling], owners[telling]
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owners = seeds[order], owners[order]
         # One bit per hash prefix answers most lookups from a small table.
         self.seen = np.zeros(1 << 20, bool)
         self.seen[seeds >> U64(44)] = True
 
-    def leaks(self, texts: pa.Array, min_coverage: float) -> list[list[dict]]:
+    def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """The leaked items of each text."""
         words = split_words(texts, SEPARATORS)
         found: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -112,7 +144,7 @@ class Benchmark:
         for t, k in sorted(pairs):
             tiles = tile(words.hashes[words.first[t] : words.first[t + 1]], self.items[k], self.min_match)
             matched, size = sum(n for _, _, n in tiles), len(self.items[k])
-            if matched >= min_coverage * size:
+            if matched >= self.min_coverage * size:
                 leak = {"item_id": self.item_ids[k], "tiles": len(tiles), "matched_words": matched, "item_words": size}
                 found[t].append(leak)
         return found
@@ -122,10 +154,10 @@ def _leaks_of_block(spark: SparkSession, block: pd.DataFrame, min_match: int, mi
     shared = spark.sparkContext.broadcast((block["item_id"].tolist(), block["text"]))
 
     def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = Benchmark(*shared.value, min_match)
+        index = Benchmark(*shared.value, min_match, min_coverage)
         for batch in batches:
             texts = folded(batch)
-            found = [index.leaks(texts[a:b], min_coverage) for a, b in text_slices(texts)]
+            found = [index.leaks(texts[a:b]) for a, b in text_slices(texts)]
             yield pd.Series([leak for part in found for leak in part], dtype=object)
 
     return F.pandas_udf(leaks, LEAK)(F.col("text").cast("string"))
