@@ -145,6 +145,33 @@ def test_cascade_has_no_mistakes(spark):
     assert found == {f"k{i}" for i in range(0, 20_000, 37)}
 
 
+def test_filters_hardly_grow_with_the_corpus(spark):
+    def bits(n: int) -> int:
+        universe = spark.range(n).selectExpr("concat('k', id) AS key")
+        return sum(level.n_bits for level in url_rules.FilterCascade(universe, universe.where("key IN ('k1', 'k22', 'k333')")).levels)
+
+    assert bits(3_000_000) <= 4 * bits(3_000)
+
+
+def plain_verdict(url: str | None, rules: list[tuple[str, str, str]]) -> tuple[str | None, str]:
+    """The longest rule that fits, found by trying all of them."""
+    rest = (url or "").partition("://")[2].partition("#")[0].partition("?")[0]
+    host, slash, path = rest.partition("/")
+    host, path = f".{host.lower()}", slash + path
+    fits = [(len(h + p), h + p, verdict) for h, p, verdict in rules if host.endswith(f".{h}") and path.startswith(p)]
+    return max(fits)[1:] if fits else (None, "allow")
+
+
+def test_url_verdicts_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    rules = [("a", "/", "block"), ("b.a", "/", "allow"), ("b.a", "/x", "block"), ("c", "/x/y/", "block"), ("a.c", "/x", "allow")]
+    hosts, paths = ["a", "b.a", "c.b.a", "ab.a", "c", "a.c", "b.A.c", "xa"], ["", "/", "/x", "/x/y", "/x/y/z", "/y", "?/x", "#/x"]
+    urls = [f"http://{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', '?q=1', '#f'])}" for _ in range(300)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = url_rules.judge_urls(spark, pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
+    assert all((r.rule, r.verdict) == plain_verdict(r.url, rules) for r in found.collect())
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class=menu><a href=x>Home</a></div>
     <div id="content"><h2>A heading</h2><p>First, with <b>bold</b> &amp; more. It goes on; really.<p>Second

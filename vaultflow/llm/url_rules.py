@@ -10,8 +10,11 @@ complete set of keys is known, so exactly those false positives go into the
 second level, the rules that this one wrongly contains into the third, and so
 on until a level makes no mistake. For every key of the corpus the first level
 that says no then gives the exact answer. Filters are small constants in the
-query plan (about two bytes per rule, whatever the corpus's size), and URLs are judged by
-built-in functions, in one pass without a shuffle.
+query plan, and URLs are judged by built-in functions, in one pass without a shuffle.
+
+A filter gets so many bits that it wrongly contains about as many keys as it
+encodes. So the levels stay as small as the list of rules, while the corpus
+grows: a thousand times as many keys take about three times the bits.
 
 Defined results: NULL or a text without "://" has an empty host and path, which
 no rule fits; a URL that no rule fits gets the default verdict; repeated rules
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.session import work_dir
 
+# Fewest bits per key of a filter.
 BITS_PER_KEY = 12
 HASHES = 6
 # Rules of the standard filter: host and its subdomains, start of the path, verdict.
@@ -76,9 +80,12 @@ def bit_places(key: Column, level: int, n_bits: int) -> list[Column]:
 class BloomFilter:
     """A Bloom filter as a constant array of 64-bit words, built by an aggregation."""
 
-    def __init__(self, keys: DataFrame, level: int) -> None:
+    def __init__(self, keys: DataFrame, level: int, n_keys: int, n_others: int) -> None:
+        """``n_others`` keys that aren't in ``keys`` will be looked up, too."""
         self.level = level
-        self.n_bits = 64 * (keys.count() * BITS_PER_KEY // 64 + 1)
+        # About (HASHES * n_keys / n_bits) ** HASHES of the others are false positives.
+        bits_per_key = max(BITS_PER_KEY, HASHES * (n_others / n_keys) ** (1 / HASHES))
+        self.n_bits = 64 * (int(n_keys * bits_per_key) // 64 + 1)
         places = keys.select(F.explode(F.array(*bit_places(F.col("key"), level, self.n_bits))).alias("bit"))
         bits = F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))"))
         words = dict(places.groupBy((F.col("bit") / 64).cast("int").alias("word")).agg(bits.alias("bits")).collect())
@@ -107,10 +114,12 @@ class FilterCascade:
         outside = marked.where("listed IS NULL").select("key")
         self.levels: list[BloomFilter] = []
         encode, other = inside, outside
-        while not encode.isEmpty():
-            level = BloomFilter(encode, len(self.levels))
+        n_keys, n_others = marked.agg(F.count("listed"), F.count_if(F.col("listed").isNull())).first()
+        while n_keys:
+            level = BloomFilter(encode, len(self.levels), n_keys, n_others)
             self.levels.append(level)
             encode, other = other.where(level.may_contain(F.col("key"))), encode
+            n_keys, n_others = encode.count(), n_keys
 
     def contains(self, key: Column) -> Column:
         """The first level that says no decides: not listed at even levels, listed at odd ones."""
