@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.oracle import assert_same, duck
 from vaultflow.plans import reports, snapshot
+from vaultflow.sources.catalog import forget_table, old_versions
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +38,24 @@ def test_snapshot_reads_need_no_dedup_exchange(spark, published):
 
     plan = read_current(spark, "catalog:current_test", "transactions")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_a_query_finishes_on_the_snapshot_it_started_with(spark, sf0001):
+    def publish():
+        snapshot.publish_current_snapshot(spark, sf0001, database="current_versions", tables=("branches",))
+
+    publish()
+    started = spark.table("current_versions.branches")
+    files, rows = set(started.inputFiles()), started.count()
+    publish()
+    assert started.count() == rows and files.isdisjoint(spark.table("current_versions.branches").inputFiles())
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=1)
+    (replaced,) = old_versions(spark, "current_versions.branches", later)
+    assert all(replaced.rpartition("/")[2] in file for file in files)
+
+
+def test_tables_that_own_their_files_are_not_replaced(spark):
+    spark.sql("CREATE TABLE IF NOT EXISTS default.owned USING parquet AS SELECT 1 AS id")
+    with pytest.raises(ValueError):
+        forget_table(spark, "default.owned")
+    assert spark.table("default.owned").count() == 1

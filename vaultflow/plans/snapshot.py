@@ -11,6 +11,7 @@ instead of a raw folder.
 from __future__ import annotations
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from vaultflow.operators.dedup import latest_rows
 from vaultflow.schemas import KEYS, TABLES
-from vaultflow.sources.catalog import create_database, database_location
+from vaultflow.sources.catalog import create_database, database_location, forget_table, mark_published
 from vaultflow.sources.raw import read_raw_table
 
 CATALOG_PREFIX = "catalog:"
@@ -49,7 +50,9 @@ def publish_current_snapshot(
 ) -> DataFrame:
     """Write each table's current rows to ``{database}.{table}``, bucketed by its id, one file per bucket.
 
-    Returns one row per table with the number of current rows written.
+    Each run writes new files and then lets the table point to them, so queries that are reading the
+    snapshot finish on the one that they started with; ``sources.catalog.old_versions`` lists what can
+    be removed. Returns one row per table with the number of current rows written.
     """
     create_database(spark, database)
     location = database_location(spark, database)
@@ -58,15 +61,19 @@ def publish_current_snapshot(
         key = KEYS[table]
         current = latest_rows(read_raw_table(spark, raw_root, table), key)
         n = _bucket_count(current, buckets)
+        version = uuid.uuid4().hex
+        fresh = f"{database}.{table}_{version}"
         (
             current.repartition(n, key)
-            .write.mode("overwrite")
-            .format("parquet")
+            .write.format("parquet")
             .bucketBy(n, key)
             .sortBy(key)
-            .option("path", f"{location}/{table}")
-            .saveAsTable(f"{database}.{table}")
+            .option("path", f"{location}/{table}.versions/{version}")
+            .saveAsTable(fresh)
         )
+        forget_table(spark, f"{database}.{table}")
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {database}.{table}")
+        mark_published(spark, f"{location}/{table}", version)
         return table, spark.table(f"{database}.{table}").count()
 
     with ThreadPoolExecutor(parallelism) as pool:

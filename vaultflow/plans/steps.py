@@ -165,15 +165,23 @@ def _silver(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
     return clean_table(_raw(spark, raw_root, table), table)
 
 
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder, for plans that read it more than once."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def join_customer_accounts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Silver customers with each of their silver accounts (customers without accounts kept).
 
     The join is at account grain on customer_id, so customers holding many
     accounts are salted; customers without accounts come from an anti-join
-    against the distinct account holders.
+    against the distinct account holders. Cleaned inputs are written once,
+    as both parts read them.
     """
-    c = _silver(spark, raw_root, "customers").select("customer_id", "name")
-    a = _silver(spark, raw_root, "accounts").select("customer_id", "account_id", "status")
+    c = _saved(_silver(spark, raw_root, "customers").select("customer_id", "name"), "clean-customers")
+    a = _saved(_silver(spark, raw_root, "accounts").select("customer_id", "account_id", "status"), "clean-accounts")
     hot = sampled_hot_keys(_raw(spark, raw_root, "accounts"), "customer_id", "customer_id")
     matched = salted_join(a.where(F.col("customer_id").isNotNull()), c, "customer_id", hot, "account_id")
     holders = a.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)))
@@ -193,10 +201,11 @@ def join_account_transactions(spark: SparkSession, raw_root: str) -> DataFrame:
     salted; accounts without postings come from an anti-join against the
     distinct posting accounts (one row per account, however busy).
     """
-    ca = join_customer_accounts(spark, raw_root)
-    t = _silver(spark, raw_root, "transactions").select(
+    ca = _saved(join_customer_accounts(spark, raw_root), "customer-accounts")
+    postings = _silver(spark, raw_root, "transactions").select(
         "account_id", "transaction_id", "txn_date", "txn_type", "amount"
     )
+    t = _saved(postings, "clean-transactions")
     hot = sampled_hot_keys(_raw(spark, raw_root, "transactions"), "account_id", "account_id")
     matched = salted_join(t, ca.where(F.col("account_id").isNotNull()), "account_id", hot, "transaction_id")
     posting_accounts = t.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)))

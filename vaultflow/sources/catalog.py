@@ -125,16 +125,28 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def mark_published(spark: SparkSession, location: str, version: str) -> None:
+    """Note that this version of the table with this base folder is the current one from now on."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}.published/{time.time_ns():020d}-{version}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Remove a table's entry from the catalog, if it has one, but none of its files."""
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} owns its files, which would be deleted with its entry in the catalog")
+    spark.sql(f"DROP TABLE {_quote(name)}")
+
+
 def _point_to(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
     """Let a table read the files at ``location``, which have these columns."""
     if ddl_columns(spark.table(name).schema) == ddl_columns(schema):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         return
-    # Parquet tables can't change the types or the order of their columns, so the entry in the catalog is
-    # made anew. That leaves the files of an external table alone.
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} has other columns and keeps its own files, so it can't be replaced")
-    spark.sql(f"DROP TABLE {_quote(name)}")
+    # Parquet tables can't change the types or the order of their columns, so the entry is made anew.
+    forget_table(spark, name)
     spark.sql(f"CREATE TABLE {_quote(name)} ({ddl_columns(schema)}) USING parquet LOCATION '{location}'")
 
 
@@ -147,8 +159,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, schema: T.Str
     database, table = name.split(".", 1)
     location, version = f"{database_location(spark, database)}/{table}", uuid.uuid4().hex
     conform(df, schema).write.parquet(f"{location}.versions/{version}")
-    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}.published/{time.time_ns():020d}-{version}")
-    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+    mark_published(spark, location, version)
     _point_to(spark, name, f"{location}.versions/{version}", schema)
     spark.catalog.refreshTable(name)
 
