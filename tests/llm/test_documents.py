@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -125,3 +126,24 @@ def test_empty_tables(spark, docs):
     assert simhash.near_duplicates(spark, none).count() == 0
     assert repeated_passages.remove_repeats(spark, none).count() == 0
     assert sentence_pieces.piece_digests(none).count() == 0
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_frequent_words_are_segmented_once(max_bytes):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentence_pieces.load_model(Path(path).read_bytes())
+    sent = []
+
+    class Counting:
+        piece_to_id = staticmethod(model.piece_to_id)
+
+        @staticmethod
+        def encode(words: list[str]) -> list[list[int]]:
+            sent.extend(words)
+            return model.encode(words)
+
+    table = sentence_pieces.WordTable(Counting(), max_bytes)
+    slices = [["the cat and the dog ", "", "  a\tb"], ["the dog and the cat", "a cat "], [" "], ["the end"]]
+    for texts in slices:
+        assert table.encode(texts) == [model.encode(text) for text in texts]
+    assert (len(sent) == len(set(sent))) == (max_bytes > 0)

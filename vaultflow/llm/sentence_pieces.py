@@ -2,10 +2,10 @@
 
 In many vocabularies no piece holds a white-space marker after another
 character, so a text falls apart into marked words (markers and what follows
-them) that can be segmented on their own. Every slice of a task's texts gets a
-table of its distinct marked words; the library segments each of them once, and
-the ids are joined back by position. A table lives as long as its slice, so
-memory stays bounded however many words a corpus has.
+them) that can be segmented on their own. A task keeps a table of its distinct
+marked words; the library segments each of them once, and the ids are joined back
+by position. A table that has grown too large starts anew, so memory stays
+bounded however many words a corpus has.
 
 The ids equal those of encoding each whole text; a model that crosses markers
 or rewrites texts is refused. Defined results: NULL text counts as empty; empty
@@ -29,6 +29,9 @@ from vaultflow.llm.words import large_text, text_slices
 
 MARK = "▁"
 MARKED_WORD = re.compile(r" +[^ ]*")
+# Size at which a task's table of words starts anew, and about what an entry takes besides its characters and ids.
+TABLE_BYTES = 64 << 20
+ENTRY_BYTES = 200
 # Texts that show whether a model changes them before it splits them.
 PROBES = ("  a  b ", "ﬁ　x", "Á", "a\tb\nc", "① ½")
 
@@ -43,15 +46,26 @@ def load_model(content: bytes) -> sentencepiece.SentencePieceProcessor:
     return model
 
 
-def encode_texts(model: sentencepiece.SentencePieceProcessor, texts: list[str]) -> list[list[int]]:
-    """The ids of each text, without begin or end ids."""
-    # The library puts one marker before a text, so a marked word is encoded without its first.
-    split = [MARKED_WORD.findall(" " + text.replace(MARK, " ")) if text else [] for text in texts]
-    words = list(dict.fromkeys(chain.from_iterable(split)))
-    table = dict(zip(words, model.encode([word[1:] for word in words])))
-    if " " in table:  # a single marker at the end of a text
-        table[" "] = [model.piece_to_id(MARK)]
-    return [list(chain.from_iterable(map(table.__getitem__, own))) for own in split]
+class WordTable:
+    """Encodes texts by their marked words, each of which reaches the library once."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor, max_bytes: int = TABLE_BYTES) -> None:
+        self._model, self._max_bytes = model, max_bytes
+        self._ids: dict[str, list[int]] = {}
+        self._bytes = 0
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text, without begin or end ids."""
+        if self._bytes > self._max_bytes:
+            self._ids, self._bytes = {}, 0
+        # The library puts one marker before a text, so a marked word is encoded without its first.
+        split = [MARKED_WORD.findall(" " + text.replace(MARK, " ")) if text else [] for text in texts]
+        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self._ids]
+        self._ids.update(zip(new, self._model.encode([word[1:] for word in new])))
+        self._bytes += sum(ENTRY_BYTES + 12 * len(word) for word in new)
+        if " " in self._ids:  # a single marker at the end of a text
+            self._ids[" "] = [self._model.piece_to_id(MARK)]
+        return [list(chain.from_iterable(map(self._ids.__getitem__, own))) for own in split]
 
 
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -61,10 +75,11 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(content)
+        table = WordTable(model)
         for batch in batches:
             texts = large_text(batch.column(1))
             for start, end in text_slices(texts):
-                ids = encode_texts(model, texts[start:end].to_pylist())
+                ids = table.encode(texts[start:end].to_pylist())
                 decoded = [model.decode(own) if own else "" for own in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start:end], pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
