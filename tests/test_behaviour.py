@@ -114,6 +114,17 @@ def test_late_purchases_correct_closed_sessions_after_a_restart(spark, tmp_path)
     assert arrive((4, 6, 0.5, 5)) == [(1, 8, 4, 4.5)]  # of two versions written at once, the smaller one counts
 
 
+def test_sessions_of_many_cards_are_formed_together(spark):
+    """Made-up purchase days: every card has two sessions, and a purchase between them that was taken back."""
+    log = "VALUES (1, 2, 500), (4, 1, 100), (6, 1, 70), (6, -1, -70), (9, 1, 30) AS log(day, n, cents)"
+    days = spark.range(50_000).withColumnRenamed("id", "card_id").crossJoin(spark.sql(f"SELECT * FROM {log}"))
+    found = sessions.sessions_of(days, 3).groupBy("session_start", "session_end", "txn_count", "total_amount").count()
+    assert "Pandas" not in found._jdf.queryExecution().toString()
+    assert {(r[0].day, r[1].day, r[2], float(r[3]), r[4]) for r in found.collect()} == {(2, 5, 3, 6.0, 50_000), (10, 10, 1, 0.3, 50_000)}
+    gone = sessions.sessions_of(spark.sql("SELECT 7L AS card_id, 1 AS day, explode(array(1L, -1L)) AS n, 0L AS cents"), 3).collect()
+    assert [(r.card_id, r.session_start, r.txn_count) for r in gone] == [(7, None, 0)]
+
+
 def test_empty_tables_give_empty_reports(spark, tmp_path):
     for table, schema in RAW_SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{table}.parquet")

@@ -6,10 +6,11 @@ Two streams keep them:
 1. Purchases. The state store holds the first version of each purchase. What a
    micro-batch changes is added up per card and day, so that a card with very many
    purchases sends one row per day.
-2. Sessions. The state of a card holds its purchase days. A timeout closes a session
-   once its pause is over, also if the card is never used again. A late purchase
-   changes the days, and the card's closed sessions are corrected: extended, or two
-   joined into one.
+2. Sessions. The sessions of every card with new purchases are formed anew from its
+   purchase days, so a late purchase corrects them: one is extended, or two are joined
+   into one. All cards of a micro-batch are handled together, not one by one.
+
+A session is closed once its pause is over, also if the card is never used again.
 
 Both log their output per micro-batch and overwrite a batch that is repeated after a
 stop, so a restart with the same folder neither loses nor repeats a purchase.
@@ -18,12 +19,9 @@ stop, so a restart with the same folder neither loses nor repeats a purchase.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaultflow.plans.current import FIRST_ROWS_SQL
 from vaultflow.schemas import RAW_SCHEMAS
@@ -31,60 +29,26 @@ from vaultflow.session import checkpoint_root, path_exists, resolve_as_of, work_
 from vaultflow.sources.catalog import overwrite_table
 from vaultflow.streaming.first_arrival import ordering_struct, read_raw_stream
 
-DAY_MS = 24 * 3600 * 1000
 FIRST = "card_txn_id long, card_id long, txn_date date, amount decimal(18,2), sign int"
 DAYS = "card_id long, day int, n long, cents long"
-STATE = "days array<int>, counts array<long>, cents array<long>, starts array<int>, ends array<int>, totals array<long>, sums array<long>"
 SESSIONS = "card_id long, session_start date, session_end date, txn_count long, total_amount decimal(28,2)"
 
-Session = tuple[int, int, int, int]  # first and last day since 1970, purchases, amount in cents
-
-
-def sessions_of(days: dict[int, tuple[int, int]], pause: int) -> list[Session]:
-    """The sessions of one card from its purchases per day."""
-    found: list[Session] = []
-    for day in sorted(days):
-        n, amount = days[day]
-        if found and day - found[-1][1] <= pause:
-            start, _, count, total = found[-1]
-            found[-1] = (start, day, count + n, total + amount)
-        else:
-            found.append((day, day, n, amount))
-    return found
 
+def sessions_of(days: DataFrame, pause: int) -> DataFrame:
+    """The sessions of every card from what was logged of its purchase days.
 
-def report_sessions(pause: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """A function that reports a card's sessions when they close, and again when a late purchase changes them.
-
-    A session that was joined to an earlier one is reported with no purchases.
+    A card whose purchases were all taken back has one row without purchases.
     """
-
-    def closes_at(session: Session) -> int:
-        return (session[1] + pause + 1) * DAY_MS
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = state.get if state.exists else ([],) * 7
-        days = {day: (n, cents) for day, n, cents in zip(*known[:3])}
-        reported = set(zip(*known[3:]))
-        if not state.hasTimedOut:
-            for frame in frames:
-                for day, n, cents in frame[["day", "n", "cents"]].itertuples(index=False):
-                    count, total = days.get(day, (0, 0))
-                    days[int(day)] = (count + int(n), total + int(cents))
-        days = {day: entry for day, entry in days.items() if entry[0]}
-        now = state.getCurrentProcessingTimeMs()
-        sessions = sessions_of(days, pause)
-        closed = [session for session in sessions if closes_at(session) <= now]
-        columns = [list(days), [n for n, _ in days.values()], [cents for _, cents in days.values()]]
-        state.update((*columns, *(map(list, zip(*closed)) if closed else ([],) * 4)))
-        if len(closed) < len(sessions):
-            state.setTimeoutDuration(closes_at(sessions[len(closed)]) - now)
-        starts = {session[0] for session in closed}
-        gone = [(start, end, 0, 0) for start, end, *_ in reported if start not in starts]
-        rows = [(key[0], *session) for session in [*(set(closed) - reported), *gone]]
-        yield pd.DataFrame(rows, columns=["card_id", "first", "last", "n", "cents"])
-
-    return update
+    daily = days.groupBy("card_id", "day").agg(F.sum("n").alias("n"), F.sum("cents").alias("cents"))
+    by_day = Window.partitionBy("card_id").orderBy("day")
+    used = F.when(F.col("n") > 0, F.col("day"))
+    before = F.last(used, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(used - before > pause, used.isNotNull())
+    numbered = daily.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(by_day))
+    return numbered.groupBy("card_id", "session").agg(
+        F.date_from_unix_date(F.min(used)).alias("session_start"), F.date_from_unix_date(F.max(used)).alias("session_end"),
+        F.sum("n").alias("txn_count"), (F.sum("cents").cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("total_amount"),
+    ).drop("session")
 
 
 def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
@@ -133,22 +97,22 @@ def log_purchase_days(spark: SparkSession, raw_root: str, state_dir: str, as_of:
 
 
 def log_sessions(spark: SparkSession, state_dir: str, pause: int) -> None:
-    """Read logged purchase days, and log every session that closes or changes."""
-    days = spark.readStream.schema(DAYS).option("recursiveFileLookup", "true").parquet(f"{state_dir}/days")
-    closed = days.groupBy("card_id").applyInPandasWithState(
-        report_sessions(pause), "card_id long, first int, last int, n long, cents long", STATE, "update", GroupStateTimeout.ProcessingTimeTimeout
-    )
-    sessions = closed.select(
-        "card_id", F.date_from_unix_date("first").alias("session_start"), F.date_from_unix_date("last").alias("session_end"),
-        F.col("n").alias("txn_count"), (F.col("cents").cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("total_amount"),
-    )
+    """Read logged purchase days, and log all sessions of the cards that they belong to."""
+    changed = spark.readStream.schema(DAYS).option("recursiveFileLookup", "true").parquet(f"{state_dir}/days").select("card_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{state_dir}/sessions", batch_id)
+        days = spark.read.schema(DAYS).option("recursiveFileLookup", "true").parquet(f"{state_dir}/days")
+        _write_batch(sessions_of(days.join(batch, "card_id", "left_semi"), pause), f"{state_dir}/sessions", batch_id)
+
+    writer = changed.writeStream.foreachBatch(write).option("checkpointLocation", f"{state_dir}/checkpoint-sessions")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-    writer = sessions.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{state_dir}/checkpoint-sessions")
-    # One micro-batch, which also handles timeouts. Other triggers go on as long as timeouts may come.
-    writer.trigger(once=True).start().awaitTermination()
+
+def closed_sessions(log: DataFrame, pause: int) -> DataFrame:
+    """Of each card, the sessions that were logged last and whose pause is over."""
+    last = F.max("batch_id").over(Window.partitionBy("card_id"))
+    over = F.date_add("session_end", pause + 1) <= F.current_date()
+    return log.withColumn("last", last).where((F.col("batch_id") == F.col("last")) & (F.col("txn_count") > 0) & over).drop("batch_id", "last")
 
 
 def stream_card_sessions(
@@ -172,10 +136,7 @@ def stream_card_sessions(
     sessions = spark.createDataFrame([], SESSIONS)
     if path_exists(spark, f"{folder}/sessions"):
         log = spark.read.schema(f"{SESSIONS}, batch_id long").parquet(f"{folder}/sessions")
-        latest = log.groupBy("card_id", "session_start").agg(
-            F.max_by(F.struct("session_end", "txn_count", "total_amount"), "batch_id").alias("last")
-        )
-        sessions = latest.select("card_id", "session_start", "last.*").where("txn_count > 0")
+        sessions = closed_sessions(log, pause)
     overwrite_table(spark, sessions, "silver.card_sessions", sessions.schema)
     return spark.table("silver.card_sessions")
 
