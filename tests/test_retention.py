@@ -58,6 +58,28 @@ def test_compaction_keeps_each_distinct_row_once(spark, sf001, tmp_path):
     assert replaced.isdisjoint(live_files.live_files(spark, f"{root}/bronze/accounts"))
 
 
+def test_compaction_sorts_small_parts_into_one_file(spark, sf001, tmp_path, monkeypatch):
+    root, saved = str(tmp_path), []
+    for _ in range(2):
+        layers.ingest_table(spark, sf001, "accounts", root)
+    rows = set(read_raw_table(spark, root, "accounts").collect())
+    save = retention.WorkTables.save
+
+    def count_parts(self, df, name):
+        saved.append(save(self, df, name))
+        by_part = saved[-1].groupBy(F.input_file_name()).agg(F.min("updated_at").alias("a"), F.max("updated_at").alias("b"), F.count("*").alias("n"))
+        saved.append(by_part.orderBy("a").collect())
+        return saved[-2]
+
+    monkeypatch.setattr(retention, "PART_BYTES", 10_000)
+    monkeypatch.setattr(retention.WorkTables, "save", count_parts)
+    assert retention.compact_table(spark, root, "accounts")["rows_after"] == len(rows)
+    after, parts = read_raw_table(spark, root, "accounts"), saved[1]
+    assert len(after.inputFiles()) == 1 and after.count() == len(rows) and set(after.collect()) == rows
+    assert len(parts) > 4 and max(part.n for part in parts) < len(rows) / 2
+    assert all(part.b <= following.a for part, following in zip(parts, parts[1:]))
+
+
 def test_rows_ingested_during_a_compaction_stay(spark, sf001, tmp_path, monkeypatch):
     root, publish = str(tmp_path), live_files.publish_change
     layers.ingest_table(spark, sf001, "branches", root)

@@ -8,6 +8,7 @@ raw layer, which leaves the export as it is.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,13 +19,15 @@ from vaultflow.plans.current import norm_sql, read_current, with_current
 from vaultflow.plans.incremental import retire_change_log
 from vaultflow.plans.parallel import run_per_table
 from vaultflow.schemas import GOLD_SCHEMAS, KEYS, SILVER_SCHEMAS, TABLES
-from vaultflow.session import path_exists, work_dir
+from vaultflow.session import WorkTables, path_exists, work_dir
 from vaultflow.sources.catalog import overwrite_table
 from vaultflow.sources.evolution import read_merged
 from vaultflow.sources.live_files import attach_files, read_changes, read_files, rewrite_files
 from vaultflow.sources.raw import parquet_layer_path, read_raw_table
 
 FILE_BYTES = 256 * 1024 * 1024
+# Rows are compared and sorted in parts of this size, as they take many times as much memory as in their files.
+PART_BYTES = 32 * 1024 * 1024
 
 
 def attach_export(spark: SparkSession, export_root: str, tables: Sequence[str]) -> str:
@@ -43,17 +46,26 @@ def _all_done(results: list[tuple]) -> list:
 
 
 def compact_table(spark: SparkSession, root: str, table: str) -> dict:
-    """Replace all files of a raw table by few that hold each distinct row once, in order of ``updated_at``."""
+    """Replace all files of a raw table by few that hold each distinct row once, in stretches ordered by ``updated_at``.
+
+    Equal rows meet in a small part of the table, a range of ``updated_at`` and the id. The sorted
+    parts are written first and then copied into large files, which takes no memory for their rows.
+    """
+    parts = WorkTables(spark, f"compact-{table}")
 
     def choose(files: list[str]) -> tuple:
-        before, after = Observation(), Observation()
+        after = Observation()
         rows = read_merged(spark, files)
+        before = rows.count()
         size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        distinct = rows.observe(before, F.count(F.lit(1)).alias("n")).distinct().coalesce(math.ceil(size / FILE_BYTES) or 1)
-        kept = distinct.observe(after, F.count(F.lit(1)).alias("n")).sortWithinPartitions("updated_at")
-        return files, kept, lambda: {"rows_before": before.get["n"], "rows_after": after.get["n"]}
-
-    return rewrite_files(spark, parquet_layer_path(root, table), "compact", choose)
+        ranges = rows.repartitionByRange(math.ceil(size / PART_BYTES) or 1, "updated_at", KEYS[table])
+        distinct = ranges.distinct().observe(after, F.count(F.lit(1)).alias("n")).sortWithinPartitions("updated_at")
+        kept = parts.save(distinct, uuid.uuid4().hex).coalesce(math.ceil(size / FILE_BYTES) or 1)
+        return files, kept, lambda: {"rows_before": before, "rows_after": after.get["n"]}
+
+    note = rewrite_files(spark, parquet_layer_path(root, table), "compact", choose)
+    parts.drop_all()
+    return note
 
 
 def compact_raw_layer(spark: SparkSession, root: str, tables: Sequence[str] = TABLES) -> DataFrame:
