@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from tests.oracle import assert_same, duck
+from vaultflow.plans import cases
 from vaultflow.plans.current import FIRST_ROWS_SQL
 from vaultflow.schemas import RAW_SCHEMAS
 from vaultflow.streaming import jobs
@@ -159,3 +160,11 @@ def test_streams_of_empty_tables_publish_empty_tables(spark, tmp_path):
         spark.createDataFrame([], RAW_SCHEMAS[table]).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
     assert jobs.stream_card_daily_spend(spark, str(tmp_path)).count() == 0
     assert jobs.stream_blocked_card_purchases(spark, str(tmp_path)).count() == 0
+
+
+def test_rules_on_purchases_share_one_log(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(cases, "work_dir", lambda *_: str(tmp_path))
+    alerts = cases.purchase_alerts(spark, sf001, "2024-12-31")
+    assert all(rows.count() for rows in alerts.values())
+    assert [p.name for p in (tmp_path / "card_transactions" / "changelog").glob("batch_id=*")] == ["batch_id=0"]
+    assert not (tmp_path / "changelog").exists()

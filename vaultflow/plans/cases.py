@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from vaultflow.plans.current import CURRENT_ROWS_SQL, read_current
 from vaultflow.plans.monitoring import ACCOUNT_MONITORING_ALERTS_SQL, account_monitoring_alerts
 from vaultflow.plans.transfers import CIRCULAR_TRANSFERS_SQL, circular_transfers
+from vaultflow.session import work_dir
 from vaultflow.sources.catalog import overwrite_table
 from vaultflow.streaming.jobs import (
     STREAM_BLOCKED_CARD_PURCHASES_SQL,
@@ -37,18 +39,26 @@ def alerts_by_owner(alerts: dict[str, DataFrame], accounts: DataFrame, cards: Da
     )
 
 
+def purchase_alerts(spark: SparkSession, raw_root: str, as_of: dt.date | str | None) -> dict[str, DataFrame]:
+    """The alerts of both rules on purchases. The second continues the purchase log of the first, and so reads only new ones."""
+    feed = work_dir(spark, "purchase-alerts")
+    return {
+        "velocity": stream_card_velocity_alerts(spark, raw_root, f"{feed}/card_transactions", as_of=as_of),
+        "blocked_card": stream_blocked_card_purchases(spark, raw_root, feed),
+    }
+
+
 def customer_alert_cases(spark: SparkSession, raw_root: str, as_of: dt.date | str | None = "2024-12-31") -> DataFrame:
     """Gather all alerts into one case per customer, for investigators to work through.
 
     Publishes the cases as ``gold.alert_cases`` and their single alerts as ``gold.case_alerts``. Alerts that
     belong to nobody share one case without a customer.
     """
-    alerts = {
-        "account": account_monitoring_alerts(spark, raw_root, as_of=as_of),
-        "velocity": stream_card_velocity_alerts(spark, raw_root, as_of=as_of),
-        "blocked_card": stream_blocked_card_purchases(spark, raw_root),
-        "circular": circular_transfers(spark, raw_root),
-    }
+    # The search for rings has many short steps, which leave room for the streams.
+    with ThreadPoolExecutor(1) as pool:
+        rings = pool.submit(circular_transfers, spark, raw_root)
+        alerts = purchase_alerts(spark, raw_root, as_of)
+        alerts |= {"account": account_monitoring_alerts(spark, raw_root, as_of=as_of), "circular": rings.result()}
     single = alerts_by_owner(alerts, read_current(spark, raw_root, "accounts"), read_current(spark, raw_root, "cards"))
     overwrite_table(spark, single, "gold.case_alerts", single.schema)
     cases = spark.table("gold.case_alerts").groupBy("customer_id").agg(
