@@ -12,7 +12,7 @@ from tests.oracle import assert_same, duck, rows_of_spark
 from vaultflow.plans import layers, retention
 from vaultflow.plans.gold import gold_customer_summary
 from vaultflow.plans.incremental import incremental_silver_transactions
-from vaultflow.plans.silver import silver_branches
+from vaultflow.plans.silver import silver_branches, silver_cards
 from vaultflow.schemas import KEYS
 from vaultflow.sources import live_files
 from vaultflow.sources.raw import append_parquet, read_raw_table, write_parquet_batch
@@ -119,6 +119,15 @@ def test_overlapping_compactions_neither_lose_nor_double_rows(spark, sf001, tmp_
     assert read_raw_table(spark, root, "branches").count() == len(rows)
 
 
+def test_silver_rows_of_erased_owners_go_without_a_raw_row(spark, sf0001):
+    silver_cards(spark, sf0001)
+    owners = [r.customer_id for r in spark.table("silver.cards").select("customer_id").distinct().orderBy("customer_id").limit(2).collect()]
+    ids = {table: spark.createDataFrame([], "id long") for table in retention.ERASED_TABLES}
+    retention.erase_from_catalog(spark, ids | {"customers": spark.createDataFrame([(owners[0],)], "id long")})
+    kept = {r.customer_id for r in spark.table("silver.cards").collect()}
+    assert owners[0] not in kept and owners[1] in kept
+
+
 def test_a_stopped_erasure_is_completed_by_the_next_run(spark, sf0001, tmp_path, monkeypatch):
     root, log = retention.attach_export(spark, sf0001, retention.ERASED_TABLES), str(tmp_path / "log")
     gold_customer_summary(spark, root, as_of="2024-12-31")

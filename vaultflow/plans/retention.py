@@ -171,7 +171,11 @@ def erase_from_catalog(spark: SparkSession, ids: dict[str, DataFrame]) -> None:
         name = f"silver.{table}"
         if spark.catalog.tableExists(name):
             retire_change_log(spark, name)
-            overwrite_table(spark, without_erased(spark.table(name), table, ids), name, SILVER_SCHEMAS[table])
+            kept = without_erased(spark.table(name), table, ids)
+            if table in OWNERS:  # The table may hold rows that the raw layer doesn't, so their ids weren't found.
+                owner, parent = OWNERS[table]
+                kept = kept.join(ids[parent].select(F.col("id").alias(owner)), owner, "left_anti")
+            overwrite_table(spark, kept, name, SILVER_SCHEMAS[table])
     summary = "gold.customer_transaction_summary"
     if spark.catalog.tableExists(summary):
         kept = without_erased(spark.table(summary), "customers", ids)
