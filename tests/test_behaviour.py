@@ -71,6 +71,13 @@ def test_screening_finds_every_misspelt_name(spark):
     assert len(want) > 80 and rows_of_spark(found) == want
 
 
+def test_keys_of_names_need_no_shuffle(spark):
+    names = spark.sql("SELECT DATE '1990-01-01' AS born, explode(array('ANNA AAAA', 'BOB', '', repeat('AB', 20))) AS name")
+    keys = screening._keys(names, screening.MOVED_PARTS)
+    assert "Exchange" not in keys._jdf.queryExecution().executedPlan().toString()
+    assert keys.count() == keys.distinct().count() > 100
+
+
 def test_forecast_beats_repeating_the_last_week(spark, sf001):
     day = dt.date(2024, 9, 30)
     sql = f"""{with_current("accounts", "transactions")}

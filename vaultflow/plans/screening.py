@@ -37,11 +37,11 @@ flatten(transform(sequence(n - 2, n + 2), m -> flatten(transform(sequence(0, 2),
 
 
 def _keys(names: DataFrame, parts: str) -> DataFrame:
-    """(born, name, key): names with equal keys may be alike."""
+    """(born, name, key): names with equal keys may be alike. Distinct names give distinct rows, as no array holds a key twice."""
     none = "array()"
     keys = f"array_union(if(n <= {SHORT}, {SHORTENED}, {none}), if(n >= {LONG}, {parts}, {none}))"
     key = F.explode(F.expr(f"transform({keys}, k -> xxhash64(born, k))"))
-    return names.withColumn("n", F.length("name")).select("born", "name", key.alias("key")).distinct()
+    return names.withColumn("n", F.length("name")).select("born", "name", key.alias("key"))
 
 
 def screen(spark: SparkSession, customers: DataFrame, entries: DataFrame) -> DataFrame:
