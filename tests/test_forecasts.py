@@ -35,6 +35,18 @@ def test_new_purchases(spark, sf01, tmp_path):
     assert both.where("abs(fraud_score - again) > 1e-9").count() == 0
 
 
+def test_busy_cards_are_found_once_in_stored_rows(spark, sf001, monkeypatch):
+    """Neither training nor scoring looks for them again among the current rows."""
+    def again(*args, **options):
+        raise AssertionError("busy cards are looked for again")
+
+    monkeypatch.setattr(forecasts.models, "sampled_hot_keys", again)
+    monkeypatch.setattr(forecasts.models, "fit_classifier", lambda *args, **options: None)
+    monkeypatch.setattr(forecasts.models, "score_rows", lambda path, features, *names: features)
+    new = read_current(spark, sf001, "card_transactions").where("txn_date >= DATE '2024-01-01'")
+    assert forecasts.score_new_card_transactions(spark, sf001).count() == new.count()
+
+
 def test_next_instalments(spark):
     start = dt.date(2024, 1, 31)
     rows = [
