@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultflow.operators import rules as R
-from vaultflow.operators.dedup import keep_one_per_key
+from vaultflow.operators.dedup import keep_one_per_key, keep_one_per_rare_key
 from vaultflow.schemas import KEYS, TABLES
 from vaultflow.session import resolve_as_of, resolve_run_ts
 from vaultflow.sources.catalog import write_silver_table
@@ -122,17 +122,20 @@ class TableSpec:
         first = self.steps[0] if self.steps else None
         return bool(first is not None and set(self.key) <= set(getattr(first, "required", ())))
 
-    def clean(self, raw: DataFrame, ctx: RunContext) -> DataFrame:
-        df = raw
+    def clean(self, raw: DataFrame, ctx: RunContext, stored: bool = False) -> DataFrame:
+        """The silver rows of ``raw``; if it is ``stored`` in files, it may be read several times to shuffle less."""
+        df, keep = raw, keep_one_per_key
         if self._drops_null_keys():
             for k in self.key:
                 df = df.where(F.col(k).isNotNull())
+            if stored and len(self.key) == 1:
+                keep = keep_one_per_rare_key
         order = self.order_by
         if BATCH_COLUMN in df.columns:
             # A raw layer kept per ingest batch: the newest batch wins, then the
             # specification's own order. Batch ids compare as text.
             order = (F.col(BATCH_COLUMN).desc_nulls_last(), *order)
-        df = keep_one_per_key(df, self.key, order)
+        df = keep(df, self.key, order)
         if BATCH_COLUMN in df.columns:
             df = df.drop(BATCH_COLUMN)
         for step in self.steps:
@@ -297,7 +300,7 @@ def refresh_silver_table(
     if transform is not None:
         cleaned = raw.drop(BATCH_COLUMN).transform(transform)
     else:
-        cleaned = spec_for(table, keep_open, newest_wins).clean(raw, RunContext(day, ts))
+        cleaned = spec_for(table, keep_open, newest_wins).clean(raw, RunContext(day, ts), stored=True)
     return write_silver_table(spark, cleaned, table, ts)
 
 
