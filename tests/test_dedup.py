@@ -32,3 +32,14 @@ def test_tables_full_of_repeats_are_shuffled_whole(spark):
     rows = spark.range(3_000).select((F.col("id") % 1_000).alias("id"), F.col("id").alias("a"))
     kept = dedup.keep_one_per_rare_key(rows, ["id"], min_rows=1)
     assert sorted(map(tuple, kept.collect())) == [(i, i) for i in range(1_000)]
+
+
+def test_bits_of_repeated_keys_are_looked_up_as_numbers(spark):
+    """Every row looks up its bit, so what it meets there must be small."""
+    rows = spark.range(-5_000, 5_000).unionAll(spark.range(-5_000, 5_000, 100))
+    bits = dedup.repeated_key_bits(rows, "id")
+    assert [kind for _, kind in bits.dtypes] == ["bigint", "bigint"]
+    found = [(group, bit) for group, number in bits.collect() for bit in range(64) if number >> bit & 1]
+    place = F.pmod(F.xxhash64("id"), F.lit(dedup.HASH_BITS))
+    want = spark.range(-5_000, 5_000, 100).select(place.alias("place")).distinct().collect()
+    assert sorted(group * 64 + bit for group, bit in found) == sorted(r.place for r in want)
